@@ -291,3 +291,8 @@ def alert_digest(spark, tables_dir):
                                                  F.count_if(F.col("status") == "resolved").alias("resolved"))
     shared = A.common_labels(members, ["rule", "tick"], ["instance", "severity"])
     return counts.join(shared, ["rule", "tick"]).select("rule", "tick", "firing", "resolved", "common_labels")
+
+
+def evaluate_alert_rules(spark, tables_dir):
+    from opslens.plans.alert_rules import evaluate_alert_rules as evaluate
+    return evaluate(samples(spark, tables_dir), grid())
