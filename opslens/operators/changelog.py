@@ -23,8 +23,12 @@ SEG = ["instance", "segment"]
 
 
 def gtid_points(events: DataFrame) -> DataFrame:
-    """Distinct ``(instance, source_uuid, gno)`` of GTID events, UUIDs lower-cased."""
-    return events.where(F.col("event_type") == GTID_EVENT) \
+    """Distinct ``(instance, source_uuid, gno)`` of GTID events, UUIDs lower-cased.
+
+    A GTID event without a source or a sequence number names no transaction
+    and is skipped.
+    """
+    return events.where((F.col("event_type") == GTID_EVENT) & F.col("source_uuid").isNotNull() & F.col("gno").isNotNull()) \
         .select("instance", F.lower("source_uuid").alias("source_uuid"), "gno").dropDuplicates()
 
 
@@ -43,7 +47,7 @@ def gtid_executed(events: DataFrame) -> DataFrame:
 
 
 def change_gtids(changes: DataFrame) -> DataFrame:
-    return changes.select("instance", F.lower("source_uuid").alias("source_uuid"), "gno").dropDuplicates()
+    return changes.where(F.col("source_uuid").isNotNull() & F.col("gno").isNotNull()).select("instance", F.lower("source_uuid").alias("source_uuid"), "gno").dropDuplicates()
 
 
 def undecoded_transactions(events: DataFrame, changes: DataFrame) -> DataFrame:
@@ -88,7 +92,7 @@ def gtid_at_time(events: DataFrame, targets: DataFrame) -> DataFrame:
     answer is the last candidate up to the first segment that stops.
     """
     ev = lookup_join(events, targets.select("instance", "target"), "instance", "inner")
-    g = F.col("event_type") == GTID_EVENT
+    g = (F.col("event_type") == GTID_EVENT) & F.col("source_uuid").isNotNull() & F.col("gno").isNotNull()
     whole_segment = Window.partitionBy(*SEG)
     ev = ev.withColumn("first_pos", F.min(F.when(g, F.col("pos"))).over(whole_segment))
     after = (F.col("pos") > F.col("first_pos")) & (F.col("ts") > F.col("target"))

@@ -37,7 +37,8 @@ def gtid_executed(spark, tables_dir):
 
 
 GTID_EXECUTED_SQL = """
-WITH p AS (SELECT DISTINCT instance, lower(source_uuid) AS source_uuid, gno FROM binlog_events WHERE event_type = 33),
+WITH p AS (SELECT DISTINCT instance, lower(source_uuid) AS source_uuid, gno FROM binlog_events
+           WHERE event_type = 33 AND source_uuid IS NOT NULL AND gno IS NOT NULL),
 g AS (SELECT *, gno - row_number() OVER (PARTITION BY instance, source_uuid ORDER BY gno) AS grp FROM p)
 SELECT instance, source_uuid, min(gno) AS lo, max(gno) AS hi FROM g GROUP BY instance, source_uuid, grp
 """
@@ -48,8 +49,10 @@ def undecoded_transactions(spark, tables_dir):
 
 
 UNDECODED_TRANSACTIONS_SQL = """
-WITH p AS (SELECT DISTINCT instance, lower(source_uuid) AS source_uuid, gno FROM binlog_events WHERE event_type = 33
-           EXCEPT SELECT DISTINCT instance, lower(source_uuid), gno FROM row_changes),
+WITH p AS (SELECT DISTINCT instance, lower(source_uuid) AS source_uuid, gno FROM binlog_events
+           WHERE event_type = 33 AND source_uuid IS NOT NULL AND gno IS NOT NULL
+           EXCEPT SELECT DISTINCT instance, lower(source_uuid), gno FROM row_changes
+                  WHERE source_uuid IS NOT NULL AND gno IS NOT NULL),
 g AS (SELECT *, gno - row_number() OVER (PARTITION BY instance, source_uuid ORDER BY gno) AS grp FROM p)
 SELECT instance, source_uuid, min(gno) AS lo, max(gno) AS hi FROM g GROUP BY instance, source_uuid, grp
 """
@@ -60,8 +63,10 @@ def changes_within_log(spark, tables_dir):
 
 
 CHANGES_WITHIN_LOG_SQL = """
-WITH c AS (SELECT DISTINCT instance, lower(source_uuid) AS source_uuid, gno FROM row_changes),
-p AS (SELECT DISTINCT instance, lower(source_uuid) AS source_uuid, gno FROM binlog_events WHERE event_type = 33),
+WITH c AS (SELECT DISTINCT instance, lower(source_uuid) AS source_uuid, gno FROM row_changes
+           WHERE source_uuid IS NOT NULL AND gno IS NOT NULL),
+p AS (SELECT DISTINCT instance, lower(source_uuid) AS source_uuid, gno FROM binlog_events
+           WHERE event_type = 33 AND source_uuid IS NOT NULL AND gno IS NOT NULL),
 m AS (SELECT instance, count(*) AS missing FROM (SELECT * FROM c EXCEPT SELECT * FROM p) GROUP BY instance)
 SELECT i.instance, coalesce(m.missing, 0) = 0 AS contained, coalesce(m.missing, 0) AS missing
 FROM (SELECT DISTINCT instance FROM c) i LEFT JOIN m USING (instance)
