@@ -35,7 +35,7 @@ def parse_gtid_sets(df: DataFrame, col: str, id_cols: list[str]) -> DataFrame:
 
     def range_bad(r):
         lo = F.split(r, "-")[0].cast("long")
-        hi = F.coalesce(F.split(r, "-").getItem(1), F.split(r, "-")[0]).cast("long")
+        hi = F.coalesce(F.get(F.split(r, "-"), 1), F.split(r, "-")[0]).cast("long")
         return ~r.rlike(RANGE_RX) | (lo > hi)
 
     bad_range = F.exists(parts, lambda p: F.exists(F.slice(p, 2, F.greatest(F.size(p) - 1, F.lit(1))), range_bad))
@@ -49,7 +49,7 @@ def parse_gtid_sets(df: DataFrame, col: str, id_cols: list[str]) -> DataFrame:
         .select(*id_cols, F.lower(F.col("p")[0]).alias("source_uuid"),
                 F.explode(F.slice(F.col("p"), 2, F.size("p") - 1)).alias("r")) \
         .select(*id_cols, "source_uuid", F.split("r", "-")[0].cast("long").alias("lo"),
-                F.coalesce(F.split("r", "-").getItem(1), F.split("r", "-")[0]).cast("long").alias("hi"),
+                F.coalesce(F.get(F.split("r", "-"), 1), F.split("r", "-")[0]).cast("long").alias("hi"),
                 F.lit(None).cast("string").alias("reason"))
     return good.unionByName(bad)
 
