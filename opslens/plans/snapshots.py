@@ -110,7 +110,7 @@ def restore_tables(spark: SparkSession, dest: str, chain: list[str], target: str
     manifest, a table whose shards are missing, and a target that already
     holds data.
     """
-    from py4j.protocol import Py4JJavaError
+    from opslens.streaming.common import path_exists
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     tpath = jvm.org.apache.hadoop.fs.Path(target)
@@ -120,10 +120,9 @@ def restore_tables(spark: SparkSession, dest: str, chain: list[str], target: str
     root = dest.rstrip("/")
     parts, manifests = [], []
     for order, b in enumerate(chain):
-        try:
-            manifests.append(spark.read.json(f"{root}/{b}/_manifest", schema=MANIFEST_SCHEMA))
-        except Py4JJavaError as e:
-            raise SnapshotError(f"snapshot {b} has no manifest") from e
+        if not path_exists(spark, f"{root}/{b}/_manifest"):
+            raise SnapshotError(f"snapshot {b} has no manifest")
+        manifests.append(spark.read.json(f"{root}/{b}/_manifest", schema=MANIFEST_SCHEMA))
         parts.append(spark.read.parquet(f"{root}/{b}/_partitions/*").withColumn("batch_id", F.lit(b))
                      .withColumn("ord", F.lit(order)))
     plan = parts[0]

@@ -163,8 +163,9 @@ def throttle_fn(wait: dt.timedelta, interval: dt.timedelta, repeat: dt.timedelta
                     first_at = t
                     next_check = t + wait_ms if last_sent < 0 or next_check < 0 else next_check
         state.update((json.dumps(pending), json.dumps(alerts), first_at, last_sent, last_content, next_check))
-        if next_check >= 0:
-            state.setTimeoutTimestamp(max(next_check, wm + 1))
+        wake = [t for t in ([next_check] if next_check >= 0 else []) + ([pending[0][0]] if pending else [])]
+        if wake:
+            state.setTimeoutTimestamp(max(min(wake), wm + 1))
         if out:
             yield pd.DataFrame({"alert_group": [group] * len(out),
                                 "notified_at": [pd.Timestamp(x[0], unit="ms") for x in out],
