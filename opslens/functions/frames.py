@@ -20,6 +20,25 @@ def one_per_id(df: DataFrame, id_col: str) -> DataFrame:
     return df.dropDuplicates([id_col])
 
 
+def latest_by_key(df: DataFrame, keys: list[str], version: str, tiebreak: list[str] = ()) -> DataFrame:
+    """The row with the highest ``version`` per key; ``tiebreak`` columns (highest wins) settle equal versions.
+
+    ``max`` over a struct ordered (version, tiebreak..., rest) is a partial
+    aggregation, so a key with many versions is reduced on the map side
+    instead of being sorted whole in one task.
+    """
+    rest = [c for c in df.columns if c not in set(keys) | {version} | set(tiebreak)]
+    order = [version, *tiebreak, *rest]
+    best = df.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_w"))
+    return best.select(*keys, *[F.col("_w")[c].alias(c) for c in order]).select(*df.columns)
+
+
+def trailing_window(df: DataFrame, ts_col: str, span: dt.timedelta, as_of: dt.datetime | None = None) -> DataFrame:
+    """Rows with ``ts >= as_of - span`` (inclusive, no upper bound); ``as_of`` defaults to the newest row."""
+    as_of = as_of or max_value(df, ts_col)
+    return df.where(since(ts_col, as_of, span))
+
+
 def max_value(df: DataFrame, col: str):
     """A one-row aggregate brought to the driver as a scalar (never table rows).
 

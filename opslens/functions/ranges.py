@@ -43,3 +43,36 @@ def merge_ranges(df: DataFrame, keys: list[str], lo: str = "lo", hi: str = "hi",
 def points_to_ranges(df: DataFrame, keys: list[str], n: str, bucket: int = BUCKET) -> DataFrame:
     """Sets of integers per key as the fewest closed ranges."""
     return merge_ranges(df.select(*keys, F.col(n).alias("lo"), F.col(n).alias("hi")), keys, bucket=bucket)
+
+
+def _cut_at_buckets(df: DataFrame, keys: list[str], bucket: int) -> DataFrame:
+    b = F.lit(bucket)
+    return df.where(F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi"))) \
+        .select(*keys, "lo", "hi", F.explode(F.sequence(F.floor(F.col("lo") / b), F.floor(F.col("hi") / b))).alias("bk")) \
+        .select(*keys, "bk", F.greatest("lo", F.col("bk") * b).alias("lo"),
+                F.least("hi", F.col("bk") * b + b - 1).alias("hi"))
+
+
+def subtract_ranges(a: DataFrame, b: DataFrame, keys: list[str], bucket: int = BUCKET) -> DataFrame:
+    """Closed ranges of ``a`` not covered by ``b``, per key, as the fewest ranges.
+
+    A boundary sweep: every range becomes a +1 at its start and a -1 after its
+    end, on its own side.  Running sums over the sorted boundaries say which
+    stretches lie in ``a`` and not in ``b``.  Both sides are first cut at the
+    same bucket edges so that each sweep covers one bucket of one key.
+    """
+    def bounds(df, side):
+        c = _cut_at_buckets(df.select(*keys, "lo", "hi"), keys, bucket)
+        da, db = (F.lit(1), F.lit(0)) if side == "a" else (F.lit(0), F.lit(1))
+        return c.select(*keys, "bk", F.col("lo").alias("p"), da.alias("da"), db.alias("db")).unionByName(
+            c.select(*keys, "bk", (F.col("hi") + 1).alias("p"), (-da).alias("da"), (-db).alias("db")))
+
+    pts = bounds(a, "a").unionByName(bounds(b, "b")) \
+        .groupBy(*keys, "bk", "p").agg(F.sum("da").alias("da"), F.sum("db").alias("db"))
+    w = Window.partitionBy(*keys, "bk").orderBy("p")
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    swept = pts.select(*keys, "p", F.sum("da").over(run).alias("ca"), F.sum("db").over(run).alias("cb"),
+                       F.lead("p").over(w).alias("nxt"))
+    pieces = swept.where((F.col("ca") > 0) & (F.col("cb") == 0) & F.col("nxt").isNotNull()) \
+        .select(*keys, F.col("p").alias("lo"), (F.col("nxt") - 1).alias("hi"))
+    return merge_ranges(pieces, keys, bucket=bucket)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from opslens.functions.joins import lookup_join
-from opslens.functions.ranges import points_to_ranges
+from opslens.functions.ranges import merge_ranges, points_to_ranges, subtract_ranges
 
 GTID_EVENT = 33
 ROTATE_EVENT = 4
@@ -46,6 +46,33 @@ def gtid_executed(events: DataFrame) -> DataFrame:
         .select("instance", "source_uuid", "lo", "hi")
 
 
+def gtid_union(intervals: DataFrame, keys: tuple[str, ...] = ("instance", "source_uuid")) -> DataFrame:
+    """Merges GTID ranges ``(keys..., lo, hi)`` into the minimal set per key; adjacent ranges join."""
+    return merge_ranges(intervals, list(keys)).select(*keys, "lo", "hi")
+
+
+def gtid_subtract(a: DataFrame, b: DataFrame, keys: tuple[str, ...] = ("instance", "source_uuid")) -> DataFrame:
+    """GTID ranges in ``a`` and not in ``b``, per key: for example the transactions a replica lacks."""
+    return subtract_ranges(a, b, list(keys)).select(*keys, "lo", "hi")
+
+
+def gtid_subset(target: DataFrame, executed: DataFrame, by: str = "instance") -> DataFrame:
+    """Per ``by`` value of ``target``: whether every target transaction is in ``executed``.
+
+    Both frames hold ranges ``(by, source_uuid, lo, hi)``.  A target with no
+    range (null bounds, an empty set) is not contained.
+    """
+    keys = [by, "source_uuid"]
+    valid = target.where(F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi")))
+    missing = subtract_ranges(valid, executed, keys).groupBy(by).agg(
+        F.sum(F.col("hi") - F.col("lo") + 1).alias("missing"))
+    sizes = target.groupBy(by).agg(F.count(F.when(F.col("lo").isNotNull() & F.col("hi").isNotNull()
+                                                  & (F.col("lo") <= F.col("hi")), 1)).alias("ranges"))
+    m = F.coalesce(F.col("missing"), F.lit(0)).cast("bigint")
+    return sizes.join(missing, by, "left").select(by, ((F.col("ranges") > 0) & (m == 0)).alias("contained"),
+                                                  m.alias("missing"))
+
+
 def change_gtids(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("source_uuid").isNotNull() & F.col("gno").isNotNull()).select("instance", F.lower("source_uuid").alias("source_uuid"), "gno").dropDuplicates()
 

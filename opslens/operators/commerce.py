@@ -215,6 +215,23 @@ def dedupe_order_lines(lines: DataFrame) -> DataFrame:
         F.count("*").alias("copies"))
 
 
+def order_amounts(lines: DataFrame, ratio_col: str = "discount_ratio", tz: str = "+08:00") -> DataFrame:
+    """Derives a line's amounts from quantity, unit price and discount ratio, each rounded to cents on its own.
+
+    gross = qty x price, discount = gross x ratio, pay = gross x (1 - ratio);
+    ``order_date`` is the local calendar day of ``order_ts`` in ``tz``.
+    Rounding is half-up on decimals, so sums do not depend on row order.
+    """
+    gross = F.round(F.col("qty").cast("decimal(10,0)") * F.col("unit_price"), 2)
+    ratio = F.col(ratio_col).cast("decimal(10,6)")
+    return lines.withColumns({
+        "order_date": F.to_date(F.from_utc_timestamp("order_ts", tz)),
+        "gross_amount": gross.cast("decimal(18,2)"),
+        "discount_amount": F.round(gross * ratio, 2).cast("decimal(18,2)"),
+        "pay_amount": F.round(gross * (F.lit(1) - ratio), 2).cast("decimal(18,2)"),
+    })
+
+
 def validate_order_amounts(lines: DataFrame) -> DataFrame:
     """Lines whose gross differs from qty x price ('gross') or whose parts miss by over a cent ('split')."""
     one = one_per_id(lines.select("line_id", "qty", "unit_price", "gross_amount", "discount_amount", "pay_amount"),

@@ -260,3 +260,95 @@ def record_replication_series(at_ticks: DataFrame) -> DataFrame:
     r = at_ticks.where(F.col("metric").isin(srcs)).select("target", name.alias("metric"), "labels", "tick",
                                                           "value", prio.alias("prio"))
     return r.groupBy("target", "metric", "labels", "tick").agg(F.min_by("value", "prio").alias("value"))
+
+
+# ---------------------------------------------------------------- series algebra
+#
+# Frames below are values at ticks: ``(target, metric, labels, tick, value)``.
+# Two series match when target, labels and tick are equal; the metric name is
+# not part of the match, as in the rule language the rules come from.
+
+MATCH = ["target", "labels", "tick"]
+
+_ARITH = {
+    "+": lambda a, b: a + b,
+    "-": lambda a, b: a - b,
+    "*": lambda a, b: a * b,
+    "/": float_div,
+}
+
+_COMPARE = {
+    ">": lambda a, b: gt(a, b),
+    "<": lambda a, b: ~F.isnan(a) & (a < b),
+    "==": lambda a, b: ~F.isnan(a) & (a == b),
+    ">=": lambda a, b: ~F.isnan(a) & (a >= b),
+    "<=": lambda a, b: ~F.isnan(a) & (a <= b),
+    "!=": lambda a, b: ~F.isnan(a) & (a != b),
+}
+
+
+def series_threshold(series: DataFrame, op: str, scalar: float) -> DataFrame:
+    """Keeps the samples whose value passes ``value <op> scalar``; NaN never passes."""
+    return series.where(_COMPARE[op](F.col("value"), F.lit(float(scalar))))
+
+
+def series_arithmetic(left: DataFrame | float, op: str, right: DataFrame | float,
+                      metric: str | None = None) -> DataFrame:
+    """``left <op> right`` one-to-one on target, labels and tick; either side may be a number.
+
+    Series present on one side only drop out.  Division follows IEEE rules
+    (x/0 is infinite, 0/0 is NaN) instead of raising.  The result carries
+    ``metric`` as its name (null by default: a derived series has none).
+    """
+    fn = _ARITH[op]
+    name = F.lit(metric).cast("string").alias("metric")
+    if not isinstance(left, DataFrame) and not isinstance(right, DataFrame):
+        raise ValueError("one side must be a series frame")
+    if not isinstance(right, DataFrame):
+        return left.select("target", name, "labels", "tick", fn(F.col("value"), F.lit(float(right))).alias("value"))
+    if not isinstance(left, DataFrame):
+        return right.select("target", name, "labels", "tick", fn(F.lit(float(left)), F.col("value")).alias("value"))
+    a = left.select(*MATCH, F.col("value").alias("_a"))
+    b = right.select(*MATCH, F.col("value").alias("_b"))
+    return a.join(b, MATCH, "inner").select("target", name, "labels", "tick", fn(F.col("_a"), F.col("_b")).alias("value"))
+
+
+def series_match_many(left: DataFrame, op: str, right: DataFrame, on: list[str]) -> DataFrame:
+    """Compares each left sample with the one right value sharing its ``on`` columns and tick.
+
+    Many left series may match one right series; left labels and values are
+    kept.  A right side with two rows for one key and tick is an error, raised
+    on the executors while the join runs.
+    """
+    keys = list(on) + ["tick"]
+    n = F.count("*").over(Window.partitionBy(*keys))
+    r = right.select(*keys, F.col("value").alias("_r"), n.alias("_n"))
+    r = r.select(*keys, F.when(F.col("_n") > 1, F.raise_error(F.lit("many-to-one match: duplicate right key")))
+                 .otherwise(F.col("_r")).alias("_r"))
+    j = left.join(r, keys, "inner")
+    return j.where(_COMPARE[op](F.col("value"), F.col("_r"))).drop("_r")
+
+
+def series_aggregate(series: DataFrame, fn: str, by: list[str]) -> DataFrame:
+    """``avg``, ``sum``, ``min``, ``max`` or ``count`` per tick over the chosen labels, dropping the rest.
+
+    ``by`` may name ``target`` (kept as a column) and label keys (kept as
+    labels); a label absent from a series groups as empty and is left out of
+    the output labels.
+    """
+    aggs = {"avg": F.avg, "sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
+    label_keys = [k for k in by if k != "target"]
+    keep_target = "target" in by
+    cols = [F.col("target")] if keep_target else [F.lit("").alias("target")]
+    cols += [label_value("labels", k).alias(f"_l_{k}") for k in label_keys]
+    g = series.select(*cols, "tick", "value").groupBy("target", *[f"_l_{k}" for k in label_keys], "tick") \
+        .agg(aggs[fn]("value").cast("double").alias("value"))
+    labels = map_to_labels(set_labels(F.create_map().cast("map<string,string>"),
+                                      {k: F.when(F.col(f"_l_{k}") != "", F.col(f"_l_{k}")) for k in label_keys}))
+    return g.select("target", F.lit(None).cast("string").alias("metric"), labels.alias("labels"), "tick", "value")
+
+
+def series_or(left: DataFrame, right: DataFrame) -> DataFrame:
+    """All left samples, plus right samples whose target and labels have no left sample at that tick."""
+    extra = right.join(left.select(*MATCH), MATCH, "left_anti")
+    return left.unionByName(extra.select(*left.columns))

@@ -48,6 +48,41 @@ def write_monthly(df: DataFrame, path: str, date_col: str = "order_date",
     return df.sparkSession.read.parquet(path)
 
 
+def append_rows(df: DataFrame, schema, path: str, defaults: dict | None = None) -> int:
+    """Appends rows that name a subset of a table's columns, cast to the table's types.
+
+    Omitted columns take their default (a Column or a constant; ``ingest_time``
+    defaults to the time of the write) or null.  Returns the rows written.
+    """
+    from pyspark.sql import Column
+    defaults = {"ingest_time": F.current_timestamp(), **(defaults or {})}
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            c = F.col(f.name)
+        elif f.name in defaults:
+            d = defaults[f.name]
+            c = d if isinstance(d, Column) else F.lit(d)
+        else:
+            c = F.lit(None)
+        cols.append(c.cast(f.dataType).alias(f.name))
+    out = df.select(*cols)
+    out.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path).count()
+
+
+def expire_rows(df: DataFrame, ts_col: str, ttl: dt.timedelta, as_of: dt.datetime) -> DataFrame:
+    """Rows still alive under a time-to-live: ``ts + ttl > as_of``.  On a month-partitioned
+    table the derived month bound lets whole months be skipped at planning time."""
+    cutoff = as_of - ttl
+    cond = F.col(ts_col) > F.lit(cutoff)
+    if "yyyymm" in df.columns:
+        # The month folders may follow a local calendar; a day of slack covers any UTC offset.
+        early = cutoff - dt.timedelta(days=1)
+        cond = cond & (F.col("yyyymm") >= F.lit(early.year * 100 + early.month))
+    return df.where(cond)
+
+
 def shard_of(key: str, n: int):
     """A fixed function of the key: 1 + pmod(xxhash64(key), n)."""
     return (F.pmod(F.xxhash64(F.col(key)), F.lit(n)) + 1).cast("int")

@@ -22,13 +22,26 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
      .partitionBy(*partition_by, "batch_id").parquet(path))
 
 
-def run_until_drained(writer, checkpoint: str, stop_after_batches: int | None = None):
+def run_until_drained(writer, checkpoint: str, stop_after_batches: int | None = None,
+                      state_partitions: int | None = None, spark: SparkSession | None = None):
     """Starts a stream on all available input and waits for it to finish.
 
     ``stop_after_batches`` stops the query early (to exercise a restart);
-    the checkpoint then resumes at the next batch.
+    the checkpoint then resumes at the next batch.  ``state_partitions`` is
+    the shuffle partition count the query starts with (its stateful
+    operators keep it for the life of the checkpoint); it needs ``spark``.
     """
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    if state_partitions is None:
+        q = w.start()
+    else:
+        conf = spark.conf
+        before = conf.get("spark.sql.shuffle.partitions")
+        conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        try:
+            q = w.start()
+        finally:
+            conf.set("spark.sql.shuffle.partitions", before)
     if stop_after_batches is None:
         q.awaitTermination()
         return q

@@ -89,11 +89,14 @@ def _close_minutes(key, frames, state):
 
 def watermarked_shop_minute(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
                             lateness: dt.timedelta = dt.timedelta(minutes=10), files_per_batch: int = 1,
-                            stop_after_batches: int | None = None):
+                            stop_after_batches: int | None = None, state_partitions: int | None = None):
     """Per-minute shop GMV with a lateness bound; each closed minute is appended once.
 
     State per (minute, shop) holds the distinct lines of one minute; it is
-    dropped when the minute is emitted.
+    dropped when the minute is emitted.  ``state_partitions`` sizes the keyed
+    state for the stream's input rate (every micro-batch visits every state
+    partition, so a trickle of rows wants few); it is fixed by the first
+    start and later restarts take it from the checkpoint.
     """
     s = read_stream(spark, landing, SCHEMAS["order_lines"], files_per_batch)
     s = s.withWatermark("order_ts", f"{int(lateness.total_seconds())} seconds")
@@ -104,4 +107,4 @@ def watermarked_shop_minute(spark: SparkSession, landing: str, out_path: str, ch
     out = rows.groupBy("bucket_1m", "shop_id").applyInPandasWithState(
         _close_minutes, WATERMARKED_OUT, WATERMARKED_STATE, "append", "EventTimeTimeout")
     w = out.writeStream.outputMode("append").format("parquet").option("path", out_path)
-    return run_until_drained(w, checkpoint, stop_after_batches)
+    return run_until_drained(w, checkpoint, stop_after_batches, state_partitions, spark)
