@@ -14,10 +14,16 @@ MONEY_SUM = "decimal(28,2)"
 def one_per_id(df: DataFrame, id_col: str) -> DataFrame:
     """Collapses re-deliveries: rows equal in ``id_col`` are exact copies.
 
-    The shuffle is hashed on the id, which spreads evenly even when a shop,
-    user or digest is hot, so later group-bys see each row once.
+    Because copies agree on every column, a plain ``distinct`` of the projected
+    columns keeps one row per id.  Unlike ``dropDuplicates([id])``, whose
+    ``first()`` buffers on text columns force a sort-based aggregate, this
+    stays a hash aggregate with map-side reduction; its shuffle hashes whole
+    rows (id included), which spreads evenly even when a shop, user or digest
+    is hot, so later group-bys see each row once.
     """
-    return df.dropDuplicates([id_col])
+    if id_col not in df.columns:
+        raise ValueError(f"{id_col} is not among the projected columns")
+    return df.distinct()
 
 
 def latest_by_key(df: DataFrame, keys: list[str], version: str, tiebreak: list[str] = ()) -> DataFrame:

@@ -73,6 +73,17 @@ def gtid_subset(target: DataFrame, executed: DataFrame, by: str = "instance") ->
                                                   m.alias("missing"))
 
 
+def gtid_holes(events: DataFrame) -> DataFrame:
+    """Per instance and source: transaction numbers from 1 to the highest executed one that the log never executed.
+
+    Holes mean transactions that were skipped, purged before archiving, or
+    never replicated; a replica rebuilt from this log would lack them.
+    """
+    executed = gtid_executed(events)
+    full = executed.groupBy("instance", "source_uuid").agg(F.lit(1).cast("long").alias("lo"), F.max("hi").alias("hi"))
+    return gtid_subtract(full, executed)
+
+
 def change_gtids(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("source_uuid").isNotNull() & F.col("gno").isNotNull()).select("instance", F.lower("source_uuid").alias("source_uuid"), "gno").dropDuplicates()
 
@@ -151,7 +162,8 @@ def table_as_of(changes: DataFrame, keys: list[str], cut: DataFrame | None = Non
     wins and deletes drop the key.  The per-key fold is a partial
     aggregation, so hot keys do not concentrate in one task.
     """
-    ch = changes.dropDuplicates(["instance", "segment", "pos", "row_no"])
+    # Rows at one log position are copies of one row image, so distinct keeps one of each.
+    ch = changes.distinct()
     if cut is not None:
         g = events.where(F.col("event_type") == GTID_EVENT).select("instance", "segment", "pos")
         c = cut.select("instance", F.col("segment").alias("cut_seg"), F.col("pos").alias("cut_pos"))

@@ -44,6 +44,23 @@ SELECT instance, source_uuid, min(gno) AS lo, max(gno) AS hi FROM g GROUP BY ins
 """
 
 
+def gtid_holes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps in each instance's executed GTID set below its highest transaction, per source."""
+    return L.gtid_holes(_events(spark, tables_dir))
+
+
+GTID_HOLES_SQL = """
+WITH p AS (SELECT DISTINCT instance, lower(source_uuid) AS source_uuid, gno FROM binlog_events
+           WHERE event_type = 33 AND source_uuid IS NOT NULL AND gno IS NOT NULL),
+m AS (SELECT instance, source_uuid, max(gno) AS top FROM p GROUP BY 1, 2),
+a AS (SELECT m.instance, m.source_uuid, g.n FROM m, generate_series(1, m.top) AS g(n)),
+h AS (SELECT a.* FROM a ANTI JOIN p ON a.instance = p.instance AND a.source_uuid = p.source_uuid AND a.n = p.gno),
+i AS (SELECT *, n - row_number() OVER (PARTITION BY instance, source_uuid ORDER BY n) AS grp FROM h)
+SELECT instance, source_uuid, CAST(min(n) AS BIGINT) AS lo, CAST(max(n) AS BIGINT) AS hi FROM i
+GROUP BY instance, source_uuid, grp
+"""
+
+
 def undecoded_transactions(spark, tables_dir):
     return L.undecoded_transactions(_events(spark, tables_dir), _changes(spark, tables_dir))
 

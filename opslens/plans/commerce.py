@@ -129,6 +129,22 @@ FROM q GROUP BY 1, 2, 3, 4
 """
 
 
+def slow_digest_1m(spark, tables_dir):
+    """Per-minute digest counters from the whole slow log: the batch form of the streaming digest rollup,
+    used to backfill or audit it."""
+    return C.slow_digest_1m(read_table(spark, tables_dir, "slow_queries"))
+
+
+SLOW_DIGEST_1M_SQL = """
+WITH q AS (SELECT DISTINCT log_id, log_time, instance_name, db_name, digest, query_time_ms, tmp_disk_tables, is_full_scan
+           FROM slow_queries)
+SELECT date_trunc('minute', log_time) AS bucket_1m, instance_name, db_name, digest, count(*) AS cnt,
+       CAST(sum(query_time_ms) AS BIGINT) AS total_query_ms, count(*) FILTER (WHERE is_full_scan = 1) AS full_scan_cnt,
+       count(*) FILTER (WHERE tmp_disk_tables > 0) AS tmp_disk_cnt
+FROM q GROUP BY 1, 2, 3, 4
+"""
+
+
 def recent_shop_rollup(spark, tables_dir):
     lines = read_table(spark, tables_dir, "order_lines")
     as_of = max_value(lines, "order_ts")

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.functions.frames import yyyymm
+from opslens.functions.frames import one_per_id, yyyymm
 from opslens.functions.redact import redact_sql_text
 from opslens.sources.tables import SCHEMAS
 from opslens.streaming.common import path_exists, read_stream, run_until_drained, write_batch
@@ -65,7 +65,7 @@ def slow_queries_spec() -> IngestSpec:
 
 def new_rows(spark: SparkSession, batch: DataFrame, spec: IngestSpec, table_path: str, batch_id: int) -> DataFrame:
     """Valid rows of a batch whose id no earlier batch stored, one per id."""
-    rows = batch.dropDuplicates([spec.id_col]).withColumn("yyyymm", yyyymm(F.col(spec.date_col)))
+    rows = one_per_id(batch, spec.id_col).withColumn("yyyymm", yyyymm(F.col(spec.date_col)))
     if not path_exists(spark, table_path):
         return rows
     months = [r["yyyymm"] for r in rows.select("yyyymm").distinct().collect()]

@@ -23,7 +23,8 @@ T0 = dt.datetime(2026, 12, 28, tzinfo=UTC)
 @pytest.mark.parametrize("name,sql", [("segment_catalog", P.SEGMENT_CATALOG_SQL), ("gtid_executed", P.GTID_EXECUTED_SQL),
                                       ("undecoded_transactions", P.UNDECODED_TRANSACTIONS_SQL),
                                       ("changes_within_log", P.CHANGES_WITHIN_LOG_SQL),
-                                      ("expire_segments", P.EXPIRE_SEGMENTS_SQL)])
+                                      ("expire_segments", P.EXPIRE_SEGMENTS_SQL),
+                                      ("gtid_holes", P.GTID_HOLES_SQL)])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_matches_duckdb(spark, data_root, name, sql, scale):
     tables = os.path.join(data_root, scale)
@@ -34,6 +35,16 @@ def _ranges(df):
     return sorted((r["lo"], r["hi"]) for r in df.collect())
 
 
+def test_holes_of_a_log_with_gaps(spark):
+    uuid2 = "00000000-0000-0000-0000-00000000000b"
+    rows = [("i1", "s1", p, T0, 33, 10, UUID, g) for p, g in enumerate([1, 2, 5, 9, 10, 11, 15])]
+    rows += [("i1", "s1", 100 + p, T0, 33, 10, uuid2.upper(), g) for p, g in enumerate([3, 4])]
+    rows += [("i1", "s1", 200, T0, 2, 10, None, None), ("i2", "s1", 0, T0, 33, 10, UUID, 1)]
+    ev = spark.createDataFrame(rows, SCHEMAS["binlog_events"])
+    got = sorted(tuple(r) for r in L.gtid_holes(ev).collect())
+    assert got == [("i1", uuid2, 1, 2), ("i1", UUID, 3, 4), ("i1", UUID, 6, 8), ("i1", UUID, 12, 14)]
+
+
 def test_union_joins_adjacent_and_overlapping(spark):
     df = spark.createDataFrame([("k", 1, 3), ("k", 4, 6), ("k", 5, 5), ("k", 9, 9)], "k string, lo long, hi long")
     assert _ranges(merge_ranges(df, ["k"])) == [(1, 6), (9, 9)]

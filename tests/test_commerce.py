@@ -20,7 +20,7 @@ ORACLES = [
     ("dedupe_order_lines", P.DEDUPE_ORDER_LINES_SQL), ("validate_order_amounts", P.VALIDATE_ORDER_AMOUNTS_SQL),
     ("late_rows_by_day", P.LATE_ROWS_BY_DAY_SQL), ("table_row_counts", P.TABLE_ROW_COUNTS_SQL),
     ("ingest_freshness", P.INGEST_FRESHNESS_SQL), ("redact_sql", P.REDACT_SQL_SQL),
-    ("slow_digest_report", P.SLOW_DIGEST_REPORT_SQL),
+    ("slow_digest_report", P.SLOW_DIGEST_REPORT_SQL), ("slow_digest_1m", P.SLOW_DIGEST_1M_SQL),
 ]
 
 
