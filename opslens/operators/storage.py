@@ -16,17 +16,34 @@ from pyspark.sql import functions as F
 from opslens.functions.frames import yyyymm
 
 
+def cluster_for_folders(df: DataFrame, folder_cols: list[str], num_partitions: int | None = None) -> DataFrame:
+    """Arranges rows so that each write task covers a contiguous run of output folders.
+
+    Range partitioning on the folder columns plus a hash of the whole row
+    splits a large or hot folder (a busy month, a shard holding a third of
+    the rows) over as many tasks as its size needs, while each task still
+    writes to one or two folders only.  The task count defaults to the
+    input's split count, so files keep roughly the size of the input splits.
+    """
+    n = num_partitions or max(1, df.rdd.getNumPartitions())
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.withColumn("_spread", spread).repartitionByRange(n, *folder_cols, "_spread") \
+        .sortWithinPartitions(*folder_cols).drop("_spread")
+
+
 def write_partitioned_by_month(df: DataFrame, path: str, time_col: str, sort_by: list[str] | None = None,
                                mode: str = "errorifexists") -> DataFrame:
     """Writes ``df`` with one folder per month of ``time_col`` and reads it back.
 
-    Rows are clustered by month before the write, so each task writes whole
-    months rather than one small file per month per task.
+    Rows are clustered by month before the write, so each task writes one
+    or two months rather than one small file per month per task, and a busy
+    month is split over several tasks.
     """
     out = df.withColumn("yyyymm", yyyymm(F.col(time_col)))
-    out = out.repartition("yyyymm") if not sort_by else out.repartitionByRange("yyyymm", *sort_by)
     if sort_by:
-        out = out.sortWithinPartitions("yyyymm", *sort_by)
+        out = out.repartitionByRange("yyyymm", *sort_by).sortWithinPartitions("yyyymm", *sort_by)
+    else:
+        out = cluster_for_folders(out, ["yyyymm"])
     out.write.mode(mode).partitionBy("yyyymm").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -89,9 +106,13 @@ def shard_of(key: str, n: int):
 
 
 def write_sharded(df: DataFrame, path: str, key: str, n: int) -> DataFrame:
-    """Splits a table into ``n`` shards by key hash (one folder per shard)."""
+    """Splits a table into ``n`` shards by key hash (one folder per shard).
+
+    Equal keys share a shard folder; a hot key's rows are still written by
+    several tasks, since the write clusters on the shard plus a row hash.
+    """
     out = df.withColumn("shard", shard_of(key, n))
-    out.repartition("shard", key).write.partitionBy("shard").parquet(path)
+    cluster_for_folders(out, ["shard"]).write.partitionBy("shard").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -169,5 +190,5 @@ def expire_month_partitions(spark: SparkSession, table_path: str, ts_col: str, t
     if not affected:
         return untouched
     rewritten = base.where(F.col("yyyymm").isin(affected) & keep)
-    rewritten.repartition("yyyymm").write.partitionBy("yyyymm").parquet(out_path)
+    cluster_for_folders(rewritten, ["yyyymm"]).write.partitionBy("yyyymm").parquet(out_path)
     return untouched.unionByName(spark.read.schema(base.schema).parquet(out_path))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.functions.frames import yyyymm
-from opslens.operators.storage import shard_of
+from opslens.operators.storage import cluster_for_folders, shard_of
 
 
 class SnapshotError(RuntimeError):
@@ -45,7 +45,7 @@ def _files_of(spark: SparkSession, path: str) -> DataFrame:
 
 def _copy(df: DataFrame, path: str, date_col: str, shard_key: str, n_shards: int) -> None:
     out = df.withColumn("yyyymm", yyyymm(F.col(date_col))).withColumn("shard", shard_of(shard_key, n_shards))
-    out.repartition("yyyymm", "shard").write.partitionBy("yyyymm", "shard").parquet(path)
+    cluster_for_folders(out, ["yyyymm", "shard"]).write.partitionBy("yyyymm", "shard").parquet(path)
 
 
 def snapshot_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str, str, str]], dest: str,
