@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB over the same Parquet tables and compares frames."""
+"""Runs the SQL that states a query's expected result in DuckDB over the same Parquet tables, and compares frames."""
 
 from __future__ import annotations
 

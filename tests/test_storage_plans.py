@@ -39,6 +39,20 @@ def test_sharding_is_a_function_of_the_key(spark, sf_dir):
     assert {r["shard"] for r in out.select("shard").distinct().collect()} <= {1, 2, 3}
 
 
+def test_hot_key_is_written_by_several_tasks(spark):
+    # One user holds a third of the rows; its shard folder must not be written by a single task.
+    n = 30_000
+    df = spark.range(n).select(F.col("id").alias("event_id"),
+                               F.when(F.col("id") % 3 == 0, F.lit(17)).otherwise(F.col("id")).alias("user_id"),
+                               (F.col("id") * 7).alias("v")).repartition(8)
+    out = ST.write_sharded(df, new_work_dir(spark, "t_hot"), "user_id", 3)
+    hot_shard = out.where("user_id = 17").select("shard").distinct().collect()
+    assert len(hot_shard) == 1
+    files = out.where(F.col("shard") == hot_shard[0]["shard"]).select(F.input_file_name()).distinct().count()
+    assert files > 1
+    assert out.count() == n and out.select("event_id").distinct().count() == n
+
+
 def test_ttl_rewrites_only_months_with_expired_rows(spark, sf_dir):
     table = new_work_dir(spark, "t_slow")
     ST.write_partitioned_by_month(read_table(spark, sf_dir, "slow_queries"), table, "log_date")
