@@ -1,7 +1,7 @@
 """The shipped host and MySQL alert rules, evaluated over a sample history in one pass.
 
-Values at ticks, counter rates and increases are computed once for every
-metric the rules read, stored as a checkpoint, and pivoted into one wide row
+Values at ticks (stored once as a checkpoint), counter rates and increases
+are computed for every metric the rules read, and pivoted into one wide row
 per ``(target, labels, tick)``.  Each rule is then a column expression on
 that row; breaches of all rules are exploded together and one window pass
 assigns pending and firing states.
@@ -112,11 +112,20 @@ def rules() -> list[Rule]:
     ]
 
 
-def rule_inputs(samples: DataFrame, grid: S.TickGrid) -> DataFrame:
-    """Long table ``(target, labels, tick, key, value)`` of everything the rules read."""
+def gauges_at_ticks(samples: DataFrame, grid: S.TickGrid) -> DataFrame:
+    """Values at ticks of every gauge the rules read."""
+    return S.sample_at_ticks(samples.where(F.col("metric").isin(GAUGES)), grid)
+
+
+def rule_inputs(samples: DataFrame, grid: S.TickGrid, at: DataFrame | None = None) -> DataFrame:
+    """Long table ``(target, labels, tick, key, value)`` of everything the rules read, and cores per host and tick.
+
+    ``at`` (gauge values at ticks) feeds both; pass it stored once so that it
+    is not computed twice.
+    """
     needed = list(dict.fromkeys(GAUGES + RATED + INCREASED))
     s = samples.where(F.col("metric").isin(needed))
-    at = S.sample_at_ticks(s.where(F.col("metric").isin(GAUGES)), grid)
+    at = at if at is not None else gauges_at_ticks(s, grid)
     rec = S.record_replication_series(at)
     inc = S.counter_increase(s.where(F.col("metric").isin(RATED + INCREASED + ["node_cpu_seconds_total"])), grid)
     rng = S.RANGE.total_seconds()
@@ -142,8 +151,9 @@ def rule_inputs(samples: DataFrame, grid: S.TickGrid) -> DataFrame:
 def evaluate_alert_rules(samples: DataFrame, grid: S.TickGrid, rule_list: list[Rule] | None = None) -> DataFrame:
     """Rule, severity, target, labels, tick, value and state for every breaching tick."""
     rule_list = rule_list or rules()
-    long, cores = rule_inputs(samples, grid)
-    long = long.checkpoint(eager=True)
+    # Gauge values at ticks feed the wide table and the core counts: stored once, which also cuts the lineage.
+    at = gauges_at_ticks(samples, grid).checkpoint(eager=True)
+    long, cores = rule_inputs(samples, grid, at)
     keys = ([f"g:{m}" for m in GAUGES if m != "node_cpu_seconds_total"] + [f"g:{k}" for k in S.REPLICATION_RECORDS]
             + [f"r:{m}" for m in RATED] + [f"i:{m}" for m in INCREASED] + ["cpu_usage"])
     wide = long.groupBy("target", "labels", "tick").pivot("key", keys).agg(F.first("value"))

@@ -64,13 +64,23 @@ def slow_queries_spec() -> IngestSpec:
 
 
 def new_rows(spark: SparkSession, batch: DataFrame, spec: IngestSpec, table_path: str, batch_id: int) -> DataFrame:
-    """Valid rows of a batch whose id no earlier batch stored, one per id."""
+    """Valid rows of a batch whose id no earlier batch stored, one per id.
+
+    The lookup of stored ids reads only the months, local days and id range
+    the batch spans: months prune folders, and the day and id bounds let
+    Parquet statistics skip row groups, so a micro-batch does not scan whole
+    months of history to find its few re-deliveries.
+    """
     rows = one_per_id(batch, spec.id_col).withColumn("yyyymm", yyyymm(F.col(spec.date_col)))
     if not path_exists(spark, table_path):
         return rows
-    months = [r["yyyymm"] for r in rows.select("yyyymm").distinct().collect()]
-    seen = spark.read.parquet(table_path).where(F.col("yyyymm").isin(months) & (F.col("batch_id") < batch_id)) \
-        .select(spec.id_col)
+    span = rows.agg(F.collect_set("yyyymm").alias("months"), F.collect_set(spec.date_col).alias("days"),
+                    F.min(spec.id_col).alias("lo"), F.max(spec.id_col).alias("hi")).first()
+    if span["lo"] is None:
+        return rows
+    seen = spark.read.parquet(table_path).where(
+        F.col("yyyymm").isin(span["months"]) & F.col(spec.date_col).isin(span["days"])
+        & F.col(spec.id_col).between(span["lo"], span["hi"]) & (F.col("batch_id") < batch_id)).select(spec.id_col)
     return rows.join(seen, spec.id_col, "left_anti")
 
 
