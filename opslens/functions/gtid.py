@@ -34,9 +34,10 @@ def parse_gtid_sets(df: DataFrame, col: str, id_cols: list[str]) -> DataFrame:
     bad_uuid = F.exists(parts, lambda p: ~p[0].rlike(UUID_RX) | (F.size(p) < 2))
 
     def range_bad(r):
-        lo = F.split(r, "-")[0].cast("long")
-        hi = F.coalesce(F.get(F.split(r, "-"), 1), F.split(r, "-")[0]).cast("long")
-        return ~r.rlike(RANGE_RX) | (lo > hi)
+        # try_cast: a number too large for a long is a bad range, not a failed job.
+        lo = F.split(r, "-")[0].try_cast("long")
+        hi = F.coalesce(F.get(F.split(r, "-"), 1), F.split(r, "-")[0]).try_cast("long")
+        return ~r.rlike(RANGE_RX) | lo.isNull() | hi.isNull() | (lo > hi)
 
     bad_range = F.exists(parts, lambda p: F.exists(F.slice(p, 2, F.greatest(F.size(p) - 1, F.lit(1))), range_bad))
     reason = F.when(text == "", F.lit("empty")).when(bad_uuid, F.lit("bad_uuid")).when(bad_range, F.lit("bad_range"))
@@ -48,8 +49,8 @@ def parse_gtid_sets(df: DataFrame, col: str, id_cols: list[str]) -> DataFrame:
         .select(*id_cols, F.explode("_parts").alias("p")) \
         .select(*id_cols, F.lower(F.col("p")[0]).alias("source_uuid"),
                 F.explode(F.slice(F.col("p"), 2, F.size("p") - 1)).alias("r")) \
-        .select(*id_cols, "source_uuid", F.split("r", "-")[0].cast("long").alias("lo"),
-                F.coalesce(F.get(F.split("r", "-"), 1), F.split("r", "-")[0]).cast("long").alias("hi"),
+        .select(*id_cols, "source_uuid", F.split("r", "-")[0].try_cast("long").alias("lo"),
+                F.coalesce(F.get(F.split("r", "-"), 1), F.split("r", "-")[0]).try_cast("long").alias("hi"),
                 F.lit(None).cast("string").alias("reason"))
     return good.unionByName(bad)
 

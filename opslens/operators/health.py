@@ -16,7 +16,8 @@ def replica_verdict(max_lag: int = 0) -> F.Column:
             .when(F.col("source_host") != F.col("expected_source"), F.lit("wrong_source"))
             .when((F.trim(F.coalesce(lag, F.lit(""))) == "") | (lag == "NULL"), F.lit("lag_missing"))
             .when(~lag.rlike("^[0-9]+$"), F.lit("lag_not_numeric"))
-            .when(lag.cast("decimal(38,0)") > F.lit(max_lag), F.lit("lag_high"))
+            .when(lag.try_cast("decimal(38,0)").isNull() | (lag.try_cast("decimal(38,0)") > F.lit(max_lag)),
+                  F.lit("lag_high"))
             .otherwise(F.lit("ok")))
 
 
@@ -38,7 +39,7 @@ def lag_episodes(status: DataFrame, max_lag: int = 60) -> DataFrame:
     ok = F.when(F.col("verdict") == "ok", 1).otherwise(0)
     v = v.withColumn("grp", F.sum(ok).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     bad = F.col("verdict") != "ok"
-    numeric = F.when(F.col("seconds_behind").rlike("^[0-9]+$"), F.col("seconds_behind").cast("bigint"))
+    numeric = F.when(F.col("seconds_behind").rlike("^[0-9]+$"), F.col("seconds_behind").try_cast("bigint"))
     g = v.groupBy("host", "grp").agg(
         F.count_if(bad).alias("polls"), F.min(F.when(bad, F.col("ts"))).alias("started"),
         F.min_by(F.col("verdict"), F.when(bad, F.col("ts"))).alias("verdict"),

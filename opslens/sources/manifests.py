@@ -17,8 +17,13 @@ RESULTS_SCHEMA = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for
 
 
 def local_time(text_col) -> F.Column:
-    """Local UTC+8 wall-clock text to a timestamp."""
-    return F.to_utc_timestamp(F.to_timestamp(F.trim(text_col)), LOCAL_TZ)
+    """Local UTC+8 wall-clock text to a timestamp; unreadable text gives null instead of failing the job."""
+    return F.to_utc_timestamp(F.try_to_timestamp(F.trim(text_col)), LOCAL_TZ)
+
+
+def _number(text_col: str, type_name: str) -> F.Column:
+    """Trimmed numeric text cast to ``type_name``; malformed text gives null instead of failing the job."""
+    return F.trim(text_col).try_cast(type_name)
 
 
 def manifest_problem() -> F.Column:
@@ -35,10 +40,10 @@ def flatten_manifests(manifests: DataFrame) -> DataFrame:
                          F.explode_outer(F.from_json("results", RESULTS_SCHEMA)).alias("r"))
     return m.select(
         "batch_id", "cluster_name", "backup_mode",
-        F.trim("r.shard").cast("int").alias("shard"), F.trim("r.replica").cast("int").alias("replica"),
+        _number("r.shard", "int").alias("shard"), _number("r.replica", "int").alias("replica"),
         F.col("r.host").alias("host"), F.col("r.status").alias("status"),
-        F.trim("r.num_files").cast("bigint").alias("num_files"),
-        F.trim("r.compressed_size").cast("bigint").alias("compressed_size"),
-        F.trim("r.uncompressed_size").cast("bigint").alias("uncompressed_size"),
+        _number("r.num_files", "bigint").alias("num_files"),
+        _number("r.compressed_size", "bigint").alias("compressed_size"),
+        _number("r.uncompressed_size", "bigint").alias("uncompressed_size"),
         local_time(F.col("r.start_time")).alias("start_time"), local_time(F.col("r.end_time")).alias("end_time"),
         "problem")

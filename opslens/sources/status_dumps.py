@@ -35,5 +35,5 @@ def read_status_dumps(spark: SparkSession, path: str) -> DataFrame:
     kv = kv.select("f", F.element_at(mapping, F.col("k")).alias("c"), "v").where(F.col("c").isNotNull())
     rows = kv.groupBy("f").agg(*[F.max(F.when(F.col("c") == c, F.col("v"))).alias(c) for c in COLUMNS])
     stem = F.regexp_extract("f", r"^(.*)__([0-9]+)\.status$", 1)
-    micros = F.regexp_extract("f", r"^(.*)__([0-9]+)\.status$", 2).cast("long")
+    micros = F.regexp_extract("f", r"^(.*)__([0-9]+)\.status$", 2).try_cast("long")
     return rows.select(stem.alias("host"), F.timestamp_micros(micros).alias("ts"), *COLUMNS)

@@ -77,3 +77,16 @@ def test_manifest_flags_and_local_times(spark):
     assert out["b1"]["start_time"].replace(tzinfo=UTC) == dt.datetime(2026, 12, 1, 0, 0, tzinfo=UTC)
     assert out["b2"]["problem"] == "format" and out["b3"]["problem"] == "version"
     assert out["b4"]["problem"] == "empty" and out["b4"]["shard"] is None
+
+
+def test_manifest_with_unreadable_numbers_and_times_reads_as_nulls(spark):
+    # A made-up manifest entry whose numbers and times are not readable.
+    bad = ('[{"host":"h","shard":"one","replica":"","target_rel_path":"p","status":"BACKUP_FAILED","error":"disk",'
+           '"num_files":"n/a","compressed_size":" 7 ","uncompressed_size":"x","start_time":"yesterday",'
+           '"end_time":""}]')
+    m = spark.createDataFrame([("ck_backup_manifest", 1, "b5", "c", "full", "x", bad)], SCHEMAS["backup_manifests"])
+    r = flatten_manifests(m).collect()[0]
+    assert (r["shard"], r["replica"], r["num_files"], r["compressed_size"], r["uncompressed_size"]) == \
+        (None, None, None, 7, None)
+    assert r["start_time"] is None and r["end_time"] is None and r["status"] == "BACKUP_FAILED"
+    assert r["problem"] is None

@@ -68,7 +68,7 @@ def test_union_across_bucket_edges_equals_python_sets(spark):
 
 def test_parse_gtid_sets(spark):
     texts = [(1, f"{UUID}:1-3:7"), (2, f"{UUID}:5-2"), (3, "  "), (4, "not-a-uuid:1-2"), (5, f"{UUID.upper()}:1-x"),
-             (6, f"{UUID}:1-2,\n  {UUID.replace('3e', '4f')}:10")]
+             (6, f"{UUID}:1-2,\n  {UUID.replace('3e', '4f')}:10"), (7, f"{UUID}:1-99999999999999999999")]
     out = parse_gtid_sets(spark.createDataFrame(texts, "id int, s string"), "s", ["id"]).collect()
     by = {}
     for r in out:
@@ -79,6 +79,7 @@ def test_parse_gtid_sets(spark):
     assert by[4] == [(None, None, None, "bad_uuid")]
     assert by[5] == [(None, None, None, "bad_range")]
     assert sorted(by[6]) == [(UUID, 1, 2, None), (UUID.replace("3e", "4f"), 10, 10, None)]
+    assert by[7] == [(None, None, None, "bad_range")]
 
 
 def _events(spark, rows):
