@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be broadcast.
+# Largest lookup side that may be broadcast: rows, and bytes of its rows as JSON text.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
-                row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Joins a lookup table, broadcasting it only when its row count is within ``row_limit``.
+                row_limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Joins a lookup table, broadcasting it only when it is proven small.
 
-    The count is one small job over the lookup side.  Beyond the limit the join
+    One aggregate over the lookup side measures its rows and the bytes of
+    its rows written as JSON text, an upper bound for the broadcast copy's
+    payload.  Within both limits the side is broadcast; beyond them the join
     is left to the planner (sort-merge with adaptive skew handling).
     """
-    n = small.count()
-    side = F.broadcast(small) if n <= row_limit else small
+    size = small.agg(F.count("*").alias("n"),
+                     F.sum(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in small.columns])))).alias("b")).first()
+    n, b = size["n"], size["b"] or 0
+    side = F.broadcast(small) if n <= row_limit and b <= byte_limit else small
     return big.join(side, on, how)

@@ -1,9 +1,10 @@
 """Shop and slow-query analytics: trailing-window reports, rollups, dimension views.
 
 Fact tables arrive with exact re-deliveries, so every measure that counts lines,
-events or log rows first collapses copies by id (a shuffle hashed on the id,
-immune to hot shops or digests); the grouping after it aggregates partially on
-the map side, so a hot key costs one row per task before the exchange.
+events or log rows first collapses copies (a hash ``distinct`` of the projected
+columns, id included, so hot shops or digests spread evenly); the grouping
+after it aggregates partially on the map side, so a hot key costs one row per
+task before the exchange.
 """
 
 from __future__ import annotations

@@ -180,3 +180,22 @@ def test_expire_rows_keeps_rows_younger_than_ttl(spark):
                                "ts timestamp, yyyymm int")
     got = expire_rows(df, "ts", dt.timedelta(days=15), _tick(0))
     assert got.count() == 2
+
+
+def test_lookup_join_broadcasts_only_within_limits(spark):
+    from opslens.functions.joins import lookup_join
+    big = spark.range(1000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    small = spark.range(10).select(F.col("id").alias("k"), F.lit("x" * 50).alias("name"))
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    assert "Broadcast" in plan(lookup_join(big, small, "k"))
+    # Over the byte limit (10 rows of about 70 bytes each): no forced broadcast.
+    with_limit = lookup_join(big, small, "k", byte_limit=100)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "Broadcast" not in plan(with_limit)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert lookup_join(big, small, "k", "inner").count() == 10
