@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opslens.llm import exact_dedup
+from opslens.llm import chat, exact_dedup, mixing
+from opslens.llm.common import stored
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +15,13 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents hold the same text but for blanks, and which of each group stays."""
     return exact_dedup.exact_dedup(_table(spark, tables_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A corpus of the same expected size in which small sources weigh more, in random order."""
+    return mixing.mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Writes conversations as training text, reads it back and digests what it holds."""
+    return chat.digest_conversations(stored(chat.format_conversations(conversations), "chat_text"))
