@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from opslens.llm import chat, exact_dedup, mixing
+from opslens.llm import chat, exact_dedup, mixing, simhash, token_files, warc
 from opslens.llm.common import stored
 
 
@@ -12,6 +14,10 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents hold the same text but for blanks, and which of each group stays."""
     return exact_dedup.exact_dedup(_table(spark, tables_dir, "documents"))
@@ -25,3 +31,20 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Writes conversations as training text, reads it back and digests what it holds."""
     return chat.digest_conversations(stored(chat.format_conversations(conversations), "chat_text"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints over four-word shingles differ in at most four bits."""
+    return simhash.simhash_groups(_table(spark, tables_dir, "documents"), shingle=4, max_distance=4)
+
+
+def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all documents as token ids, each with end mark 1, and reads the files back."""
+    written = token_files.write_token_files(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1)
+    return token_files.read_token_files(written)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all pages to web archives, equal payloads once, and reads the archives back."""
+    return warc.read_archives(warc.write_archives(_table(spark, tables_dir, "pages")), payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
