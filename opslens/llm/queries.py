@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opslens.llm import chat, exact_dedup, mixing, simhash, token_files, warc
+from opslens.llm import chat, exact_dedup, mixing, quality, simhash, token_files, warc
 from opslens.llm.common import stored
 
 
@@ -48,3 +48,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes all pages to web archives, equal payloads once, and reads the archives back."""
     return warc.read_archives(warc.write_archives(_table(spark, tables_dir, "pages")), payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality scores of all documents by a rule model that is fitted to the labelled ones, a quarter held out."""
+    docs = _table(spark, tables_dir, "documents")
+    return quality.score_documents(docs, quality.fit_on_labels(docs, _table(spark, tables_dir, "labels")))
