@@ -111,7 +111,12 @@ def sku_day_rollup(lines: DataFrame) -> DataFrame:
     """Per (dt, shop, sku): distinct lines, units, gross and paid GMV."""
     one = one_per_id(lines.select("line_id", "order_date", "shop_id", "sku_id", "qty", "gross_amount",
                                   "pay_amount", "order_status"), "line_id")
-    return (one.groupBy(F.col("order_date").alias("dt"), "shop_id", "sku_id")
+    return sku_day_partials(one)
+
+
+def sku_day_partials(lines: DataFrame) -> DataFrame:
+    """The daily SKU measures of lines already free of copies (also a streaming partial)."""
+    return (lines.groupBy(F.col("order_date").alias("dt"), "shop_id", "sku_id")
             .agg(F.count("*").alias("order_lines"), F.sum("qty").cast("bigint").alias("units"),
                  _money_sum("gross_amount").alias("gmv"), _money_sum(_paid()).alias("paid_gmv")))
 

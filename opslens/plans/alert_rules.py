@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.functions.labels import host_of_target, label_value
+from opslens.functions.labels import host_of_target, label_value, labels_to_map, map_to_labels, set_labels
 from opslens.functions.numeric import float_div
 from opslens.operators import alerts as A
 from opslens.operators import series as S
@@ -148,8 +148,13 @@ def rule_inputs(samples: DataFrame, grid: S.TickGrid, at: DataFrame | None = Non
     return out, cores
 
 
-def evaluate_alert_rules(samples: DataFrame, grid: S.TickGrid, rule_list: list[Rule] | None = None) -> DataFrame:
-    """Rule, severity, target, labels, tick, value and state for every breaching tick."""
+RULE_KEYS = ["rule", "target", "labels"]
+# Labels that a rule adds to its alerts.
+EXTRA_LABELS = {"target_down": {"user": "prometheus"}}
+
+
+def rule_states(samples: DataFrame, grid: S.TickGrid, rule_list: list[Rule] | None = None) -> DataFrame:
+    """Every breaching tick of each rule with its state and the start of its run."""
     rule_list = rule_list or rules()
     # Gauge values at ticks feed the wide table and the core counts: stored once, which also cuts the lineage.
     at = gauges_at_ticks(samples, grid).checkpoint(eager=True)
@@ -163,5 +168,19 @@ def evaluate_alert_rules(samples: DataFrame, grid: S.TickGrid, rule_list: list[R
                                                  rl.value.cast("double").alias("value"))) for rl in rule_list])
     hits = wide.select("target", "labels", "tick", F.explode(F.filter(cand, lambda x: x.isNotNull())).alias("h")) \
         .select("target", "labels", "tick", "h.*")
-    out = A.alert_states(hits, ["rule", "target", "labels"], "hold_s", grid)
-    return out.select("rule", "severity", "target", "labels", "tick", "value", "state")
+    return A.alert_states(hits, RULE_KEYS, "hold_s", grid)
+
+
+def evaluate_alert_rules(samples: DataFrame, grid: S.TickGrid, rule_list: list[Rule] | None = None) -> DataFrame:
+    """Rule, severity, target, labels, tick, value and state for every breaching tick."""
+    out = rule_states(samples, grid, rule_list)
+    labels = F.col("labels")
+    for rule, extra in EXTRA_LABELS.items():
+        more = set_labels(labels_to_map("labels"), {k: F.lit(v) for k, v in extra.items()})
+        labels = F.when(F.col("rule") == rule, map_to_labels(more)).otherwise(labels)
+    return out.select("rule", "severity", "target", labels.alias("labels"), "tick", "value", "state")
+
+
+def rule_transitions(samples: DataFrame, grid: S.TickGrid, rule_list: list[Rule] | None = None) -> DataFrame:
+    """Pending, firing and resolved transitions of every rule: ``rule, target, labels, tick, state``."""
+    return A.alert_transitions(rule_states(samples, grid, rule_list), RULE_KEYS, grid)

@@ -159,7 +159,7 @@ def alert_states_connections(spark, tables_dir):
     return connection_states(spark, tables_dir).select("target", "tick", "value", "state")
 
 
-ALERT_STATES_CONNECTIONS_SQL = f"""
+_CONNECTION_RUNS_CTE = f"""
 WITH s AS (SELECT DISTINCT target, metric, labels, ts, value FROM metric_samples
            WHERE metric IN ('{CONNECTED}', '{MAX_CONN}')), {_TICKS_CTE},
 a AS (SELECT s.target, s.metric, s.labels, t.tick, arg_max(s.value, s.ts) AS value
@@ -174,10 +174,21 @@ v AS (SELECT target, labels, tick, CASE WHEN den = 0 THEN CASE WHEN CAST(num AS
 b AS (SELECT *, (epoch_us(tick) - epoch_us(TIMESTAMPTZ '2026-12-30 22:00:00+00')) // 15000000 AS k FROM v
       WHERE CAST(value AS VARCHAR) <> 'nan' AND value > 0.75),
 g AS (SELECT *, k - row_number() OVER (PARTITION BY target, labels ORDER BY k) AS grp FROM b),
-h AS (SELECT *, min(k) OVER (PARTITION BY target, labels, grp) AS k0 FROM g)
+h AS (SELECT *, min(k) OVER (PARTITION BY target, labels, grp) AS k0 FROM g)"""
+
+ALERT_STATES_CONNECTIONS_SQL = f"""{_CONNECTION_RUNS_CTE}
 SELECT target, tick, value, CASE WHEN (k - k0) * 15 >= 300 THEN 'firing' ELSE 'pending' END AS state FROM h
 """
 
+# First breach of each run; the tick where it has lasted five minutes; the first tick after a run that fired.
+CONNECTION_TRANSITIONS_SQL = f"""{_CONNECTION_RUNS_CTE},
+runs AS (SELECT target, labels, k0 AS a, max(k) AS b FROM h GROUP BY ALL),
+c AS (SELECT target, a AS k, 'pending' AS state FROM runs
+      UNION ALL SELECT target, a + 20, 'firing' FROM runs WHERE b >= a + 20
+      UNION ALL SELECT target, b + 1, 'resolved' FROM runs WHERE b >= a + 20 AND b < 480)
+SELECT target, TIMESTAMPTZ '2026-12-30 22:00:00+00' + to_seconds(15 * k) AS tick, state FROM c
+"""
+
 
 def alert_episodes(spark, tables_dir):
     st = connection_states(spark, tables_dir)

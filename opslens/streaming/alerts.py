@@ -1,15 +1,16 @@
-"""Alert transitions and notification throttling from streams, with keyed event-time state.
+"""Alert transitions and notification throttling from streams, exact for any arrival order.
 
-Transitions: per target, the state keeps the last five minutes of the two
-connection metrics and the current run.  Ticks are evaluated in order once
-the watermark has passed them, so every sample at or before a tick has
-arrived; an event-time timeout at the next tick wakes a target that stopped
-sending, which then has no value, breaks its run and resolves.
+Transitions: each micro-batch stores its samples and evaluates the rule again
+at the ticks that they can change.  The newest evaluation of a tick counts,
+and the transitions are read from those.  A late sample therefore corrects
+the states around it, however late it is.
 
 Throttling: per alert group, a first notification ``wait`` after the first
 firing alert, then at most every ``interval`` when the group changed, and
 again after ``repeat`` when it did not.  Resolved alerts appear in the next
-notification once.  Output rows are the notifications; nothing is sent.
+notification once.  Each micro-batch stores its transitions by group and works
+out the notifications of the groups it touched.  Output rows are the
+notifications; nothing is sent.
 """
 
 from __future__ import annotations
@@ -18,170 +19,127 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from opslens.functions.numeric import gt
+from opslens.operators import alerts as A
 from opslens.operators import series as S
 from opslens.sources.tables import SCHEMAS
-from opslens.streaming.common import read_stream, run_until_drained
+from opslens.streaming.common import read_batches, read_stream, run_until_drained, write_batch
+from opslens.streaming.rates import store_samples
 
 CONNECTED, MAX_CONN = "mysql_global_status_threads_connected", "mysql_global_variables_max_connections"
-# Samples of this metric only move event time forward (a source with no other traffic sends them).
-HEARTBEAT_METRIC = "heartbeat"
-TRANSITIONS = "target string, tick timestamp, state string"
-TRANSITION_STATE = "samples string, last_tick long, run_start long, fired boolean"
-
+EVALUATED = "target string, labels string, tick timestamp, value double"
+TARGET = ["target", "labels"]
+
+
+def connection_batch(grid: S.TickGrid, store: str, out: str, lookback: dt.timedelta = S.LOOKBACK):
+    """Evaluates the share of used connections at all ticks that a batch's samples can change."""
+    lookback_us = int(lookback.total_seconds() * 1_000_000)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("metric").isin(CONNECTED, MAX_CONN) & (F.col("ts") > F.lit(grid.start - lookback))
+                          & (F.col("ts") <= F.lit(grid.end)))
+        found = store_samples(new, store, batch_id, lookback)
+        if found is None:
+            return
+        stored, touched = found
+        spans = touched.groupBy(*TARGET).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+        first = F.greatest(grid.index_at_or_after(F.unix_micros("lo")), F.lit(0))
+        last = F.least(grid.index_at_or_before(F.unix_micros("hi") + lookback_us), F.lit(grid.n - 1))
+        ticks = spans.select(*TARGET, first.alias("first"), last.alias("last")).where("first <= last") \
+            .select(*TARGET, F.explode(F.sequence("first", "last")).alias("k")).select(*TARGET, grid.tick(F.col("k")).alias("tick"))
+        near = stored.join(spans, TARGET).where(
+            (F.unix_micros("ts") > F.unix_micros("lo") - lookback_us) & (F.unix_micros("ts") <= F.unix_micros("hi") + lookback_us))
+        ratio = S.ratio_at_ticks(S.sample_at_ticks(near.select(*S.SERIES, "ts", "value"), grid, lookback), CONNECTED, MAX_CONN)
+        # a tick without a value is written too: it replaces what an earlier batch found there
+        write_batch(ticks.join(ratio.select(*TARGET, "tick", F.col("ratio").alias("value")), [*TARGET, "tick"], "left"), out, batch_id)
+    return handle
+
+
+def stream_connection_alerts(spark: SparkSession, landing: str, store: str, out: str, checkpoint: str, grid: S.TickGrid,
+                             files_per_batch: int | None = None, stop_after_batches: int | None = None):
+    """Keeps the evaluated ticks of the connection-usage rule current; :func:`connection_transitions` reads them."""
+    s = read_stream(spark, landing, SCHEMAS["metric_samples"], files_per_batch)
+    return run_until_drained(s.writeStream.foreachBatch(connection_batch(grid, store, out)), checkpoint, stop_after_batches)
 
-def _ratio(num: float, den: float) -> float:
-    if den == 0:
-        if num != num or num == 0:
-            return float("nan")
-        return float("inf") if num > 0 else float("-inf")
-    return num / den
 
+def connection_transitions(spark: SparkSession, out: str, grid: S.TickGrid, limit: float = 0.75,
+                           hold: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """Pending, firing and resolved transitions per target: ``target, tick, state``."""
+    newest = read_batches(spark, out, EVALUATED).groupBy(*TARGET, "tick").agg(
+        F.max(F.struct("batch_id", "value"))["value"].alias("value"))
+    states = A.alert_states(newest.where(gt(F.col("value"), limit)), TARGET, hold, grid)
+    return A.alert_transitions(states, TARGET, grid).select("target", "tick", "state")
 
-def connection_transitions_fn(grid: S.TickGrid, limit: float = 0.75, hold: dt.timedelta = dt.timedelta(minutes=5),
-                              lookback: dt.timedelta = S.LOOKBACK):
-    start_ms, step_ms = grid.start_us // 1000, grid.step_us // 1000
-    end_ms = start_ms + (grid.n - 1) * step_ms
-    lb_ms, hold_ms = int(lookback.total_seconds() * 1000), int(hold.total_seconds() * 1000)
 
-    def fn(key, frames, state):
-        import json
-        import pandas as pd
-        target = key[0]
-        if state.exists:
-            samples_json, last_tick, run_start, fired = state.get
-            samples = json.loads(samples_json)
-        else:
-            samples, last_tick, run_start, fired = {"n": [], "d": []}, start_ms - step_ms, -1, False
-        if not state.hasTimedOut:
-            for pdf in frames:
-                for m, ts, v in zip(pdf["metric"], pdf["ts"], pdf["value"]):
-                    if m not in (CONNECTED, MAX_CONN):
-                        continue
-                    k = "n" if m == CONNECTED else "d"
-                    samples[k].append([int(pd.Timestamp(ts).timestamp() * 1000), float(v)])
-        wm = state.getCurrentWatermarkMs()
-        out = []
-        t = last_tick + step_ms
-        while t <= min(wm, end_ms):
-            vals = {}
-            for k in ("n", "d"):
-                cands = [s for s in samples[k] if t - lb_ms < s[0] <= t]
-                if cands:
-                    vals[k] = max(cands)[1]
-            breach = False
-            if "n" in vals and "d" in vals:
-                r = _ratio(vals["n"], vals["d"])
-                breach = r == r and r > limit
-            if breach:
-                if run_start < 0:
-                    run_start, fired = t, False
-                    out.append((t, "pending"))
-                if not fired and t - run_start >= hold_ms:
-                    fired = True
-                    out.append((t, "firing"))
-            else:
-                if run_start >= 0 and fired:
-                    out.append((t, "resolved"))
-                run_start, fired = -1, False
-            last_tick = t
-            t += step_ms
-        for k in ("n", "d"):
-            keep = sorted({tuple(s) for s in samples[k] if s[0] > last_tick - lb_ms})
-            samples[k] = [list(s) for s in keep]
-        if last_tick >= end_ms:
-            state.remove()
-        else:
-            state.update((json.dumps(samples), last_tick, run_start, fired))
-            state.setTimeoutTimestamp(max(last_tick + step_ms, wm + 1))
-        if out and target is not None:
-            yield pd.DataFrame({"target": [target] * len(out),
-                                "tick": [pd.Timestamp(x[0], unit="ms") for x in out],
-                                "state": [x[1] for x in out]})
-    return fn
-
-
-def stream_connection_alerts(spark: SparkSession, landing: str, out_path: str, checkpoint: str, grid: S.TickGrid,
-                             delay: dt.timedelta = dt.timedelta(minutes=1), files_per_batch: int | None = None,
-                             stop_after_batches: int | None = None):
-    """Pending, firing and resolved transitions of the connection-usage rule, per target."""
-    s = read_stream(spark, landing, SCHEMAS["metric_samples"], files_per_batch)
-    s = s.withWatermark("ts", f"{int(delay.total_seconds())} seconds").where(F.col("metric").isin(CONNECTED, MAX_CONN, HEARTBEAT_METRIC))
-    out = s.groupBy("target").applyInPandasWithState(
-        connection_transitions_fn(grid), TRANSITIONS, TRANSITION_STATE, "append", "EventTimeTimeout")
-    w = out.writeStream.outputMode("append").format("parquet").option("path", out_path)
-    return run_until_drained(w, checkpoint, stop_after_batches)
+TRANSITIONS = "alert_group string, target string, tick timestamp, state string"
+NOTIFICATIONS = "alert_group string, notified_at timestamp, firing bigint, resolved bigint, alerts string"
 
 
-NOTIFICATIONS = "alert_group string, notified_at timestamp, firing bigint, resolved bigint, alerts string"
-THROTTLE_STATE = "pending string, alerts string, first_at long, last_sent long, last_content string, next_check long"
+def notifications(events: list[tuple[int, str, str]], until: int, wait: int, interval: int, repeat: int):
+    """The notifications of one group up to a time: (time, firing, resolved, alerts as text).
+
+    ``events`` are transitions to firing or resolved (time, alert, state);
+    all times and spans have the same unit.
+    """
+    events, alerts = sorted(events), {}
+    told, last_sent, check = None, None, None  # what the last notification left open, its time, the next time to look
+
+    def text():
+        return ",".join(f"{k}={v}" for k, v in sorted(alerts.items()))
+
+    while events or check is not None:
+        if check is None or events and events[0][0] < check:
+            at, alert, state = events.pop(0)
+            if state == "resolved" and alert not in alerts:
+                continue
+            alerts[alert] = state
+            if check is None:
+                check = at + wait
+            continue
+        if check > until:
+            return
+        firing = sum(v == "firing" for v in alerts.values())
+        if text() != told or firing and check - last_sent >= repeat:
+            yield check, firing, len(alerts) - firing, text()
+            alerts = {k: v for k, v in alerts.items() if v == "firing"}
+            told, last_sent = text(), check
+        check = check + interval if alerts else None
+
+
+def throttle_batch(store: str, out: str, until: dt.datetime, wait: dt.timedelta, interval: dt.timedelta, repeat: dt.timedelta):
+    spans = [int(x.total_seconds() * 1000) for x in (wait, interval, repeat)]
+    end = int(until.timestamp() * 1000)
+
+    def group(key, frame):
+        import pandas as pd
+        events = list(zip(frame["at"].tolist(), frame["target"], frame["state"]))
+        rows = [(key[0], pd.Timestamp(t, unit="ms"), *rest) for t, *rest in notifications(events, end, *spans)]
+        return pd.DataFrame(rows, columns=["alert_group", "notified_at", "firing", "resolved", "alerts"])
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_batch(batch.where(F.col("state").isin("firing", "resolved")), store, batch_id, ["alert_group"])
+        groups = [r["alert_group"] for r in batch.select("alert_group").distinct().collect()]  # names of alerts
+        events = read_batches(spark, store, TRANSITIONS).where(F.col("alert_group").isin(groups) & (F.col("batch_id") <= batch_id))
+        events = events.select("alert_group", "target", "state", F.unix_millis("tick").alias("at")).distinct()
+        write_batch(events.groupBy("alert_group").applyInPandas(group, NOTIFICATIONS), out, batch_id)
+    return handle
 
-def throttle_fn(wait: dt.timedelta, interval: dt.timedelta, repeat: dt.timedelta):
-    wait_ms, interval_ms, repeat_ms = (int(x.total_seconds() * 1000) for x in (wait, interval, repeat))
 
-    def fn(key, frames, state):
-        import json
-        import pandas as pd
-        group = key[0]
-        if state.exists:
-            p, a, first_at, last_sent, last_content, next_check = state.get
-            pending, alerts = json.loads(p), json.loads(a)
-        else:
-            pending, alerts, first_at, last_sent, last_content, next_check = [], {}, -1, -1, "", -1
-        for pdf in frames:
-            for tgt, tick, st in zip(pdf["target"], pdf["tick"], pdf["state"]):
-                if st in ("firing", "resolved"):
-                    pending.append([int(pd.Timestamp(tick).timestamp() * 1000), tgt, st])
-        pending.sort()
-        wm = state.getCurrentWatermarkMs()
-        out = []
-
-        def content():
-            return ",".join(f"{k}={v}" for k, v in sorted(alerts.items()))
-
-        while True:
-            ev_t = pending[0][0] if pending and pending[0][0] <= wm else None
-            ck_t = next_check if 0 <= next_check <= wm else None
-            if ev_t is None and ck_t is None:
-                break
-            if ck_t is not None and (ev_t is None or ck_t <= ev_t):
-                c = content()
-                firing = sum(1 for v in alerts.values() if v == "firing")
-                if alerts and (c != last_content or (firing and ck_t - last_sent >= repeat_ms)):
-                    out.append((ck_t, firing, sum(1 for v in alerts.values() if v == "resolved"), c))
-                    last_sent, last_content = ck_t, c
-                    alerts = {k: v for k, v in alerts.items() if v == "firing"}
-                    last_content = content()
-                next_check = ck_t + interval_ms if alerts else -1
-                if not alerts:
-                    first_at = -1
-            else:
-                t, tgt, st = pending.pop(0)
-                alerts[tgt] = st
-                if first_at < 0 and st == "firing":
-                    first_at = t
-                    next_check = t + wait_ms if last_sent < 0 or next_check < 0 else next_check
-        state.update((json.dumps(pending), json.dumps(alerts), first_at, last_sent, last_content, next_check))
-        wake = [t for t in ([next_check] if next_check >= 0 else []) + ([pending[0][0]] if pending else [])]
-        if wake:
-            state.setTimeoutTimestamp(max(min(wake), wm + 1))
-        if out:
-            yield pd.DataFrame({"alert_group": [group] * len(out),
-                                "notified_at": [pd.Timestamp(x[0], unit="ms") for x in out],
-                                "firing": [x[1] for x in out], "resolved": [x[2] for x in out],
-                                "alerts": [x[3] for x in out]})
-    return fn
-
-
-def throttle_alerts(spark: SparkSession, transitions_path: str, group: str, out_path: str, checkpoint: str,
+def throttle_alerts(spark: SparkSession, transitions_path: str, store: str, out: str, checkpoint: str, until: dt.datetime,
                     wait: dt.timedelta = dt.timedelta(seconds=30), interval: dt.timedelta = dt.timedelta(minutes=5),
-                    repeat: dt.timedelta = dt.timedelta(hours=1), delay: dt.timedelta = dt.timedelta(minutes=1),
+                    repeat: dt.timedelta = dt.timedelta(hours=1), files_per_batch: int | None = None,
                     stop_after_batches: int | None = None):
-    """Thins a stream of alert transitions (``target, tick, state``) of one alert group into notifications."""
-    s = spark.readStream.schema(TRANSITIONS).parquet(transitions_path).withColumn("alert_group", F.lit(group))
-    s = s.withWatermark("tick", f"{int(delay.total_seconds())} seconds")
-    out = s.groupBy("alert_group").applyInPandasWithState(
-        throttle_fn(wait, interval, repeat), NOTIFICATIONS, THROTTLE_STATE, "append", "EventTimeTimeout")
-    w = out.writeStream.outputMode("append").format("parquet").option("path", out_path)
-    return run_until_drained(w, checkpoint, stop_after_batches)
+    """Thins a stream of alert transitions into notifications up to ``until``, each group on its own."""
+    s = read_stream(spark, transitions_path, T.StructType.fromDDL(TRANSITIONS), files_per_batch)
+    return run_until_drained(s.writeStream.foreachBatch(throttle_batch(store, out, until, wait, interval, repeat)), checkpoint,
+                             stop_after_batches)
+
+
+def current_notifications(spark: SparkSession, out: str) -> DataFrame:
+    """Each group's notifications, as its newest batch worked them out."""
+    rows = read_batches(spark, out, NOTIFICATIONS)
+    newest = rows.groupBy("alert_group").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["alert_group", "batch_id"]).drop("batch_id")

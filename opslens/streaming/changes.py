@@ -1,41 +1,65 @@
 """Keeping a table copy current from a stream of decoded row changes.
 
-Each micro-batch drops change rows already applied by earlier batches
-(their identity ``(instance, segment, pos, row_no)`` is recorded per
-segment, so the lookup is pruned to the batch's segments), keeps the last
-change per key in log order, and writes those rows, with their log
-position, under the batch id.  The copy is the per-key latest row across
-batches, deletes removed: merging by log position makes the result
-independent of arrival order and of replays.
+The copy is dealt to a fixed number of buckets by key.  Each micro-batch drops
+change rows that earlier batches applied (their identity ``(instance, segment,
+pos, row_no)`` is recorded per segment, so only the batch's segments are
+looked up), merges the rest into the buckets that they touch and writes those
+buckets anew under the batch id.  A bucket's newest version is the current
+one.  Each row keeps its log position, and deleted keys stay as marked rows, so
+the result does not depend on arrival order, replays or restarts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opslens.sources.tables import SCHEMAS
-from opslens.streaming.common import path_exists, read_stream, run_until_drained, write_batch
+from opslens.streaming.common import read_batches, read_stream, run_until_drained, write_batch
 
 IDENTITY = ["instance", "segment", "pos", "row_no"]
+APPLIED = "segment string, instance string, pos bigint, row_no smallint, source_uuid string, gno bigint"
+POSITION = ["segment", "pos", "row_no"]
+#: Buckets of the copy. A batch rewrites those that its keys fall into.
+BUCKETS = 32
+
+
+def _copy_schema(keys: list[str]) -> T.StructType:
+    """A bucket number, the keys, the row's values, and the log position of its last change."""
+    fields = SCHEMAS["row_changes"]
+    values = [f for f in fields if f.name not in [*IDENTITY, *keys, "ts", "source_uuid", "gno", "op"]]
+    return T.StructType([T.StructField("bucket", T.IntegerType()), *(fields[c] for c in ["instance", *keys, "op"]), *values,
+                         *(fields[c] for c in POSITION)])
+
+
+def _newest(spark: SparkSession, copy: str, keys: list[str], before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+    """The newest version of each bucket, of batches before the given one."""
+    rows = read_batches(spark, copy, _copy_schema(keys), None if buckets is None else [f"bucket={b}" for b in buckets])
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    newest = rows.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(F.broadcast(newest), ["bucket", "batch_id"]).drop("batch_id")  # one row per bucket
 
 
 def apply_batch(applied: str, copy: str, keys: list[str]):
+    schema = _copy_schema(keys)
+    kept = [c for c in schema.fieldNames() if c not in ["bucket", "instance", *keys]]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ch = batch.dropDuplicates(IDENTITY)
-        if path_exists(spark, applied):
-            segs = [r["segment"] for r in ch.select("segment").distinct().collect()]
-            done = spark.read.parquet(applied).where(F.col("segment").isin(segs) & (F.col("batch_id") < batch_id))
-            ch = ch.join(done.select(*IDENTITY), IDENTITY, "left_anti")
-        ch = ch.persist()
-        write_batch(ch.select(*IDENTITY, F.lower("source_uuid").alias("source_uuid"), "gno"), applied, batch_id,
-                    ["segment"])
-        values = [c for c in ch.columns if c not in IDENTITY + ["ts", "source_uuid", "gno", "op"] + keys]
-        last = ch.groupBy("instance", *keys).agg(
-            F.max_by(F.struct("op", *values, "segment", "pos", "row_no"), F.struct("segment", "pos", "row_no")).alias("w"))
-        write_batch(last.select("instance", *keys, "w.*"), copy, batch_id)
-        ch.unpersist()
+        changes = batch.dropDuplicates(IDENTITY)
+        segments = [r["segment"] for r in batch.select("segment").distinct().collect()]
+        done = read_batches(spark, applied, APPLIED, [f"segment={s}" for s in segments]).where(F.col("batch_id") < batch_id)
+        changes = changes.join(done.select(*IDENTITY), IDENTITY, "left_anti")
+        changes = changes.withColumn("bucket", F.pmod(F.hash("instance", *keys), F.lit(BUCKETS)).cast("int")).persist()
+        write_batch(changes.select(*IDENTITY, F.lower("source_uuid").alias("source_uuid"), "gno"), applied, batch_id, ["segment"])
+        touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]
+        if touched:
+            rows = _newest(spark, copy, keys, batch_id, touched).unionByName(changes.select(*schema.fieldNames()))
+            last = rows.groupBy("bucket", "instance", *keys).agg(F.max_by(F.struct(*kept), F.struct(*POSITION)).alias("w"))
+            write_batch(last.select("bucket", "instance", *keys, "w.*"), copy, batch_id, ["bucket"])
+        changes.unpersist()
     return handle
 
 
@@ -47,9 +71,5 @@ def stream_apply_changes(spark: SparkSession, landing: str, applied: str, copy:
 
 
 def current_copy(spark: SparkSession, copy: str, keys: list[str]) -> DataFrame:
-    """The copy as of the last batch: latest row per key in log order, deleted keys removed."""
-    c = spark.read.parquet(copy)
-    values = [x for x in c.columns if x not in ["instance", *keys, "op", "segment", "pos", "row_no", "batch_id"]]
-    last = c.groupBy("instance", *keys).agg(
-        F.max_by(F.struct("op", *values), F.struct("segment", "pos", "row_no")).alias("w"))
-    return last.where(F.col("w.op") != "delete").select("instance", *keys, *[F.col("w")[v].alias(v) for v in values])
+    """The copy as of the last batch, deleted keys left out."""
+    return _newest(spark, copy, keys).where(F.col("op") != "delete").drop("bucket", "op", *POSITION)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,30 +24,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
      .partitionBy(*partition_by, "batch_id").parquet(path))
 
 
-def run_until_drained(writer, checkpoint: str, stop_after_batches: int | None = None,
-                      state_partitions: int | None = None, spark: SparkSession | None = None):
+def run_until_drained(writer, checkpoint: str, stop_after_batches: int | None = None):
     """Starts a stream on all available input and waits for it to finish.
 
     ``stop_after_batches`` stops the query early (to exercise a restart);
-    the checkpoint then resumes at the next batch.  ``state_partitions`` is
-    the shuffle partition count the query starts with (its stateful
-    operators keep it for the life of the checkpoint); it needs ``spark``.
+    the checkpoint then resumes at the next batch.
     """
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if state_partitions is None:
-        q = w.start()
-    else:
-        conf = spark.conf
-        before = conf.get("spark.sql.shuffle.partitions")
-        conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-        try:
-            q = w.start()
-        finally:
-            conf.set("spark.sql.shuffle.partitions", before)
+    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     if stop_after_batches is None:
         q.awaitTermination()
         return q
-    import time
     while q.isActive and (q.lastProgress is None or q.lastProgress.get("batchId", -1) + 1 < stop_after_batches):
         time.sleep(0.2)
     q.stop()
@@ -58,8 +46,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    """Rows that earlier batches wrote to ``path`` (none when it does not exist yet)."""
-    if not path_exists(spark, path):
+def read_batches(spark: SparkSession, path: str, schema: str | T.StructType, folders: list[str] | None = None) -> DataFrame:
+    """Rows that batches wrote to ``path``, with their ``batch_id``; none while no batch stored any.
+
+    ``schema`` is that of the written rows, partition columns included.
+    With ``folders`` (``column=value``) only those first-level partitions
+    are listed and read, so that a batch's work does not grow with the table.
+    """
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else T.StructType(list(schema.fields))
+    if "batch_id" not in schema.fieldNames():
+        schema = schema.add("batch_id", T.LongType())
+    paths = [path] if folders is None else [f"{path}/{f}" for f in folders]
+    paths = [p for p in paths if path_exists(spark, p)]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths)

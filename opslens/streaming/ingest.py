@@ -15,11 +15,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opslens.functions.frames import one_per_id, yyyymm
 from opslens.functions.redact import redact_sql_text
 from opslens.sources.tables import SCHEMAS
-from opslens.streaming.common import path_exists, read_stream, run_until_drained, write_batch
+from opslens.streaming.common import read_batches, read_stream, run_until_drained, write_batch
 
 ACTION_TYPES = ["view", "search", "add_cart", "checkout", "pay_success"]
 
@@ -41,10 +42,10 @@ def _no_nulls(cols: list[str]) -> Column:
 
 
 def order_lines_spec() -> IngestSpec:
-    cols = SCHEMAS["order_lines"].fieldNames()
+    cols = [c for c in SCHEMAS["order_lines"].fieldNames() if c != "ingest_time"]
     return IngestSpec(
         "order_lines", "line_id", "order_date",
-        lambda: _no_nulls(cols) & (F.col("gross_amount") == F.col("qty").cast("decimal(10,0)") * F.col("unit_price")),
+        lambda: F.coalesce(_no_nulls(cols) & (F.col("gross_amount") == F.col("qty").cast("decimal(10,0)") * F.col("unit_price")), F.lit(False)),
         lambda df: df.withColumn("ingest_time", F.coalesce("ingest_time", F.current_timestamp())))
 
 
@@ -63,24 +64,29 @@ def slow_queries_spec() -> IngestSpec:
                       lambda df: df.withColumn("sample_sql", redact_sql_text(F.col("sample_sql"))))
 
 
+def _stored(spark: SparkSession, spec: IngestSpec, table_path: str, months: list[int] | None = None) -> DataFrame:
+    """The fact table with its month and batch; only the folders of ``months`` if given."""
+    schema = T.StructType([*SCHEMAS[spec.table].fields, T.StructField("yyyymm", T.IntegerType())])
+    return read_batches(spark, table_path, schema, None if months is None else [
+        f"yyyymm={'__HIVE_DEFAULT_PARTITION__' if m is None else m}" for m in months])
+
+
 def new_rows(spark: SparkSession, batch: DataFrame, spec: IngestSpec, table_path: str, batch_id: int) -> DataFrame:
     """Valid rows of a batch whose id no earlier batch stored, one per id.
 
-    The lookup of stored ids reads only the months, local days and id range
-    the batch spans: months prune folders, and the day and id bounds let
-    Parquet statistics skip row groups, so a micro-batch does not scan whole
-    months of history to find its few re-deliveries.
+    The lookup of stored ids lists and reads only the folders of the months
+    that the batch spans.  In them the local days and the id range let Parquet
+    statistics skip row groups, so a micro-batch does not scan whole months of
+    history to find its few re-deliveries.
     """
     rows = one_per_id(batch, spec.id_col).withColumn("yyyymm", yyyymm(F.col(spec.date_col)))
-    if not path_exists(spark, table_path):
-        return rows
     span = rows.agg(F.collect_set("yyyymm").alias("months"), F.collect_set(spec.date_col).alias("days"),
                     F.min(spec.id_col).alias("lo"), F.max(spec.id_col).alias("hi")).first()
     if span["lo"] is None:
         return rows
-    seen = spark.read.parquet(table_path).where(
-        F.col("yyyymm").isin(span["months"]) & F.col(spec.date_col).isin(span["days"])
-        & F.col(spec.id_col).between(span["lo"], span["hi"]) & (F.col("batch_id") < batch_id)).select(spec.id_col)
+    seen = _stored(spark, spec, table_path, span["months"]).where(
+        F.col(spec.date_col).isin(span["days"]) & F.col(spec.id_col).between(span["lo"], span["hi"])
+        & (F.col("batch_id") < batch_id)).select(spec.id_col)
     return rows.join(seen, spec.id_col, "left_anti")
 
 
@@ -88,14 +94,14 @@ def ingest_batch(spec: IngestSpec, table_path: str, quarantine_path: str,
                  extra: Callable[[DataFrame, int], None] | None = None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = spec.prepare(batch).withColumn("_ok", spec.valid()).persist()
-        bad = batch.where(~F.col("_ok")).drop("_ok")
-        write_batch(bad, quarantine_path, batch_id)
-        fresh = new_rows(spark, batch.where(F.col("_ok")).drop("_ok"), spec, table_path, batch_id)
+        batch = batch.withColumn("_ok", spec.valid()).persist()
+        write_batch(batch.where(~F.col("_ok")).drop("_ok"), quarantine_path, batch_id)
+        fresh = new_rows(spark, spec.prepare(batch.where(F.col("_ok")).drop("_ok")), spec, table_path, batch_id)
         write_batch(fresh, table_path, batch_id, ["yyyymm"])
         if extra is not None:
-            extra(spark.read.parquet(table_path).where(F.col("batch_id") == batch_id).drop("batch_id", "yyyymm"),
-                  batch_id)
+            months = [r["yyyymm"] for r in fresh.select("yyyymm").distinct().collect()]
+            added = _stored(spark, spec, table_path, months).where(F.col("batch_id") == batch_id)
+            extra(added.drop("batch_id", "yyyymm"), batch_id)
         batch.unpersist()
     return handle
 
@@ -111,4 +117,4 @@ def ingest_stream(spark: SparkSession, spec: IngestSpec, landing: str, table_pat
 
 def read_fact_table(spark: SparkSession, spec: IngestSpec, table_path: str) -> DataFrame:
     cols = SCHEMAS[spec.table].fieldNames()
-    return spark.read.parquet(table_path).select(*cols)
+    return _stored(spark, spec, table_path).select(*cols)

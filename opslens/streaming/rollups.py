@@ -5,12 +5,11 @@ one per id across all batches) are aggregated into partial rows written
 under the batch id; readers merge the partials.  A late row therefore
 updates its old bucket through a new partial, for any batch split.
 
-The watermarked rollup keeps event-time state per minute and shop and emits
-each minute once, when the watermark passes its end; rows for minutes that
-had already ended at the batch's watermark are dropped.  Spark's built-in
-window aggregation filters late rows with the previous batch's watermark,
-so it would keep some rows this bound drops; the grouped state function
-reads the current watermark and applies the bound exactly.
+The watermarked rollup stores the lines of minutes that are still open, by
+hour, and appends each minute once, when the watermark passes its end.  The
+watermark is the largest time of all earlier batches minus the allowed
+lateness.  Only rows whose minute had ended by then are dropped, so a late
+row still counts as long as its minute is open.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from opslens.operators import commerce as C
 from opslens.sources.tables import SCHEMAS
-from opslens.streaming.common import read_stream, run_until_drained, write_batch
+from opslens.streaming.common import read_batches, read_stream, run_until_drained, write_batch
 
 
 def partials_writer(path: str, partials):
@@ -35,10 +34,28 @@ def shop_minute_partials(rows: DataFrame) -> DataFrame:
     return C.shop_minute_partials(rows)
 
 
+def sku_day_partials(rows: DataFrame) -> DataFrame:
+    return C.sku_day_partials(rows)
+
+
 def slow_digest_1m_partials(rows: DataFrame) -> DataFrame:
     return C.slow_digest_partials(rows, "1m")
 
 
+def slow_digest_5m_partials(rows: DataFrame) -> DataFrame:
+    return C.slow_digest_partials(rows, "5m")
+
+
+def merged_sku_day(spark: SparkSession, path: str) -> DataFrame:
+    return C.merge_rollup(spark.read.parquet(path).drop("batch_id"), ["dt", "shop_id", "sku_id"],
+                          ["order_lines", "units", "gmv", "paid_gmv"])
+
+
+def merged_slow_digest_5m(spark: SparkSession, path: str) -> DataFrame:
+    return C.merge_rollup(spark.read.parquet(path).drop("batch_id"), ["bucket_5m", "instance_name", "db_name", "digest"],
+                          ["cnt", "total_query_ms", "rows_examined_sum", "tmp_disk_cnt", "full_scan_cnt"], ["max_query_ms"])
+
+
 def merged_shop_minute(spark: SparkSession, path: str) -> DataFrame:
     return C.merge_rollup(spark.read.parquet(path).drop("batch_id"), ["bucket_1m", "shop_id"],
                           ["order_lines", "gmv", "paid_gmv"])
@@ -50,61 +67,64 @@ def merged_slow_digest_1m(spark: SparkSession, path: str) -> DataFrame:
                           ["cnt", "total_query_ms", "full_scan_cnt", "tmp_disk_cnt"])
 
 
-WATERMARKED_OUT = ("bucket_1m timestamp, shop_id bigint, order_lines bigint, gmv decimal(28,2), "
-                   "paid_gmv decimal(28,2)")
-WATERMARKED_STATE = "lines array<bigint>, gmv decimal(28,2), paid_gmv decimal(28,2)"
-
-
-def _close_minutes(key, frames, state):
-    """Per (minute, shop): gathers distinct lines until the watermark passes the minute's end, then emits once.
-
-    Rows for a minute that has already ended at the current watermark are
-    late and dropped; the timeout fires when the watermark reaches the end.
-    """
-    import pandas as pd
-    minute, shop = key
-    if state.hasTimedOut:
-        lines, gmv, paid = state.get
-        state.remove()
-        yield pd.DataFrame({"bucket_1m": [minute], "shop_id": [shop], "order_lines": [len(lines)],
-                            "gmv": [gmv], "paid_gmv": [paid]})
-        return
-    end_ms = int(pd.Timestamp(minute).timestamp() * 1000) + 60_000
-    wm = state.getCurrentWatermarkMs()
-    if end_ms <= wm:
-        return
-    lines, gmv, paid = state.get if state.exists else ([], 0, 0)
-    seen = set(int(x) for x in lines)
-    for pdf in frames:
-        for lid, g, p in zip(pdf["line_id"], pdf["g"], pdf["p"]):
-            if int(lid) not in seen:
-                seen.add(int(lid))
-                gmv += g
-                paid += p
-    state.update((sorted(seen), gmv, paid))
-    state.setTimeoutTimestamp(end_ms - 1)
-    return
-    yield
-
-
-def watermarked_shop_minute(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
+OPEN_LINES = ("hour bigint, bucket_1m timestamp, shop_id bigint, line_id bigint, order_us bigint, gross_amount decimal(18,2), "
+              "paid decimal(18,2)")
+CLOSED_MINUTES = "bucket_1m timestamp, shop_id bigint, order_lines bigint, gmv decimal(28,2), paid_gmv decimal(28,2)"
+MINUTE_US, HOUR_US = 60_000_000, 3_600_000_000
+#: Hours that a batch looks up one by one; after a longer gap it lists the store's folders instead.
+HOURS_LISTED = 1000
+
+
+def close_minutes_batch(store: str, out_path: str, lateness: dt.timedelta):
+    """Stores a batch's lines of open minutes, then appends the minutes that its times close."""
+    late_us = int(lateness.total_seconds() * 1_000_000)
+    newest: dict[int, int | None] = {}  # largest time up to and with a batch, to spare the next one a look-up
+    end = F.unix_micros("bucket_1m") + MINUTE_US
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id - 1 not in newest:
+            newest[batch_id - 1] = (read_batches(spark, store, OPEN_LINES).where(F.col("batch_id") < batch_id)
+                                    .agg(F.max("order_us")).first()[0])
+        before = newest[batch_id - 1]
+        minute, us = F.date_trunc("minute", "order_ts"), F.unix_micros("order_ts")
+        paid = F.when(F.col("order_status").isin(C.PAID_STATUSES), F.col("pay_amount")).otherwise(F.lit(0)).cast("decimal(18,2)")
+        lines = batch.select(F.floor(us / HOUR_US).alias("hour"), minute.alias("bucket_1m"), "shop_id", "line_id", us.alias("order_us"),
+                             "gross_amount", paid.alias("paid"))
+        if before is not None:
+            lines = lines.where(end > before - late_us)
+        write_batch(lines, store, batch_id, ["hour"])
+        found = batch.agg(F.min(us), F.max(us)).first()
+        after = max((x for x in (before, found[1]) if x is not None), default=None)
+        newest.clear()
+        newest[batch_id] = after
+        if after is None:
+            return
+        # minutes that end after the watermark before the batch, up to the one after it
+        since, until = found[0] if before is None else before - late_us - MINUTE_US, after - late_us
+        hours = range(since // HOUR_US, until // HOUR_US + 1)
+        closed = read_batches(spark, store, OPEN_LINES, [f"hour={h}" for h in hours] if len(hours) <= HOURS_LISTED else None)
+        closed = closed.where((F.col("batch_id") <= batch_id) & (end <= until))
+        if before is not None:
+            closed = closed.where(end > before - late_us)
+        minutes = closed.select("bucket_1m", "shop_id", "line_id", "gross_amount", "paid").distinct().groupBy("bucket_1m", "shop_id").agg(
+            F.count("*").alias("order_lines"), F.sum("gross_amount").cast("decimal(28,2)").alias("gmv"),
+            F.sum("paid").cast("decimal(28,2)").alias("paid_gmv"))
+        write_batch(minutes, out_path, batch_id)
+    return handle
+
+
+def watermarked_shop_minute(spark: SparkSession, landing: str, store: str, out_path: str, checkpoint: str,
                             lateness: dt.timedelta = dt.timedelta(minutes=10), files_per_batch: int = 1,
-                            stop_after_batches: int | None = None, state_partitions: int | None = None):
-    """Per-minute shop GMV with a lateness bound; each closed minute is appended once.
-
-    State per (minute, shop) holds the distinct lines of one minute; it is
-    dropped when the minute is emitted.  ``state_partitions`` sizes the keyed
-    state for the stream's input rate (every micro-batch visits every state
-    partition, so a trickle of rows wants few); it is fixed by the first
-    start and later restarts take it from the checkpoint.
+                            stop_after_batches: int | None = None):
+    """Per-minute shop GMV with a lateness bound; each closed minute is appended to ``out_path`` once.
+
+    A batch reads only the hours whose minutes it closes.  A batch that is
+    run again after a failure replaces what it wrote before.
     """
     s = read_stream(spark, landing, SCHEMAS["order_lines"], files_per_batch)
-    s = s.withWatermark("order_ts", f"{int(lateness.total_seconds())} seconds")
-    paid = F.when(F.col("order_status").isin(C.PAID_STATUSES), F.col("pay_amount")).otherwise(
-        F.lit(0).cast("decimal(18,2)"))
-    rows = s.select(F.date_trunc("minute", "order_ts").alias("bucket_1m"), "shop_id", "line_id",
-                    F.col("gross_amount").alias("g"), paid.alias("p"), "order_ts")
-    out = rows.groupBy("bucket_1m", "shop_id").applyInPandasWithState(
-        _close_minutes, WATERMARKED_OUT, WATERMARKED_STATE, "append", "EventTimeTimeout")
-    w = out.writeStream.outputMode("append").format("parquet").option("path", out_path)
-    return run_until_drained(w, checkpoint, stop_after_batches, state_partitions, spark)
+    return run_until_drained(s.writeStream.foreachBatch(close_minutes_batch(store, out_path, lateness)), checkpoint, stop_after_batches)
+
+
+def closed_minutes(spark: SparkSession, out_path: str) -> DataFrame:
+    return read_batches(spark, out_path, CLOSED_MINUTES).drop("batch_id")

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from opslens.operators import series as S
@@ -10,7 +11,6 @@ from opslens.streaming import alerts as SA
 from opslens.streaming import changes as SC
 from opslens.streaming import ingest as I
 from opslens.streaming import rollups as R
-from opslens.operators import alerts as A
 from opslens.plans.metrics import CONNECTED, MAX_CONN
 
 UTC = dt.timezone.utc
@@ -86,47 +86,106 @@ def _conn_samples(spark):
     return spark.createDataFrame(rows, SCHEMAS["metric_samples"])
 
 
-def test_stream_alert_transitions_equal_batch_states(spark):
+@pytest.mark.parametrize("order", ["ts", "backwards", "shuffled"])
+def test_stream_alert_transitions_equal_batch_states(spark, order):
     grid = S.TickGrid(T0, T0 + dt.timedelta(minutes=15))
     samples = _conn_samples(spark)
     landing = new_work_dir(spark, "a_land")
-    land(samples.orderBy("ts"), landing, 4)   # samples arrive in time order
-    hb = spark.createDataFrame([("hb:0", SA.HEARTBEAT_METRIC, "", grid.end + dt.timedelta(minutes=2), 1.0)],
-                               SCHEMAS["metric_samples"])
-    hb.write.mode("append").parquet(landing)
-    out, ck = new_work_dir(spark, "a_out"), new_work_dir(spark, "a_ck")
-    SA.stream_connection_alerts(spark, landing, out, ck, grid, files_per_batch=1, stop_after_batches=2)
-    SA.stream_connection_alerts(spark, landing, out, ck, grid, files_per_batch=1)
-    got = {(r["target"], r["tick"].replace(tzinfo=UTC), r["state"]) for r in spark.read.parquet(out).collect()}
-    at = S.sample_at_ticks(samples, grid)
-    ratio = S.ratio_at_ticks(at, CONNECTED, MAX_CONN).select("target", "labels", "tick", F.col("ratio").alias("value"))
-    st = A.alert_states(ratio.where(~F.isnan("value") & (F.col("value") > 0.75)), ["target", "labels"],
-                        dt.timedelta(minutes=5), grid)
-    exp = set()
-    for r in st.collect():
-        t = r["tick"].replace(tzinfo=UTC)
-        if t == r["run_start"].replace(tzinfo=UTC):
-            exp.add((r["target"], t, "pending"))
-    firing = st.where(F.col("state") == "firing").groupBy("target", "run_start").agg(F.min("tick").alias("t"))
-    exp |= {(r["target"], r["t"].replace(tzinfo=UTC), "firing") for r in firing.collect()}
-    ends = A.alert_episodes(st, ["target", "labels"], grid).where(F.col("ends_at").isNotNull())
-    exp |= {(r["target"], r["ends_at"].replace(tzinfo=UTC), "resolved") for r in ends.collect()}
-    assert got == exp
-    assert ("a:9104", T0 + dt.timedelta(minutes=5, seconds=15), "firing") in got
+    land(samples.orderBy({"ts": F.col("ts"), "backwards": F.desc("ts"), "shuffled": F.xxhash64("ts", "metric")}[order]), landing, 4)
+    store, out, ck = (new_work_dir(spark, n) for n in ("a_store", "a_out", "a_ck"))
+    SA.stream_connection_alerts(spark, landing, store, out, ck, grid, files_per_batch=1, stop_after_batches=2)
+    SA.stream_connection_alerts(spark, landing, store, out, ck, grid, files_per_batch=1)
+    got = {(r["target"], r["tick"].replace(tzinfo=UTC), r["state"]) for r in SA.connection_transitions(spark, out, grid).collect()}
+    # a: 90% from the first tick with a sample to the last before the drop; b: three ticks; c: one sample, valid for five minutes
+    s15 = dt.timedelta(seconds=15)
+    assert got == {("a:9104", T0 + s15, "pending"), ("a:9104", T0 + 21 * s15, "firing"), ("a:9104", T0 + 31 * s15, "resolved"),
+                   ("b:9104", T0 + 6 * s15, "pending"), ("c:9104", T0 + s15, "pending")}
+
+
+def test_alert_stream_without_samples_in_the_first_batch(spark):
+    grid = S.TickGrid(T0, T0 + dt.timedelta(minutes=15))
+    samples = _conn_samples(spark)
+    landing = new_work_dir(spark, "e_land")
+    early = samples.withColumn("ts", F.col("ts") - F.expr("INTERVAL 5 HOURS")).limit(3)
+    early.coalesce(1).write.parquet(landing)
+    samples.coalesce(1).write.mode("append").parquet(landing)
+    store, out, ck = (new_work_dir(spark, n) for n in ("e_store", "e_out", "e_ck"))
+    SA.stream_connection_alerts(spark, landing, store, out, ck, grid, files_per_batch=1)
+    assert SA.connection_transitions(spark, out, grid).count() == 5
 
 
 def test_throttle_first_wait_then_interval(spark):
     tr = new_work_dir(spark, "th_in")
-    rows = [("a", T0, "firing"), ("b", T0 + dt.timedelta(seconds=10), "firing"),
-            ("a", T0 + dt.timedelta(minutes=2), "resolved"), ("b", T0 + dt.timedelta(hours=3), "resolved")]
-    spark.createDataFrame(rows, SA.TRANSITIONS).coalesce(1).write.parquet(tr)
-    out, ck = new_work_dir(spark, "th_out"), new_work_dir(spark, "th_ck")
-    SA.throttle_alerts(spark, tr, "g", out, ck)
-    got = [(r["notified_at"].replace(tzinfo=UTC) - T0, r["firing"], r["resolved"])
-           for r in spark.read.parquet(out).orderBy("notified_at").collect()]
-    assert got[0] == (dt.timedelta(seconds=30), 2, 0)       # group wait
-    assert got[1] == (dt.timedelta(minutes=5, seconds=30), 1, 1)  # next interval carries the change
-    assert (dt.timedelta(hours=1, minutes=5, seconds=30), 1, 0) in got  # unchanged: repeated after an hour
+    rows = [("g", "a", T0, "firing"), ("g", "b", T0 + dt.timedelta(seconds=10), "firing"),
+            ("g", "a", T0 + dt.timedelta(minutes=2), "resolved"), ("g", "b", T0 + dt.timedelta(hours=3), "resolved")]
+    rows += [("h", "a", t + dt.timedelta(minutes=1), s) for _, _, t, s in rows[:1]] + [("h", "c", T0, "pending")]
+    land(spark.createDataFrame(rows[::-1], SA.TRANSITIONS), tr, 3)  # the newest arrive first
+    store, out, ck = (new_work_dir(spark, n) for n in ("th_st", "th_out", "th_ck"))
+    SA.throttle_alerts(spark, tr, store, out, ck, T0 + dt.timedelta(hours=4), files_per_batch=1, stop_after_batches=1)
+    SA.throttle_alerts(spark, tr, store, out, ck, T0 + dt.timedelta(hours=4), files_per_batch=1)
+    found = SA.current_notifications(spark, out).orderBy("notified_at").collect()
+    at = {g: [(r["notified_at"].replace(tzinfo=UTC) - T0, r["firing"], r["resolved"]) for r in found if r["alert_group"] == g] for g in "gh"}
+    minutes = lambda x: dt.timedelta(minutes=x)
+    # group wait; the change at the next interval; unchanged, so again after an hour each; the end at the next interval
+    assert at["g"] == [(minutes(0.5), 2, 0), (minutes(5.5), 1, 1), (minutes(65.5), 1, 0), (minutes(125.5), 1, 0), (minutes(180.5), 0, 1)]
+    assert at["h"] == [(minutes(1.5 + 60 * i), 1, 0) for i in range(4)]
+
+
+def _lines(spark, sf_dir, rows):
+    """Order lines made up from a real one: (line id, minutes after T0)."""
+    one = read_table(spark, sf_dir, "order_lines").limit(1).drop("line_id", "order_ts").withColumn("shop_id", F.lit(1).cast("long"))
+    made = spark.createDataFrame([(i, T0 + dt.timedelta(minutes=m)) for i, m in rows], "line_id long, order_ts timestamp")
+    return made.coalesce(1).crossJoin(one).select(*SCHEMAS["order_lines"].fieldNames())
+
+
+def test_late_lines_count_while_their_minute_is_open(spark, sf_dir):
+    batches = [[(1, 0.1), (2, 10.5)],            # watermark becomes 0.5
+               [(3, 0.7), (4, 0.2), (1, 0.1)],   # older than the watermark, but minute 0 ends at 1
+               [(5, 11.2)],                      # watermark becomes 1.2: minute 0 closes
+               [(6, 0.9), (7, 1.1)],             # too late; still open
+               [(8, 25.0)]]
+    landing, store, out, ck = (new_work_dir(spark, n) for n in ("w_land", "w_store", "w_out", "w_ck"))
+    for rows in batches:
+        _lines(spark, sf_dir, rows).coalesce(1).write.mode("append").parquet(landing)
+    R.watermarked_shop_minute(spark, landing, store, out, ck, stop_after_batches=2)
+    R.watermarked_shop_minute(spark, landing, store, out, ck)
+    got = {(r["bucket_1m"].replace(tzinfo=UTC) - T0).total_seconds() / 60: r["order_lines"] for r in R.closed_minutes(spark, out).collect()}
+    assert got == {0: 3, 1: 1, 10: 1, 11: 1}
+    assert R.closed_minutes(spark, out).count() == 4
+
+
+def test_streams_survive_a_first_batch_that_stores_nothing(spark, sf_dir):
+    src = read_table(spark, sf_dir, "order_lines").limit(30)
+    landing, table, quarantine, ck = (new_work_dir(spark, n) for n in ("f_land", "f_t", "f_q", "f_c"))
+    src.limit(5).withColumn("gross_amount", F.lit(0).cast("decimal(18,2)")).withColumn("ingest_time", F.lit(None).cast("timestamp")) \
+        .coalesce(1).write.parquet(landing)
+    src.coalesce(1).write.mode("append").parquet(landing)
+    I.ingest_stream(spark, I.order_lines_spec(), landing, table, quarantine, ck, files_per_batch=1)
+    assert I.read_fact_table(spark, I.order_lines_spec(), table).count() == src.select("line_id").distinct().count()
+    assert spark.read.parquet(quarantine).where("ingest_time IS NULL").count() == 5  # unchanged, so not stamped
+
+    from opslens.streaming import rates
+    counter = "mysql_global_status_queries"
+    rows = [("a", counter, "", T0 + dt.timedelta(seconds=s), float(s)) for s in range(0, 900, 15)]
+    samples = spark.createDataFrame(rows, SCHEMAS["metric_samples"])
+    landing, store, out, ck = (new_work_dir(spark, n) for n in ("g_land", "g_s", "g_o", "g_c"))
+    samples.limit(2).withColumn("metric", F.lit("up")).coalesce(1).write.parquet(landing)
+    samples.coalesce(1).write.mode("append").parquet(landing)
+    grid = S.TickGrid(T0, T0 + dt.timedelta(minutes=15))
+    rates.stream_counter_rate(spark, landing, grid, store, out, ck, files_per_batch=1)
+    assert rates.current_rates(spark, out).exceptAll(S.counter_rate(samples, grid).select(*rates.current_rates(spark, out).columns)).isEmpty()
+    assert rates.current_rates(spark, out).count() > 50
+
+
+def test_a_batch_lists_only_the_months_it_touches(spark, sf_dir):
+    src = read_table(spark, sf_dir, "order_lines")
+    table = new_work_dir(spark, "m_t")
+    spec = I.order_lines_spec()
+    handle = I.ingest_batch(spec, table, new_work_dir(spark, "m_q"))
+    handle(src, 0)
+    december = src.where("order_date >= '2026-12-01'").limit(10)
+    files = I.new_rows(spark, december, spec, table, 1).inputFiles()
+    assert any("yyyymm=202612" in f for f in files) and not any("yyyymm=202611" in f for f in files)
 
 
 def test_apply_changes_is_order_independent(spark, sf_dir):
