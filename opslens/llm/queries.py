@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opslens.llm import chat, exact_dedup, mixing, quality, simhash, token_files, warc
+from opslens.llm import bpe, chat, exact_dedup, licenses, mixing, near_vectors, quality, simhash, token_files, warc
 from opslens.llm.common import stored
 
 
@@ -18,6 +18,21 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encodes all texts with a byte-level BPE tokenizer, decodes them again and digests both."""
+    return bpe.digest_round_trip(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings that links of cosine 0.9 or more connect."""
+    return near_vectors.near_vector_groups(_table(spark, tables_dir, "embeddings"), cosine=0.9)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents carry a known license notice, and how much of it."""
+    return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
 def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents hold the same text but for blanks, and which of each group stays."""
     return exact_dedup.exact_dedup(_table(spark, tables_dir, "documents"))

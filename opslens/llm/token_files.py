@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from opslens.llm import elias_fano, files
 from opslens.llm.common import stored
-from opslens.llm.words import WordTable, words_between_blanks
+from opslens.llm.words import word_table, words_between_blanks
 from opslens.session import new_work_dir
 
 MARK = b"TOKENS01"
@@ -104,7 +104,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
     """Encodes every text, appends ``end_id`` and writes the ids in ascending order of the document id.
 
     For tokenizers that drop blanks between words.  Each distinct word is
-    encoded once per task.  Returns the files in order: ``path``,
+    encoded once per worker process, up to a million of them.  Returns the files in order: ``path``,
     ``first_token`` (token ids in all files before), ``n_docs``, ``n_tokens``.
 
     A null text counts as empty and holds only ``end_id``.  Documents without
@@ -115,7 +115,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
     files.make_folder(folder)
 
     def write(batches):
-        table, writer = WordTable(tokenizer_path), None
+        table, writer = word_table(tokenizer_path), None
         end, part = end_id.to_bytes(table.width, "little"), TaskContext.get().partitionId() << 32
         for batch in batches:
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):

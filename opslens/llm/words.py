@@ -48,12 +48,52 @@ def tokenizer(path: str):
     return t
 
 
+# An optional blank, Latin letters, and ASCII punctuation but for the apostrophe.
+_PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_PROBES = ["word", " Word", "Éa,", " straßen...", "a-", "THE!!", "x<|", " ÿ(", "Ørb"]
+
+
+def byte_letters() -> dict[int, str]:
+    """The printable character that byte-level vocabularies write for each byte."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in set(printable)]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+@lru_cache(maxsize=4)
+def _plain_encoder(path: str):
+    """Encodes a plain word by the tokenizer's merges alone, which spares most of its time; None if that differs."""
+    t = tokenizer(path)
+    model, letter = t.model, byte_letters()
+    shown = {c: "".join(letter[b] for b in chr(c).encode()) for c in range(0x20, 0x100)}
+    lower = t.normalizer is not None and t.normalizer.normalize_str("É") == "é"
+
+    def encode(word: str) -> list[int] | None:
+        found = _PLAIN.fullmatch(word)
+        if not found:
+            return None
+        letters, rest = found.groups()
+        if lower:
+            letters = letters.lower().lstrip()
+        ids = [x.id for x in model.tokenize(letters.translate(shown))]
+        return ids + [x.id for x in model.tokenize(rest)] if rest else ids
+
+    same = all(encode(w) == t.encode(w, add_special_tokens=False).ids for w in _PROBES)
+    return encode if same else None
+
+
 def encode_words(path: str, words: list[str]) -> list[list[int]]:
-    return [e.ids for e in tokenizer(path).encode_batch_fast(words, add_special_tokens=False)]
+    """The ids of each word, as the tokenizer encodes it alone without special tokens around it."""
+    plain = _plain_encoder(path)
+    out = [plain(w) for w in words] if plain else [None] * len(words)
+    others = [i for i, ids in enumerate(out) if ids is None]
+    for i, e in zip(others, tokenizer(path).encode_batch_fast([words[i] for i in others], add_special_tokens=False)):
+        out[i] = e.ids
+    return out
 
 
 class WordTable(dict):
-    """Ids of words as packed 16-bit or 32-bit numbers, encoded when first looked up; emptied when it gets large."""
+    """Ids of words as packed 16-bit or 32-bit numbers. The first ``limit`` words are remembered."""
 
     def __init__(self, path: str, limit: int = 1_000_000):
         super().__init__()
@@ -66,9 +106,14 @@ class WordTable(dict):
             return b"".join([self[w] for w in words])
         except KeyError:
             pass
-        if len(self) > self.limit:
-            self.clear()
         new = [w for w in dict.fromkeys(words) if w not in self]
-        for w, ids in zip(new, encode_words(self.path, new)):
-            self[w] = b"".join([i.to_bytes(self.width, "little") for i in ids])
-        return b"".join([self[w] for w in words])
+        packed = {w: b"".join([i.to_bytes(self.width, "little") for i in ids]) for w, ids in zip(new, encode_words(self.path, new))}
+        if len(self) < self.limit:
+            self.update(packed)
+        return b"".join([packed[w] if w in packed else self[w] for w in words])
+
+
+@lru_cache(maxsize=2)
+def word_table(path: str) -> WordTable:
+    """The table of this process. Tasks that a worker runs one after the other share it."""
+    return WordTable(path)
