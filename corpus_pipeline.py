@@ -1,20 +1,50 @@
-"""The corpus pipeline: documents in, a clean, deduplicated and mixed training set out."""
+"""The corpus pipeline: documents in, a clean, deduplicated and mixed training set in token ids out."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from opslens.llm import exact_dedup
+from opslens.llm import bpe, exact_dedup, mixing, quality, simhash
 from opslens.llm.common import stored
 
 
+def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops documents that a classifier fitted to the labelled ones takes for poor text."""
+    labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
+    return quality.keep_good(docs, quality.fit_on_labels(docs, labels))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group with the same text but for blanks."""
     return exact_dedup.drop_exact_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps one document of each group whose fingerprints over four-word shingles are linked by at most four bits."""
+    return simhash.drop_near_copies(docs, shingle=4, max_distance=4)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeats or leaves out documents so that small sources weigh more, in random order."""
+    return mixing.mix_sources(docs).select(*docs.columns)
+
+
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One row per document of the mix: its id, token ids (``ids``), their number and the text they stand for."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return bpe.decode_ids(bpe.encode_texts(docs, tokenizer), tokenizer, text_col="text").withColumn(
+        "n_tokens", (F.octet_length("ids") / 4).cast("long"))
+
+
 STAGES = [
+    ("quality classifier", keep_good_texts),
     ("exact dedup", drop_exact_copies),
+    ("SimHash near-dedup", drop_near_copies),
+    ("source mixing", mix_sources),
+    ("BPE encoding", encode),
 ]
 
 
@@ -22,5 +52,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to the documents table; each starts from the files that the one before wrote."""
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), "pipeline_" + name.replace(" ", "_"))
+        docs = stored(stage(spark, docs, sf_dir), "pipeline_" + name.lower().replace(" ", "_"))
     return docs
