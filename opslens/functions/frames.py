@@ -48,7 +48,7 @@ def trailing_window(df: DataFrame, ts_col: str, span: dt.timedelta, as_of: dt.da
 def max_value(df: DataFrame, col: str):
     """A one-row aggregate brought to the driver as a scalar (never table rows).
 
-    Parquet footers can answer it when aggregate pushdown is on.
+    Reads that one column.
     """
     return df.agg(F.max(col).alias("m")).first()["m"]
 

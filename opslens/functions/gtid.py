@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UUID_RX = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
-RANGE_RX = r"^[0-9]{1,18}(-[0-9]{1,18})?$"
+RANGE_RX = r"^[0-9]+(-[0-9]+)?$"
 
 
 def uuid_from_bytes_hex(hex32: Column) -> Column:
@@ -53,19 +53,3 @@ def parse_gtid_sets(df: DataFrame, col: str, id_cols: list[str]) -> DataFrame:
                 F.coalesce(F.get(F.split("r", "-"), 1), F.split("r", "-")[0]).try_cast("long").alias("hi"),
                 F.lit(None).cast("string").alias("reason"))
     return good.unionByName(bad)
-
-
-def format_gtid_set(ranges: DataFrame, keys: list[str]) -> DataFrame:
-    """Canonical text per key from ``(keys..., source_uuid, lo, hi)`` rows.
-
-    Meant for reports over already-merged sets, whose size per key is the
-    number of gaps in it.
-    """
-    rng = F.when(F.col("lo") == F.col("hi"), F.col("lo").cast("string")).otherwise(
-        F.concat(F.col("lo").cast("string"), F.lit("-"), F.col("hi").cast("string")))
-    per_src = ranges.groupBy(*keys, "source_uuid").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("lo", rng.alias("t")))), lambda e: e["t"]),
-                     ":").alias("rs"))
-    return per_src.groupBy(*keys).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("source_uuid", "rs"))),
-                                 lambda e: F.concat(e["source_uuid"], F.lit(":"), e["rs"])), ",").alias("gtid_set"))

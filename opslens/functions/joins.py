@@ -1,26 +1,19 @@
-"""Joins whose strategy depends on a checked size."""
+"""Joins with small lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest lookup side that may be broadcast: rows, and bytes of its rows as JSON text.
-BROADCAST_ROW_LIMIT = 2_000_000
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+from opslens.session import new_work_dir
 
 
-def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
-                row_limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Joins a lookup table, broadcasting it only when it is proven small.
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
+    """Joins a lookup table that is worked out once and stored.
 
-    One aggregate over the lookup side measures its rows and the bytes of
-    its rows written as JSON text, an upper bound for the broadcast copy's
-    payload.  Within both limits the side is broadcast; beyond them the join
-    is left to the planner (sort-merge with adaptive skew handling).
+    The planner then knows its size from its files: below
+    ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and a larger one
+    is joined by shuffling both sides, with adaptive skew handling.
     """
-    size = small.agg(F.count("*").alias("n"),
-                     F.sum(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in small.columns])))).alias("b")).first()
-    n, b = size["n"], size["b"] or 0
-    side = F.broadcast(small) if n <= row_limit and b <= byte_limit else small
-    return big.join(side, on, how)
+    path = new_work_dir(small.sparkSession, "lookup")
+    small.write.parquet(path)
+    return big.join(small.sparkSession.read.schema(small.schema).parquet(path), on, how)

@@ -1,9 +1,9 @@
 """Integer range algebra on DataFrames (GTID sets are ranges of sequence numbers per source).
 
-Merging uses buckets of the number line so that no task ever holds a whole
-key: ranges are cut at bucket edges, merged inside each (key, bucket) with a
-running maximum, and the few pieces that touch a bucket edge are stitched
-together in a second, small pass.
+Most ranges are short or single numbers, and there may be very many of one
+source.  Those are merged within buckets of the number line first, so that no
+task holds all of a key's numbers.  What is left are the set's gaps, and those
+few whole ranges are put together per key, whatever their length.
 """
 
 from __future__ import annotations
@@ -15,29 +15,27 @@ from pyspark.sql.window import Window
 BUCKET = 1 << 20
 
 
+def _valid(df: DataFrame, keys: list[str], lo: str = "lo", hi: str = "hi") -> DataFrame:
+    return df.select(*keys, F.col(lo).alias("lo"), F.col(hi).alias("hi")).where("lo <= hi")
+
+
+def _merge_within(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Joins ranges that overlap or touch, by a running maximum over each key's sorted ranges."""
+    order = Window.partitionBy(*keys).orderBy("lo", "hi")
+    before = F.max("hi").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    # compared by difference, as the highest number has no successor
+    starts = df.withColumn("_start", before.isNull() | ((F.col("lo") > before) & (F.col("lo") - before > 1)))
+    runs = starts.withColumn("_run", F.count_if("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy(*keys, "_run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("_run")
+
+
 def merge_ranges(df: DataFrame, keys: list[str], lo: str = "lo", hi: str = "hi", bucket: int = BUCKET) -> DataFrame:
-    """The fewest closed ranges covering the input ranges per key; adjacent ranges join (1-3, 4-6 -> 1-6)."""
-    b = F.lit(bucket)
-    pieces = df.select(*keys, F.col(lo).alias("lo"), F.col(hi).alias("hi")) \
-        .where(F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi"))) \
-        .select(*keys, "lo", "hi", F.explode(F.sequence(F.floor(F.col("lo") / b), F.floor(F.col("hi") / b))).alias("bk")) \
-        .select(*keys, "bk", F.greatest("lo", F.col("bk") * b).alias("lo"),
-                F.least("hi", F.col("bk") * b + b - 1).alias("hi")).dropDuplicates()
-    w = Window.partitionBy(*keys, "bk").orderBy("lo", "hi")
-    prev_hi = F.max("hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = pieces.withColumn("_new", F.when(prev_hi.isNull() | (F.col("lo") > prev_hi + 1), 1).otherwise(0))
-    starts = starts.withColumn("_isl", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    local = starts.groupBy(*keys, "bk", "_isl").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("_isl")
-    # Pieces touching a bucket edge may continue into the next bucket.
-    edge = (F.col("lo") == F.col("bk") * b) | (F.col("hi") == F.col("bk") * b + b - 1)
-    inner = local.where(~edge).select(*keys, "lo", "hi")
-    chain = local.where(edge)
-    cw = Window.partitionBy(*keys).orderBy("lo")
-    prev_hi2 = F.lag("hi").over(cw)
-    chain = chain.withColumn("_start", F.when(prev_hi2.isNull() | (F.col("lo") > prev_hi2 + 1), F.col("lo")))
-    chain = chain.withColumn("_grp", F.max("_start").over(cw.rowsBetween(Window.unboundedPreceding, 0)))
-    stitched = chain.groupBy(*keys, "_grp").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("_grp")
-    return inner.unionByName(stitched)
+    """The fewest closed ranges covering the input ranges per key; adjacent ranges join (1-3, 4-6 -> 1-6).
+
+    A range belongs to the bucket that it starts in and is never cut.
+    """
+    placed = _valid(df, keys, lo, hi).distinct().withColumn("_bucket", F.floor(F.col("lo") / F.lit(bucket)))
+    return _merge_within(_merge_within(placed, [*keys, "_bucket"]).drop("_bucket"), keys)
 
 
 def points_to_ranges(df: DataFrame, keys: list[str], n: str, bucket: int = BUCKET) -> DataFrame:
@@ -45,34 +43,22 @@ def points_to_ranges(df: DataFrame, keys: list[str], n: str, bucket: int = BUCKE
     return merge_ranges(df.select(*keys, F.col(n).alias("lo"), F.col(n).alias("hi")), keys, bucket=bucket)
 
 
-def _cut_at_buckets(df: DataFrame, keys: list[str], bucket: int) -> DataFrame:
-    b = F.lit(bucket)
-    return df.where(F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi"))) \
-        .select(*keys, "lo", "hi", F.explode(F.sequence(F.floor(F.col("lo") / b), F.floor(F.col("hi") / b))).alias("bk")) \
-        .select(*keys, "bk", F.greatest("lo", F.col("bk") * b).alias("lo"),
-                F.least("hi", F.col("bk") * b + b - 1).alias("hi"))
-
-
 def subtract_ranges(a: DataFrame, b: DataFrame, keys: list[str], bucket: int = BUCKET) -> DataFrame:
     """Closed ranges of ``a`` not covered by ``b``, per key, as the fewest ranges.
 
-    A boundary sweep: every range becomes a +1 at its start and a -1 after its
-    end, on its own side.  Running sums over the sorted boundaries say which
-    stretches lie in ``a`` and not in ``b``.  Both sides are first cut at the
-    same bucket edges so that each sweep covers one bucket of one key.
+    Both sides are merged first.  Then each key's remaining ranges are swept in
+    order: every start and end is a boundary, and running sums tell which
+    stretches between boundaries lie in ``a`` and not in ``b``.
     """
-    def bounds(df, side):
-        c = _cut_at_buckets(df.select(*keys, "lo", "hi"), keys, bucket)
-        da, db = (F.lit(1), F.lit(0)) if side == "a" else (F.lit(0), F.lit(1))
-        return c.select(*keys, "bk", F.col("lo").alias("p"), da.alias("da"), db.alias("db")).unionByName(
-            c.select(*keys, "bk", (F.col("hi") + 1).alias("p"), (-da).alias("da"), (-db).alias("db")))
-
-    pts = bounds(a, "a").unionByName(bounds(b, "b")) \
-        .groupBy(*keys, "bk", "p").agg(F.sum("da").alias("da"), F.sum("db").alias("db"))
-    w = Window.partitionBy(*keys, "bk").orderBy("p")
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    swept = pts.select(*keys, "p", F.sum("da").over(run).alias("ca"), F.sum("db").over(run).alias("cb"),
-                       F.lead("p").over(w).alias("nxt"))
-    pieces = swept.where((F.col("ca") > 0) & (F.col("cb") == 0) & F.col("nxt").isNotNull()) \
-        .select(*keys, F.col("p").alias("lo"), (F.col("nxt") - 1).alias("hi"))
+    def bounds(df, in_a, in_b):
+        merged = merge_ranges(df, keys, bucket=bucket)
+        ends = F.array(F.struct(F.col("lo").alias("p"), F.lit(1).alias("step")), F.struct((F.col("hi") + 1).alias("p"), F.lit(-1).alias("step")))
+        return merged.select(*keys, F.explode(ends).alias("e")).select(
+            *keys, "e.p", (F.col("e.step") * in_a).alias("da"), (F.col("e.step") * in_b).alias("db"))
+
+    points = bounds(a, 1, 0).unionByName(bounds(b, 0, 1)).groupBy(*keys, "p").agg(F.sum("da").alias("da"), F.sum("db").alias("db"))
+    order = Window.partitionBy(*keys).orderBy("p")
+    run = order.rowsBetween(Window.unboundedPreceding, 0)
+    swept = points.select(*keys, "p", F.sum("da").over(run).alias("in_a"), F.sum("db").over(run).alias("in_b"), F.lead("p").over(order).alias("next"))
+    pieces = swept.where("in_a > 0 AND in_b = 0 AND next IS NOT NULL").select(*keys, F.col("p").alias("lo"), (F.col("next") - 1).alias("hi"))
     return merge_ranges(pieces, keys, bucket=bucket)

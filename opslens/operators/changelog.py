@@ -162,8 +162,8 @@ def table_as_of(changes: DataFrame, keys: list[str], cut: DataFrame | None = Non
     wins and deletes drop the key.  The per-key fold is a partial
     aggregation, so hot keys do not concentrate in one task.
     """
-    # Rows at one log position are copies of one row image, so distinct keeps one of each.
-    ch = changes.distinct()
+    # Re-delivered rows share a log position, and the fold below takes one row for each key.
+    ch = changes
     if cut is not None:
         g = events.where(F.col("event_type") == GTID_EVENT).select("instance", "segment", "pos")
         c = cut.select("instance", F.col("segment").alias("cut_seg"), F.col("pos").alias("cut_pos"))
@@ -228,6 +228,6 @@ def expire_segments(events: DataFrame, days: int, as_of: dt.datetime) -> DataFra
 
 
 def retained_archive(archive: DataFrame, present: DataFrame, days: int, as_of: dt.datetime) -> DataFrame:
-    """Archive rows whose segment still exists and is young enough (semi join)."""
+    """Archive rows whose segment still exists at its source and is young enough."""
     keep = expire_segments(archive, days, as_of).select(*SEG).join(present.select(*SEG).distinct(), SEG, "left_semi")
     return archive.join(keep, SEG, "left_semi")

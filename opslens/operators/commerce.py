@@ -284,7 +284,7 @@ def ingest_freshness(tables: dict[str, DataFrame], as_of: dt.datetime | None = N
     """Rows ingested in the trailing span per table; an idle table reports 0."""
     if as_of is None:
         as_of = max(m for m in (max_value(df, "ingest_time") for df in tables.values()) if m is not None)
-    parts = [df.agg(F.count_if(since("ingest_time", as_of, span)).alias("rows"))
+    parts = [df.where(since("ingest_time", as_of, span)).agg(F.count("*").alias("rows"))
              .select(F.lit(n).alias("table_name"), "rows") for n, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:

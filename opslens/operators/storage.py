@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.functions.frames import yyyymm
@@ -22,10 +22,10 @@ def cluster_for_folders(df: DataFrame, folder_cols: list[str], num_partitions: i
     Range partitioning on the folder columns plus a hash of the whole row
     splits a large or hot folder (a busy month, a shard holding a third of
     the rows) over as many tasks as its size needs, while each task still
-    writes to one or two folders only.  The task count defaults to the
-    input's split count, so files keep roughly the size of the input splits.
+    writes to one or two folders only.  The task count defaults to
+    ``spark.sql.shuffle.partitions``.
     """
-    n = num_partitions or max(1, df.rdd.getNumPartitions())
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = F.xxhash64(*[F.col(c) for c in df.columns])
     return df.withColumn("_spread", spread).repartitionByRange(n, *folder_cols, "_spread") \
         .sortWithinPartitions(*folder_cols).drop("_spread")
@@ -83,9 +83,9 @@ def append_rows(df: DataFrame, schema, path: str, defaults: dict | None = None)
         else:
             c = F.lit(None)
         cols.append(c.cast(f.dataType).alias(f.name))
-    out = df.select(*cols)
-    out.write.mode("append").parquet(path)
-    return df.sparkSession.read.schema(schema).parquet(path).count()
+    out, written = df.select(*cols), Observation("appended")
+    out.observe(written, F.count("*").alias("rows")).write.mode("append").parquet(path)
+    return written.get["rows"]
 
 
 def expire_rows(df: DataFrame, ts_col: str, ttl: dt.timedelta, as_of: dt.datetime) -> DataFrame:

@@ -24,8 +24,8 @@ EVAL_END = dt.datetime(2026, 12, 31, 0, 0, 0, tzinfo=UTC)
 MINUTE = dt.timedelta(minutes=1)
 
 
-def grid() -> S.TickGrid:
-    return S.TickGrid(EVAL_START, EVAL_END)
+def grid(start: dt.datetime = EVAL_START, end: dt.datetime = EVAL_END) -> S.TickGrid:
+    return S.TickGrid(start, end)
 
 
 def samples(spark: SparkSession, tables_dir: str, metrics: list[str] | None = None) -> DataFrame:
@@ -33,8 +33,8 @@ def samples(spark: SparkSession, tables_dir: str, metrics: list[str] | None = No
     return df.where(F.col("metric").isin(metrics)) if metrics else df
 
 
-def at_ticks(spark, tables_dir, metrics=None) -> DataFrame:
-    return S.sample_at_ticks(samples(spark, tables_dir, metrics), grid())
+def at_ticks(spark, tables_dir, metrics=None, ticks: S.TickGrid | None = None) -> DataFrame:
+    return S.sample_at_ticks(samples(spark, tables_dir, metrics), ticks or grid())
 
 
 # ---------------------------------------------------------------- series
@@ -294,9 +294,9 @@ def alert_digest(spark, tables_dir):
     st = replication_states(spark, tables_dir)
     keys = ["rule", "target", "labels"]
     firing = st.where(F.col("state") == "firing").select(*keys, "tick", "severity", F.lit("firing").alias("status"))
-    sev = st.select("rule", "severity").dropDuplicates(["rule"])
-    resolved = A.resolved_rows(st, keys, grid()).join(sev, "rule").select(
-        *keys, "tick", "severity", F.lit("resolved").alias("status"))
+    severity = F.create_map(*[F.lit(x) for rule, *_, sev in REPLICATION_RULES for x in (rule, sev)])
+    resolved = A.resolved_rows(st, keys, grid()).select(
+        *keys, "tick", severity[F.col("rule")].alias("severity"), F.lit("resolved").alias("status"))
     members = firing.unionByName(resolved).withColumn("instance", F.col("target"))
     counts = members.groupBy("rule", "tick").agg(F.count_if(F.col("status") == "firing").alias("firing"),
                                                  F.count_if(F.col("status") == "resolved").alias("resolved"))
@@ -304,6 +304,7 @@ def alert_digest(spark, tables_dir):
     return counts.join(shared, ["rule", "tick"]).select("rule", "tick", "firing", "resolved", "common_labels")
 
 
-def evaluate_alert_rules(spark, tables_dir):
+def evaluate_alert_rules(spark, tables_dir, start: dt.datetime = EVAL_START, end: dt.datetime = EVAL_END):
+    """All alert rules at every tick from ``start`` to ``end``."""
     from opslens.plans.alert_rules import evaluate_alert_rules as evaluate
-    return evaluate(samples(spark, tables_dir), grid())
+    return evaluate(samples(spark, tables_dir), grid(start, end))

@@ -59,6 +59,7 @@ def snapshot_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str,
     are copied, and months that disappeared are noted as removed.
     """
     root = f"{dest.rstrip('/')}/{batch_id}"
+    shards = spark.range(1, n_shards + 1).select(F.col("id").cast("int").alias("shard"))
     manifest_parts = []
     for name, (df, date_col, shard_key, time_col) in tables.items():
         stats = partition_stats(df, date_col).withColumn("table_name", F.lit(name))
@@ -85,6 +86,8 @@ def snapshot_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str,
         files = _files_of(spark, path) if to_copy.limit(1).count() else \
             spark.createDataFrame([], "shard int, num_files long, bytes long, rows long")
         safe_ts = df.agg(F.max(time_col).alias("m")).first()["m"]
+        # a shard without rows has an entry too, so that a restore can tell it from a lost one
+        files = shards.join(files, "shard", "left").na.fill(0, ["num_files", "bytes", "rows"])
         manifest_parts.append(files.select(
             F.lit(batch_id).alias("batch_id"), F.lit(base_id).cast("string").alias("base_id"),
             F.lit("incremental" if base_id else "full").alias("backup_mode"), F.lit(name).alias("table_name"),
@@ -107,8 +110,8 @@ def restore_tables(spark: SparkSession, dest: str, chain: list[str], target: str
 
     Each month comes from the newest snapshot in the chain that copied it,
     unless a later one marks it removed.  Refuses a snapshot without a
-    manifest, a table whose shards are missing, and a target that already
-    holds data.
+    manifest, a table whose shards are missing in any snapshot of the chain,
+    snapshots whose schemas differ, and a target that already holds data.
     """
     from opslens.streaming.common import path_exists
     jvm = spark.sparkContext._jvm
@@ -136,23 +139,28 @@ def restore_tables(spark: SparkSession, dest: str, chain: list[str], target: str
     man = manifests[0]
     for m in manifests[1:]:
         man = man.unionByName(m)
-    shard_counts = {r["table_name"]: r["n"] for r in man.where(F.col("backup_mode") == "full")
-                    .groupBy("table_name").agg(F.count_distinct("shard").alias("n")).collect()}
+    shard_counts = {(r["batch_id"], r["table_name"]): r["n"] for r in
+                    man.groupBy("batch_id", "table_name").agg(F.count_distinct("shard").alias("n")).collect()}
     out = {}
     names = tables or sorted({r["table_name"] for r in picks})
     for name in names:
-        if shard_counts.get(name, 0) < n_shards:
-            raise SnapshotError(f"snapshot of {name} lacks shards: {shard_counts.get(name, 0)} of {n_shards}")
+        for b in chain:
+            if shard_counts.get((b, name), 0) < n_shards:
+                raise SnapshotError(f"snapshot {b} of {name} lacks shards: {shard_counts.get((b, name), 0)} of {n_shards}")
         frames = []
         for r in picks:
             if r["table_name"] != name:
                 continue
             base = f"{root}/{r['batch_id']}/{name}"
             frames.append(spark.read.option("basePath", base).parquet(f"{base}/yyyymm={r['yyyymm']}"))
+        if not frames:
+            raise SnapshotError(f"the snapshots hold no rows of {name}")
+        if other := [f.schema.simpleString() for f in frames if f.schema != frames[0].schema]:
+            raise SnapshotError(f"snapshots of {name} differ in schema: {frames[0].schema.simpleString()} and {other[0]}")
         df = frames[0]
         for f in frames[1:]:
             df = df.unionByName(f)
-        df.write.partitionBy("yyyymm", "shard").parquet(f"{target.rstrip('/')}/{name}")
+        cluster_for_folders(df, ["yyyymm", "shard"]).write.partitionBy("yyyymm", "shard").parquet(f"{target.rstrip('/')}/{name}")
         out[name] = spark.read.parquet(f"{target.rstrip('/')}/{name}")
     return out
 

@@ -8,7 +8,6 @@ local-mode session with no setting gets a fresh temporary folder (tests).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,7 +51,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running opslens jobs")
         root = tempfile.mkdtemp(prefix="opslens-")
-        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root) if not spark.sparkContext.getCheckpointDir() else None
     return root.rstrip("/")
 
@@ -64,8 +62,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_session_tz(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    os.environ.setdefault("TZ", "UTC")

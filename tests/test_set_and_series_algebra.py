@@ -167,7 +167,7 @@ def test_append_rows_casts_and_defaults(spark, tmp_path):
     path = str(tmp_path / "t")
     df = spark.createDataFrame([(1, 7), (2, 8)], "id int, qty int")
     assert append_rows(df, schema, path, {"name": "x"}) == 2
-    assert append_rows(df.limit(1), schema, path) == 3
+    assert append_rows(df.limit(1), schema, path) == 1
     back = spark.read.parquet(path)
     assert back.schema == schema
     rows = sorted((r["id"], r["name"] or "", r["qty"], r["ingest_time"] is not None) for r in back.collect())
@@ -182,7 +182,7 @@ def test_expire_rows_keeps_rows_younger_than_ttl(spark):
     assert got.count() == 2
 
 
-def test_lookup_join_broadcasts_only_within_limits(spark):
+def test_lookup_join_broadcasts_by_stored_size(spark):
     from opslens.functions.joins import lookup_join
     big = spark.range(1000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
     small = spark.range(10).select(F.col("id").alias("k"), F.lit("x" * 50).alias("name"))
@@ -190,12 +190,29 @@ def test_lookup_join_broadcasts_only_within_limits(spark):
     def plan(df):
         return df._jdf.queryExecution().executedPlan().toString()
 
-    assert "Broadcast" in plan(lookup_join(big, small, "k"))
-    # Over the byte limit (10 rows of about 70 bytes each): no forced broadcast.
-    with_limit = lookup_join(big, small, "k", byte_limit=100)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "BroadcastHashJoin" in plan(lookup_join(big, small, "k"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
     try:
-        assert "Broadcast" not in plan(with_limit)
+        assert "BroadcastHashJoin" not in plan(lookup_join(big, small, "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert lookup_join(big, small, "k", "inner").count() == 10
+
+
+def test_wide_ranges_stay_few_rows(spark):
+    from opslens.functions.ranges import merge_ranges, subtract_ranges
+    top = 2**62
+    a = spark.createDataFrame([("i", "u", 1, top), ("i", "u", top + 1, top + 5), ("i", "u", 7, 9)], RANGES)
+    keys = ["instance", "source_uuid"]
+    assert [tuple(r) for r in merge_ranges(a, keys).collect()] == [("i", "u", 1, top + 5)]
+    b = spark.createDataFrame([("i", "u", 5, 5), ("i", "u", 10**15, 10**16)], RANGES)
+    got = sorted((r.lo, r.hi) for r in subtract_ranges(a, b, keys).collect())
+    assert got == [(1, 4), (6, 10**15 - 1), (10**16 + 1, top + 5)]
+
+
+def test_nineteen_digit_numbers_are_valid(spark):
+    from opslens.functions.gtid import parse_gtid_sets
+    u = "3e11fa47-71ca-11e1-9e33-c80aa9429562"
+    rows = [("a", f"{u}:1-{2**63 - 1}"), ("b", f"{u}:{2**63}")]
+    got = {r.i: (r.lo, r.hi, r.reason) for r in parse_gtid_sets(spark.createDataFrame(rows, "i string, t string"), "t", ["i"]).collect()}
+    assert got == {"a": (1, 2**63 - 1, None), "b": (None, None, "bad_range")}
