@@ -12,6 +12,10 @@ import numpy as np
 
 #: Room for rounding in distances; what lies closer to a bound is decided vector by vector.
 SLACK = 1e-6
+#: The same for cosines in single precision, which only choose the pairs to look at.
+ROUGH = 1e-3
+#: Radius of the first net under the root. Wider nodes can hardly be told apart from the vectors around them.
+TOP_RADIUS = 0.5
 _ROWS = 512
 
 
@@ -53,7 +57,7 @@ class CoverTree:
         order = np.arange(len(points))
         nodes = [(0, len(points))]
         radii, children = [self._radius(points)], [(0, 0)]
-        queue = [(0, 1.0)]
+        queue = [(0, TOP_RADIUS)]
         while queue:
             node, radius = queue.pop()
             a, b = nodes[node]
@@ -76,6 +80,7 @@ class CoverTree:
                 if y - x > 1:
                     queue.append((len(nodes) - 1, radius / 2))
         self.ids, self.weights, self.points = ids[order], weights[order], points[order]
+        self.rough = self.points.astype(np.float32)
         self.first, self.last = (np.array(c) for c in zip(*nodes))
         self.radius, self.children = np.array(radii), children
         self.before = np.concatenate([[0], np.cumsum(self.weights)])
@@ -150,47 +155,61 @@ class _Links:
         return ids[moved], root[moved]
 
 
+def _groups(keys: np.ndarray, values: np.ndarray):
+    """Each distinct key with its values."""
+    order = np.argsort(keys, kind="stable")
+    keys, values = keys[order], values[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    yield from zip(keys[starts].tolist(), np.split(values, starts[1:]))
+
+
 def close_pairs(a: CoverTree, b: CoverTree, cosine: float) -> _Links:
     """Finds all pairs of vectors from two trees, or from one given twice, with at least this cosine."""
     limit = float(distances(np.float64(cosine)))
-    links, stack = _Links(a, b), [(0, 0)]
-    if distances(a.points[0] @ b.points[0]) > limit + a.radius[0] + b.radius[0] + SLACK:
-        return links
+    links = _Links(a, b)
+    stack = []  # nodes of both trees to compare each with each; with later ones only if the third entry is true
 
     def compare(x: np.ndarray, y: np.ndarray, ordered: bool) -> None:
-        """Compares each node of ``x`` with each of ``y``; only with later ones if ``ordered``."""
         single = not (a.radius[x].any() or b.radius[y].any())
-        centres = b.points[b.first[y]]
+        centres = b.rough[b.first[y]].T
+        if not single:  # least cosine of centres whose nodes can hold a close pair
+            widest = limit + SLACK + b.radius[y]
         for i in range(0, len(x), _ROWS):
             part = x[i:i + _ROWS]
-            found = a.points[a.first[part]] @ centres.T
-            reach = 0.0 if single else a.radius[part][:, None] + b.radius[y][None, :]
-            i_, j_ = np.nonzero(found >= cosine if single else distances(found) <= limit + reach + SLACK)
+            found = a.rough[a.first[part]] @ centres
+            least = cosine if single else 1 - np.minimum(a.radius[part][:, None] + widest, 2.0) ** 2 / 2
+            i_, j_ = np.nonzero(found >= least - ROUGH)
+            p, q = part[i_], y[j_]
             if ordered:
-                later = part[i_] < y[j_]
-                i_, j_ = i_[later], j_[later]
-            if single:
-                if len(i_):
-                    links.add(part[i_], y[j_])
-                continue
-            cosines, reach = found[i_, j_], reach[i_, j_]
+                later = p < q
+                p, q = p[later], q[later]
+            cosines, reach = np.einsum("ij,ij->i", a.points[a.first[p]], b.points[b.first[q]]), a.radius[p] + b.radius[q]
             whole = np.where(reach == 0, cosines >= cosine, distances(cosines) + reach <= limit - SLACK)
             if whole.any():
-                links.add(part[i_[whole]], y[j_[whole]])
-            split = ~whole & (reach > 0)
-            stack.extend(zip(part[i_[split]].tolist(), y[j_[split]].tolist()))
-
-    while stack:
-        p, q = stack.pop()
-        if a is b and p == q:
-            if a.last[p] - a.first[p] < 2:
+                links.add(p[whole], q[whole])
+            # of each pair that is left, the wider node is split; all that one node meets stay together
+            left = ~whole & (reach > 0)
+            first = left & (a.radius[p] > b.radius[q])
+            stack.extend((a.below(node), others, False) for node, others in _groups(p[first], q[first]))
+            second = left & ~first
+            stack.extend((others, b.below(node), False) for node, others in _groups(q[second], p[second]))
+
+    if a is b:
+        nodes = [0]
+        while nodes:
+            node = nodes.pop()
+            if a.last[node] - a.first[node] < 2:
                 continue
-            if 2 * a.radius[p] <= limit - SLACK:
-                links.add_within(p)
+            if 2 * a.radius[node] <= limit - SLACK:
+                links.add_within(node)
                 continue
-            stack.extend((c, c) for c in a.below(p).tolist() if a.last[c] - a.first[c] > 1)
-        x, y = a.below(p), b.below(q)
-        ordered = a is b and p == q
+            children = a.below(node)
+            nodes.extend(children.tolist())
+            stack.append((children, children, True))
+    else:
+        stack.append((np.array([0]), np.array([0]), False))
+    while stack:
+        x, y, ordered = stack.pop()
         single_x, single_y = a.radius[x] == 0, b.radius[y] == 0
         for u in (x[single_x], x[~single_x]):
             for v in (y[single_y], y[~single_y]):
