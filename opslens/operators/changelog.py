@@ -231,3 +231,48 @@ def retained_archive(archive: DataFrame, present: DataFrame, days: int, as_of: d
     """Archive rows whose segment still exists at its source and is young enough."""
     keep = expire_segments(archive, days, as_of).select(*SEG).join(present.select(*SEG).distinct(), SEG, "left_semi")
     return archive.join(keep, SEG, "left_semi")
+
+
+POLL = ["replica", "source", "ts"]
+MINUTE_US = 60_000_000
+
+
+def executed_at(events: DataFrame, times: DataFrame) -> DataFrame:
+    """The executed set of each instance at given times, as ranges: ``instance, ts, source_uuid, lo, hi``.
+
+    A transaction opens a range from its own time until its predecessor's,
+    and closes one until its successor's.  Both are mostly short spells
+    without any of the ``times`` (``instance, ts``), so a join by minute leaves
+    about as many rows as there are ranges.
+    """
+    keys = ["instance", "source_uuid"]
+    named = events.where((F.col("event_type") == GTID_EVENT) & F.col("source_uuid").isNotNull() & F.col("gno").isNotNull())
+    own = named.groupBy("instance", F.lower("source_uuid").alias("source_uuid"), "gno").agg(F.min(F.unix_micros("ts")).alias("since"))
+    last = F.lit(times.agg(F.max(F.unix_micros("ts"))).first()[0] or 0)
+    at = times.distinct().select("instance", "ts", F.unix_micros("ts").alias("us"), F.floor(F.unix_micros("ts") / MINUTE_US).alias("minute"))
+
+    def edges(step: int, name: str) -> DataFrame:
+        beside = own.select(*keys, (F.col("gno") + step).alias("gno"), F.col("since").alias("until"))
+        spells = own.join(beside, [*keys, "gno"], "left").withColumn("until", F.least(F.coalesce("until", last + 1), last + 1)).where("since < until")
+        minutes = F.sequence(F.floor(F.col("since") / MINUTE_US), F.floor((F.col("until") - 1) / MINUTE_US))
+        spells = spells.select(*keys, "gno", "since", "until", F.explode(minutes).alias("minute"))
+        found = spells.join(at, ["instance", "minute"]).where("us >= since AND us < until")
+        return found.select("instance", "ts", "source_uuid", F.col("gno").alias(name),
+                            F.row_number().over(Window.partitionBy("instance", "ts", "source_uuid").orderBy("gno")).alias("no"))
+
+    return edges(1, "lo").join(edges(-1, "hi"), ["instance", "ts", "source_uuid", "no"]).drop("no")
+
+
+def replica_missing_transactions(polls: DataFrame, parsed: DataFrame, events: DataFrame) -> DataFrame:
+    """Per replica and poll, the ranges that its source had executed and the replica had not.
+
+    ``parsed`` holds the polls' set texts as ranges, with a reason for each
+    text that has none (see ``parse_gtid_sets``).  An empty text means that
+    nothing was executed; polls with a malformed text give no rows.
+    """
+    bad = parsed.where("reason <> 'empty'").select(*POLL)
+    sound = polls.select(*POLL).distinct().join(bad, POLL, "left_anti")
+    source = executed_at(events, sound.select(F.col("source").alias("instance"), "ts")).withColumnRenamed("instance", "source")
+    had = sound.join(source, ["source", "ts"])
+    missing = subtract_ranges(had, parsed.where("reason IS NULL"), [*POLL, "source_uuid"])
+    return missing.select("replica", "ts", "source", "source_uuid", "lo", "hi")

@@ -174,6 +174,25 @@ def merge_rollup(partials: DataFrame, keys: list[str], sums: list[str], maxes: l
     return partials.groupBy(*keys).agg(*aggs).select(*cols)
 
 
+def daily_stock(stock: DataFrame, lines: DataFrame, days: int = 7) -> DataFrame:
+    """Stock per SKU and day with the units sold that day and in the ``days`` up to it, and the days that stock will last.
+
+    Sales are first summed per SKU and day.  Each such sum then counts for the
+    days that it is recent on, so the join is one of equal SKU and day.
+    """
+    one = one_per_id(lines.select("line_id", "order_date", "sku_id", "qty"), "line_id")
+    sold = one.groupBy("sku_id", "order_date").agg(F.sum("qty").cast("bigint").alias("units"))
+    recent = sold.select("sku_id", "units", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("ago"),
+                         "order_date").select("sku_id", F.date_add("order_date", F.col("ago")).alias("snapshot_date"), "units", "ago")
+    per_day = recent.groupBy("sku_id", "snapshot_date").agg(
+        F.sum(F.when(F.col("ago") == 0, F.col("units"))).alias("today"), F.sum("units").alias("recent"))
+    out = stock.distinct().join(per_day, ["sku_id", "snapshot_date"], "left")
+    recently = F.coalesce("recent", F.lit(0)).cast("bigint")
+    return out.select("snapshot_date", "sku_id", "shop_id", "onhand", "reserved", "in_transit", "safety_stock",
+                      F.coalesce("today", F.lit(0)).cast("bigint").alias("sold_units"), recently.alias("sold_units_7d"),
+                      F.when(recently > 0, F.col("onhand") * F.lit(float(days)) / recently).alias("days_of_cover"))
+
+
 # ---------------------------------------------------------------- dimensions
 
 

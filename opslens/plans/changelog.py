@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opslens.functions.gtid import parse_gtid_sets
 from opslens.operators import changelog as L
 from opslens.sources.tables import read_table
 
@@ -114,3 +115,36 @@ WITH s AS (SELECT instance, segment,
            FROM binlog_events GROUP BY 1, 2)
 SELECT * FROM s WHERE age_days <= 7
 """
+
+
+def _parsed_polls(spark, tables_dir):
+    polls = read_table(spark, tables_dir, "replica_gtid_sets").distinct()
+    return polls, parse_gtid_sets(polls, "gtid_executed", L.POLL)
+
+
+def replica_missing_transactions(spark, tables_dir):
+    """What each replica lacked of its source's transactions at each poll."""
+    return L.replica_missing_transactions(*_parsed_polls(spark, tables_dir), _events(spark, tables_dir))
+
+
+def malformed_gtid_polls(spark, tables_dir):
+    """Polls whose executed set is no valid set text, and why: they cannot be compared."""
+    return _parsed_polls(spark, tables_dir)[1].where("reason <> 'empty'").select(*L.POLL, "reason")
+
+
+# Every transaction of the source up to the poll that lies in none of the replica's ranges, then joined to ranges.
+REPLICA_MISSING_TRANSACTIONS_SQL = r"""
+WITH p AS (SELECT DISTINCT replica, source, ts, lower(regexp_replace(gtid_executed, '\s+', '', 'g')) AS t FROM replica_gtid_sets),
+ok AS (SELECT * FROM p WHERE t = '' OR regexp_full_match(t, '[0-9a-f-]{36}(:[0-9]+(-[0-9]+)?)+(,[0-9a-f-]{36}(:[0-9]+(-[0-9]+)?)+)*')),
+s AS (SELECT replica, source, ts, unnest(string_split(t, ',')) AS part FROM ok WHERE t <> ''),
+r AS (SELECT replica, source, ts, split_part(part, ':', 1) AS u, unnest(string_split(part, ':')[2:]) AS x FROM s),
+iv AS (SELECT replica, source, ts, u, CAST(split_part(x, '-', 1) AS BIGINT) AS lo,
+              CAST(CASE WHEN contains(x, '-') THEN split_part(x, '-', 2) ELSE x END AS BIGINT) AS hi FROM r),
+e AS (SELECT instance, lower(source_uuid) AS u, gno, min(ts) AS ets FROM binlog_events
+      WHERE event_type = 33 AND source_uuid IS NOT NULL AND gno IS NOT NULL GROUP BY ALL),
+m AS (SELECT ok.replica, ok.ts, ok.source, e.u, e.gno FROM ok JOIN e ON e.instance = ok.source AND e.ets <= ok.ts
+      WHERE NOT EXISTS (SELECT 1 FROM iv WHERE iv.replica = ok.replica AND iv.ts = ok.ts AND iv.source = ok.source AND iv.u = e.u
+                        AND e.gno BETWEEN iv.lo AND iv.hi)),
+g AS (SELECT *, gno - row_number() OVER (PARTITION BY replica, ts, source, u ORDER BY gno) AS grp FROM m)
+SELECT replica, ts, source, u AS source_uuid, min(gno) AS lo, max(gno) AS hi FROM g GROUP BY replica, ts, source, u, grp
+"""

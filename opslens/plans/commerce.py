@@ -277,3 +277,18 @@ SELECT log_date, instance_name, digest, count(*) AS cnt, CAST(sum(query_time_ms)
        regexp_replace(arg_max(sample_sql, (query_time_ms, -log_id)), '(PASSWORD='')[^'']*', '\\1***', 'g') AS sample_sql
 FROM q GROUP BY 1, 2, 3
 """
+
+
+def daily_stock(spark, tables_dir):
+    return C.daily_stock(read_table(spark, tables_dir, "sku_stock"), read_table(spark, tables_dir, "order_lines"))
+
+
+DAILY_STOCK_SQL = """
+WITH sold AS (SELECT sku_id, order_date, sum(qty) AS units FROM (SELECT DISTINCT * FROM order_lines) GROUP BY ALL),
+s AS (SELECT DISTINCT * FROM sku_stock),
+r AS (SELECT s.snapshot_date, s.sku_id, sum(units) AS recent, sum(units) FILTER (WHERE order_date = snapshot_date) AS today
+      FROM s JOIN sold ON sold.sku_id = s.sku_id AND order_date BETWEEN snapshot_date - 6 AND snapshot_date GROUP BY ALL)
+SELECT s.snapshot_date, s.sku_id, shop_id, onhand, reserved, in_transit, safety_stock, coalesce(today, 0) AS sold_units,
+       coalesce(recent, 0) AS sold_units_7d, CASE WHEN recent > 0 THEN onhand * 7.0::DOUBLE / recent END AS days_of_cover
+FROM s LEFT JOIN r USING (snapshot_date, sku_id)
+"""

@@ -95,6 +95,16 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("host", T.StringType()), T.StructField("ip", T.StringType()),
         T.StructField("value", T.StringType()),
     ]),
+    "sku_stock": T.StructType([
+        T.StructField("snapshot_date", T.DateType()), T.StructField("shop_id", T.LongType()),
+        T.StructField("sku_id", T.LongType()), T.StructField("onhand", T.LongType()),
+        T.StructField("reserved", T.LongType()), T.StructField("in_transit", T.LongType()),
+        T.StructField("safety_stock", T.IntegerType()),
+    ]),
+    "replica_gtid_sets": T.StructType([
+        T.StructField("replica", T.StringType()), T.StructField("source", T.StringType()),
+        T.StructField("ts", T.TimestampType()), T.StructField("gtid_executed", T.StringType()),
+    ]),
     "replica_status": T.StructType([
         T.StructField("host", T.StringType()), T.StructField("ts", T.TimestampType()),
         T.StructField("source_host", T.StringType()), T.StructField("expected_source", T.StringType()),

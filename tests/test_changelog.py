@@ -175,3 +175,11 @@ def test_segment_expiry_uses_whole_days(spark):
                                 ("db1", "b", 4, as_of - dt.timedelta(days=8.0), 15, 1, None, None)],
                                SCHEMAS["binlog_events"])
     assert [(r["segment"], r["age_days"]) for r in L.expire_segments(ev, 7, as_of).collect()] == [("a", 7)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_missing_transactions_match_duckdb(spark, data_root, scale):
+    from opslens.plans import changelog as P
+    tables = os.path.join(data_root, scale)
+    assert_same(P.replica_missing_transactions(spark, tables), P.REPLICA_MISSING_TRANSACTIONS_SQL, tables)
+    assert {r.reason for r in P.malformed_gtid_polls(spark, tables).collect()} <= {"bad_uuid", "bad_range"}

@@ -31,6 +31,14 @@ def test_matches_duckdb(spark, data_root, name, sql, scale):
     assert_same(getattr(P, name)(spark, tables), sql, tables)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_daily_stock_matches_duckdb(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    # -1 for days without sales, as the comparison cannot tell a null double from NaN
+    sql = f"SELECT * REPLACE (coalesce(days_of_cover, -1) AS days_of_cover) FROM ({P.DAILY_STOCK_SQL})"
+    assert_same(P.daily_stock(spark, tables).na.fill(-1.0, ["days_of_cover"]), sql, tables)
+
+
 def _lines(spark, rows):
     base = dict(line_id=1, order_id=1, user_id=1, shop_id=1, sku_id=1, category_id=1,
                 order_ts=dt.datetime(2026, 12, 1, 0, 0, tzinfo=UTC), order_date=dt.date(2026, 12, 1), qty=1,
