@@ -38,7 +38,7 @@ def test_turns_come_back(spark):
 
 
 def test_digests(spark):
-    sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
+    sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
     for r in digest_conversations(format_conversations(frame(spark))).collect():
         turns = expected()[r.conv_id]
         loss = "".join(t for role, t in turns if role == "assistant")

@@ -21,7 +21,7 @@ def test_statistics_of_odd_texts():
 
 
 def test_held_out_accuracy(spark, data_root):
-    read = lambda t: spark.read.parquet(os.path.join(data_root, "sf0.1", f"{t}.parquet"))
+    read = lambda t: spark.read.parquet(os.path.join(data_root, "sf0.1", f"{t}.parquet"))
     docs, labels = read("documents"), read("labels")
     model = fit_on_labels(docs, labels)
     assert 0 < len(model.weights) < 200

@@ -51,8 +51,8 @@ def test_files_hold_the_ids_in_order(spark, tokenizers, file_tokens):
     got = sorted(read_token_files(listed).collect(), key=lambda r: r.start)
     order = [(r.doc_id is not None, r.doc_id or 0) for r in got]
     assert order == sorted(order) and len(got) == len(ROWS)
-    encode = lambda t: [*tokenizer(path).encode(t or "", add_special_tokens=False).ids, 1]
-    crc = lambda ids: zlib.crc32(np.array(ids, "<u4").tobytes())
+    encode = lambda t: [*tokenizer(path).encode(t or "", add_special_tokens=False).ids, 1]
+    crc = lambda ids: zlib.crc32(np.array(ids, "<u4").tobytes())
     want = sorted(((i, len(encode(t)), crc(encode(t))) for i, t in ROWS), key=str)
     assert sorted([(r.doc_id, r.n_tokens, r.ids_crc32) for r in got], key=str) == want
     start = 0

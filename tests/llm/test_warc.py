@@ -20,7 +20,7 @@ def frame(spark, rows=PAGES):
 @pytest.mark.parametrize("least", [0, 5])
 def test_pages_come_back(spark, least):
     got = warc.read_archives(warc.write_archives(frame(spark), min_revisit_bytes=least)).collect()
-    key = lambda t: str(t[:2])
+    key = lambda t: str(t[:2])
     want = []
     for i, url, html in PAGES:
         body = (html or "").encode()
