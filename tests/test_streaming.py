@@ -125,7 +125,7 @@ def test_throttle_first_wait_then_interval(spark):
     SA.throttle_alerts(spark, tr, store, out, ck, T0 + dt.timedelta(hours=4), files_per_batch=1)
     found = SA.current_notifications(spark, out).orderBy("notified_at").collect()
     at = {g: [(r["notified_at"].replace(tzinfo=UTC) - T0, r["firing"], r["resolved"]) for r in found if r["alert_group"] == g] for g in "gh"}
-    minutes = lambda x: dt.timedelta(minutes=x)
+    minutes = lambda x: dt.timedelta(minutes=x)
     # group wait; the change at the next interval; unchanged, so again after an hour each; the end at the next interval
     assert at["g"] == [(minutes(0.5), 2, 0), (minutes(5.5), 1, 1), (minutes(65.5), 1, 0), (minutes(125.5), 1, 0), (minutes(180.5), 0, 1)]
     assert at["h"] == [(minutes(1.5 + 60 * i), 1, 0) for i in range(4)]
