@@ -22,7 +22,13 @@ from opslens.llm.words import byte_letters, encode_words, tokenizer, words_with_
 #: Words in the table that every task holds, and the longest of them in characters.
 COMMON_WORDS, COMMON_CHARS = 1 << 18, 40
 #: Texts that the common words are chosen from. The choice decides how words travel and never changes an id.
-SAMPLE_TEXTS = 20_000
+SAMPLE_TEXTS = 10_000
+#: Texts that a task splits before it hands their words on.
+TEXTS_AT_ONCE = 256
+
+# A row's place is a hash of the document's text and, in the low 32 bits, the word's position plus 2. Before
+# the words comes a row with all of the document's common words, for documents with an id or without one.
+NAMED, UNNAMED, FIRST = 0, 1, 2
 
 
 def _packed(path: str, words: list[str]) -> list[bytes]:
@@ -51,22 +57,21 @@ def common_words(texts: DataFrame, tokenizer_path: str, limit: int = COMMON_WORD
     part = texts if total <= sample_texts else texts.sample(sample_texts / total, 0)
     counted = part.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     chosen = counted.orderBy(F.desc("n"), "word").limit(limit).repartition("word")
-    rows = sorted(chosen.mapInArrow(encode, "word string, n long, ids binary").collect(), key=lambda r: (-r.n, r.word))
-    return [r.word for r in rows], [bytes(r.ids) for r in rows]
+    found = chosen.mapInArrow(encode, "word string, n long, ids binary").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return found["word"].to_pylist(), found["ids"].to_pylist()
 
 
-def _pack_places(places: np.ndarray) -> bytes:
-    """Places in the table of common words, by byte: their high bytes are mostly alike and compress well."""
+def _pack_places(places: list[int]) -> bytes:
+    """Places in the table of common words as UTF-8, which gives the most frequent words one byte, and compressed."""
     import zstandard
 
-    return zstandard.ZstdCompressor(level=1).compress(places.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].T.tobytes())
+    return zstandard.ZstdCompressor(level=3).compress("".join(map(chr, places)).encode("utf-8", "surrogatepass"))
 
 
-def _unpack_places(data: bytes) -> np.ndarray:
+def _unpack_places(data: bytes) -> map:
     import zstandard
 
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(3, -1)
-    return planes[0] + (planes[1].astype(np.int64) << 8) + (planes[2].astype(np.int64) << 16)
+    return map(ord, zstandard.ZstdDecompressor().decompress(data).decode("utf-8", "surrogatepass"))
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -78,75 +83,81 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     Null and repeated document ids are allowed.  An empty table gives none.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    table = common_words(source.select("text"), tokenizer_path, n_common)
-    common = docs.sparkSession.sparkContext.broadcast(table)
-    unknown = len(table[0])
-    # rows are told apart by id and text alone, so that a repeated task gives the same keys
-    keyed = source.select("id", F.xxhash64("text").alias("hash"), "text")
+    words, ids_of_words = common_words(source.select("text"), tokenizer_path, n_common)
+    unknown, context = len(words), docs.sparkSession.sparkContext
+    # apart, so that a worker holds only the half that its task needs
+    places_of_words = context.broadcast({w: i for i, w in enumerate(words)})
+    common_ids = context.broadcast([*ids_of_words, b""])
+    del words, ids_of_words
+    # Rows are told apart by id and text alone, so that a repeated task gives the same keys.
+    # Without an id a second hash stands in for it.
+    keyed = source.select(F.coalesce("id", F.xxhash64("text")).alias("key"), F.shiftleft(F.hash("text").cast("long"), 32).alias("start"),
+                          F.when(F.col("id").isNull(), F.lit(UNNAMED)).otherwise(F.lit(NAMED)).alias("named"), "text")
 
     def split(batches, rare: bool):
-        place = {w: i for i, w in enumerate(common.value[0])}
-        for batch in batches:
+        place = places_of_words.value
+        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
             out = []
-            for id_, hash_, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for key, start, named, text in zip(*(c.to_pylist() for c in batch.columns)):
                 found = words_with_blanks(text)
                 places = [place.get(w, unknown) for w in found]
                 if rare:
-                    out += [(id_, hash_, i, found[i]) for i in np.flatnonzero(np.array(places, dtype=np.int64) == unknown).tolist()]
+                    out += [(key, start + FIRST + i, found[i]) for i in np.flatnonzero(np.array(places, dtype=np.int64) == unknown).tolist()]
                 else:
-                    out.append((id_, hash_, -1, _pack_places(np.array(places, dtype=np.int64))))
+                    out.append((key, start + named, _pack_places(places)))
             if out:
                 yield _rows(out, pa.string() if rare else pa.binary())
 
     def _rows(rows, last):
-        types = (pa.int64(), pa.int64(), pa.int32(), last)
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["id", "hash", "position", "data"])
+        types = (pa.int64(), pa.int64(), last)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     def encode_once(batches):
         """Rows come sorted by word; each distinct word is encoded once."""
         last, ids = None, b""
         for batch in batches:
-            column = batch.column(3).to_pylist()
+            column = batch.column(2).to_pylist()
             distinct = [w for w, _ in groupby(column)]
             new = distinct[1:] if distinct[:1] == [last] else distinct
             packed = ([ids] if len(new) < len(distinct) else []) + _packed(tokenizer_path, new)
             last, ids = distinct[-1], packed[-1]
             data = [p for p, (_, same) in zip(packed, groupby(column)) for _ in same]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(data, pa.binary())], names=["id", "hash", "position", "data"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(data, pa.binary())], names=names)
 
     def assemble(batches):
-        """Rows come sorted by document and position, after the document's places in the common table (position -1)."""
-        table = [*common.value[1], b""]
-        key, copies, parts = None, 0, []
+        """Rows come sorted by document and position; first come the document's places in the common table."""
+        table, last, owners, parts = common_ids.value, None, [], []
 
         def whole():
-            return [(key[0], b"".join(parts))] * copies if copies else []
+            return [(owner, b"".join(parts)) for owner in owners]
 
         for batch in batches:
             out = []
-            for id_, hash_, position, data in zip(*(c.to_pylist() for c in batch.columns)):
-                if (id_, hash_) != key:
+            for key, place, data in zip(*(c.to_pylist() for c in batch.columns)):
+                hash_, position = place >> 32, place & 0xFFFFFFFF
+                if (key, hash_) != last:
                     out += whole()
-                    key, copies, parts = (id_, hash_), 0, []
-                if position >= 0:
-                    parts[position] = data
+                    last, owners, parts = (key, hash_), [], []
+                if position >= FIRST:
+                    parts[position - FIRST] = data
                     continue
-                copies += 1  # a repeated row brings the same words again
-                if copies == 1:
-                    parts = [table[p] for p in _unpack_places(data).tolist()]
+                owners.append(key if position == NAMED else None)  # a repeated row brings the same words again
+                if len(owners) == 1:
+                    parts = [table[p] for p in _unpack_places(data)]
             if out:
                 yield _encoded(out)
-        if copies:
+        if owners:
             yield _encoded(whole())
 
     def _encoded(rows):
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary()))], names=["id", "ids"])
 
-    row = "id long, hash long, position int, data "
+    names = ["key", "place", "data"]
+    row = "key long, place long, data "
     rare = (keyed.mapInArrow(lambda b: split(b, True), row + "string").repartition("data").sortWithinPartitions("data")
             .mapInArrow(encode_once, row + "binary"))
     parts = keyed.mapInArrow(lambda b: split(b, False), row + "binary").unionByName(rare)
-    return (parts.repartition("id", "hash").sortWithinPartitions("id", "hash", "position")
+    return (parts.repartition("key").sortWithinPartitions("key", "place")
             .mapInArrow(assemble, "id long, ids binary").withColumnRenamed("id", id_col))
 
 
@@ -167,8 +178,9 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids", te
     per id, is bounded by the vocabulary, and is held by every task.  Bytes
     that are no UTF-8 become replacement characters; null ids give null.
     """
+    piece = _pieces(tokenizer_path)
+
     def decode(batches):
-        piece = _pieces(tokenizer_path)
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(ids_col)).to_pylist()
             texts = [None if ids is None else b"".join([piece[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")

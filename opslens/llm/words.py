@@ -12,9 +12,11 @@ from functools import lru_cache
 
 # White space as the tokenizers' patterns have it; Python also counts four control characters.
 _BLANK, _SOLID = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+_LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: For byte-level BPE: a word takes the blank before it, and further blanks go to the word that they follow.
+#: What follows a run of Latin letters is a word of its own, so that punctuation does not make new words.
 _WITH_BLANKS = re.compile(
-    rf"{_BLANK}?{_SOLID}+(?:{_BLANK}+(?={_BLANK}{_SOLID}|\Z))?|{_BLANK}+(?={_BLANK}{_SOLID}|\Z)|{_BLANK}")
+    rf"{_BLANK}?[{_LATIN}]+(?![^\W\d_])|{_BLANK}?{_SOLID}+(?:{_BLANK}+(?={_BLANK}{_SOLID}|\Z))?|{_BLANK}+(?={_BLANK}{_SOLID}|\Z)|{_BLANK}")
 _SOLID_RUNS = re.compile(rf"{_SOLID}+")
 _CONTROLS = re.compile(r"[\x1c-\x1f]")
 
@@ -49,7 +51,7 @@ def tokenizer(path: str):
 
 
 # An optional blank, Latin letters, and ASCII punctuation but for the apostrophe.
-_PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_PLAIN = re.compile(rf"( ?[{_LATIN}]+)([!-&(-/:-@\[-`{{-~]*)")
 _PROBES = ["word", " Word", "Éa,", " straßen...", "a-", "THE!!", "x<|", " ÿ(", "Ørb"]
 
 
