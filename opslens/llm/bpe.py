@@ -57,8 +57,8 @@ def common_words(texts: DataFrame, tokenizer_path: str, limit: int = COMMON_WORD
     part = texts if total <= sample_texts else texts.sample(sample_texts / total, 0)
     counted = part.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     chosen = counted.orderBy(F.desc("n"), "word").limit(limit).repartition("word")
-    found = chosen.mapInArrow(encode, "word string, n long, ids binary").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    return found["word"].to_pylist(), found["ids"].to_pylist()
+    found = sorted((-r.n, r.word, bytes(r.ids)) for r in chosen.mapInArrow(encode, "word string, n long, ids binary").toLocalIterator())
+    return [word for _, word, _ in found], [ids for _, _, ids in found]
 
 
 def _pack_places(places: list[int]) -> bytes:
