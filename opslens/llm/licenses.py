@@ -4,11 +4,15 @@ Templates are cut into runs of three words.  Winnowing keeps some of the runs as
 four neighbours the one with the smallest hash.  An inverted index from fingerprints to places in the
 templates gives candidates.  For each candidate the text around it is aligned with the template, within
 a band of a few inserted or missing words.
+
+Notices of related licenses differ in few words.  Of overlapping matches the one with most words wins, and
+words that a template shares with its name, such as its version, have to match.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Mapping
 from functools import lru_cache
 from zlib import crc32
@@ -18,38 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslens.llm.notices import NOTICES
+
 #: Words in a fingerprint, neighbours that winnowing chooses from, and words that an alignment may be off by.
 RUN, WINDOW, BAND = 3, 4, 8
+#: Runs of a template up to which all are fingerprints.
+SHORT = 16
 #: Share of a template's words that a match has at least.
 COVERAGE = 0.8
 
-# Public license notices, as projects put them into their files.
-NOTICES = {
-    "all-rights-reserved": "All rights reserved.",
-    "apache-2.0-short": "Licensed under the Apache License, Version 2.0.",
-    "apache-2.0": (
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
-        "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable "
-        "law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES "
-        "OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and "
-        "limitations under the License."),
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
-    "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "gpl-3.0-short": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-3.0": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version. This "
-        "program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
-        "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details."),
-    "mit-short": "Released under the MIT License.",
-    "mit": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
-        "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, "
-        "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
-        "Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice "
-        "shall be included in all copies or substantial portions of the Software."),
-}
-
 _WORD = re.compile(r"\w+")
 
 
@@ -79,10 +60,13 @@ class Templates:
             raise ValueError(f"a template needs at least {RUN} words: {short}")
         self.known = {w: i for i, w in enumerate(dict.fromkeys(w for ws in words for w in ws), 1)}
         self.codes = [tuple(_codes(w, self.known).tolist()) for w in words]
+        self.counts = [Counter(c) for c in self.codes]
+        self.named = [{self.known[w] for w in _WORD.findall(n.lower()) if w in ws} for n, ws in zip(self.names, words)]
         self.index: dict[int, list[tuple[int, int]]] = {}
         for t, codes in enumerate(self.codes):
             runs = _runs(np.array(codes)).tolist()
-            for place in winnow(runs):
+            # one changed word can hit the only fingerprint of a short notice, so all of its runs serve
+            for place in winnow(runs) if len(runs) > SHORT else range(len(runs)):
                 self.index.setdefault(runs[place], []).append((t, place))
         self.fingerprints = np.array(sorted(self.index))
 
@@ -95,17 +79,21 @@ class Templates:
         hits = np.flatnonzero(np.isin(runs, self.fingerprints))
         if not len(hits):
             return []
-        found, tried = [], set()
+        found, tried, present = [], set(), set(codes.tolist())
         for hit in hits.tolist():
             for t, place in self.index[int(runs[hit])]:
+                if not self.named[t] <= present:
+                    continue
                 first, band = hit - place, _band(self.codes[t])
                 if any((t, f) in tried for f in range(first - band, first + 1)):
                     continue  # the same occurrence, from a fingerprint before
                 tried.add((t, first))
                 start = max(0, first - band)
                 window = tuple(codes[start:first + len(self.codes[t]) + band].tolist())
+                if (self.counts[t] & Counter(window)).total() < coverage * len(self.codes[t]):
+                    continue  # too few of the words in any order
                 matched = align(self.codes[t], window, first - start)
-                if len(matched) >= coverage * len(self.codes[t]):
+                if len(matched) >= coverage * len(self.codes[t]) and self.named[t] <= {window[m] for m in matched}:
                     found.append((len(matched), t, [start + m for m in matched]))
         if not found:
             return []
@@ -113,7 +101,7 @@ class Templates:
         if len(text.lower()) != len(text):  # a few letters grow when lower-cased
             words = _original_places(text, words)
         out, taken = [], np.zeros(len(codes), bool)
-        for n, t, matched in sorted(found, key=lambda f: (-f[0], f[1], f[2])):
+        for n, t, matched in sorted(found, key=lambda f: (-f[0], len(self.codes[f[1]]), f[1], f[2])):
             if taken[matched].any():
                 continue  # part of a longer match
             taken[matched[0]:matched[-1] + 1] = True
@@ -183,7 +171,8 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] | None = None, cov
     the template's words that match in order, at least the one asked for),
     ``start`` and ``end`` (characters from 0) and ``spans`` (the parts that
     match without a gap).  Of overlapping matches the one with most words is
-    returned.  Case, punctuation and line breaks do not matter.
+    returned, and of equal ones the one with the shorter template.  Words that
+    a template shares with its name have to match.  Case, punctuation and line breaks do not matter.
 
     ``notices`` are the templates by name, ``NOTICES`` if not given; every
     task holds them.  Null and empty texts have no notices.  Rows with equal

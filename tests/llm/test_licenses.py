@@ -51,3 +51,39 @@ def test_nulls_repeated_rows_and_long_texts(spark):
     got = sorted((str(r.doc_id), r.start, r.end) for r in scan_licenses(df).collect())
     assert got == [("1", 0, 19), ("1", 0, 19), ("3", 500_000, 500_019), ("None", 0, 19)]
     assert scan_licenses(df.limit(0)).collect() == []
+
+
+def _names(text):
+    return [m[0] for m in Templates(NOTICES).scan(text, 0.8)]
+
+
+def test_versions_and_related_licenses_are_told_apart():
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+              "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.\n\n"
+              "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+              "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU {} Public License for more details.")
+    for kind, version, name in (("General", "2", "gpl-2.0"), ("General", "3", "gpl-3.0"), ("Lesser General", "2.1", "lgpl-2.1"),
+                                ("Lesser General", "3", "lgpl-3.0"), ("Affero General", "3", "agpl-3.0"), ("General", "x", "gpl")):
+        assert _names(header.format(kind, version, kind)) == [name]
+        assert _names(header.format(kind, version, kind).split("\n")[0]) == [f"{name}-grant"]
+    only = header.split("Foundation")[0].format("General").replace("License as", "License version 2 as") + "Foundation."
+    assert _names(only) == ["gpl-2.0-only-grant"]
+    assert _names("This work is licensed under the GNU General Public License, version 2.") == ["gpl-2.0-short"]
+    assert _names("Licensed under CC BY 4.0.") == ["cc-by-4.0-short"]
+    assert _names("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.") == ["cc-by-sa-3.0"]
+
+
+def test_short_notices_need_the_name_of_the_license():
+    assert _names("Released under the BSD License.") == ["bsd-short"]
+    assert _names("This project is licensed under the MIT License") == ["mit-short"]
+    assert _names("Released under the Example License.") == []
+
+
+def test_numbered_clauses_and_another_owner():
+    text = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+            "conditions are met:\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+            "the following disclaimer.\n2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+            "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n")
+    assert _names(text) == ["bsd-2-clause"]
+    assert _names(text + "3. Neither the name of the University nor the names of its contributors may be used to endorse or promote "
+                         "products derived from this software without specific prior written permission.") == ["bsd-3-clause"]
