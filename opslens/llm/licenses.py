@@ -85,8 +85,8 @@ class Templates:
                 if not self.named[t] <= present:
                     continue
                 first, band = hit - place, _band(self.codes[t])
-                if any((t, f) in tried for f in range(first - band, first + 1)):
-                    continue  # the same occurrence, from a fingerprint before
+                if (t, first) in tried:
+                    continue  # the same alignment, from a fingerprint before
                 tried.add((t, first))
                 start = max(0, first - band)
                 window = tuple(codes[start:first + len(self.codes[t]) + band].tolist())

@@ -87,3 +87,12 @@ def test_numbered_clauses_and_another_owner():
     assert _names(text) == ["bsd-2-clause"]
     assert _names(text + "3. Neither the name of the University nor the names of its contributors may be used to endorse or promote "
                          "products derived from this software without specific prior written permission.") == ["bsd-3-clause"]
+
+
+def test_a_notice_with_words_inserted_in_two_places():
+    # Made-up notice of 50 words; the parts of 30, 40 and 30 percent stand 0, 6 and 12 words off.
+    words = [f"w{i}" for i in range(50)]
+    extra = ["extra"] * 6
+    text = " ".join(words[:15] + extra + words[15:35] + extra + words[35:])
+    [(name, share, start, end, spans)] = Templates({"made-up": " ".join(words)}).scan(text, 0.8)
+    assert (name, share, start, end, len(spans)) == ("made-up", 1.0, 0, len(text), 3)
