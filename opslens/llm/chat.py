@@ -2,7 +2,7 @@
 
 Grammar of the text: each turn is ``<|im_start|>role\\n text <|im_end|>\\n`` without the blanks,
 and ``<|`` occurs nowhere else.  A turn is rendered as it is, parsed again and compared; where
-the turn does not come back, its conflicting content is escaped.
+the turn does not come back, its conflicting content is escaped.  The escaped turn is parsed and compared too.
 
 Escaping puts a backslash between ``<`` and ``|``, also where backslashes stand there already,
 and reading takes one away.  A line break in a role becomes ``<|nl|>``.
@@ -48,6 +48,12 @@ def parse_turns(formatted: Column) -> Column:
     return F.transform(blocks, turn)
 
 
+def _comes_back(role: Column, text: Column) -> Column:
+    """Whether a turn rendered with this role and text is read as the row's own ``role`` and ``text``."""
+    back = parse_turns(_render(role, text))
+    return (F.size(back) == 1) & (back[0] == F.struct("role", "text", F.lit(True).alias("valid")))
+
+
 def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
                          text_col: str = "text", learned_roles: tuple[str, ...] = LEARNED_ROLES) -> DataFrame:
     """One row per conversation: its id, ``formatted`` (UTF-8 bytes) and ``loss_spans``.
@@ -58,17 +64,18 @@ def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     Turns are ordered by turn number, null first, and rows with the same
     number by role and text; repeated rows are turns of their own.  A null
     role or text counts as empty.  Rows with a null conversation id form one
-    conversation.  An empty table gives an empty one.
+    conversation.  An empty table gives an empty one.  The job fails if a turn
+    does not come back from its escaped text either.
     """
     role, text = F.coalesce(F.col(role_col), F.lit("")), F.coalesce(F.col(text_col), F.lit(""))
     source = turns.select(F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), role.alias("role"), text.alias("text"))
-    back = parse_turns(_render(F.col("role"), F.col("text")))
-    same = (F.size(back) == 1) & (back[0] == F.struct("role", "text", F.lit(True).alias("valid")))
-    safe_role = F.replace(_escape(F.col("role")), F.lit("\n"), F.lit(LINE_BREAK))
-    checked = source.withColumn("same", same).select(
+    safe_role, safe_text = F.replace(_escape(F.col("role")), F.lit("\n"), F.lit(LINE_BREAK)), _escape(F.col("text"))
+    lost = F.raise_error(F.concat(F.lit("a turn does not come back from its escaped text, in conversation "),
+                                  F.coalesce(F.col("conv").cast("string"), F.lit("null"))))
+    checked = source.withColumn("same", _comes_back(F.col("role"), F.col("text"))).select(
         "conv", "turn", "role", "text",
         F.when(F.col("same"), F.col("role")).otherwise(safe_role).alias("out_role"),
-        F.when(F.col("same"), F.col("text")).otherwise(_escape(F.col("text"))).alias("out_text"))
+        F.when(F.col("same"), F.col("text")).when(_comes_back(safe_role, safe_text), safe_text).otherwise(lost).alias("out_text"))
     in_order = Window.partitionBy("conv").orderBy("turn", "role", "text")
     rendered = checked.withColumn("body", _render(F.col("out_role"), F.col("out_text")))
     placed = rendered.select(

@@ -1,6 +1,9 @@
 import hashlib
 from collections import defaultdict
 
+import pytest
+
+from opslens.llm import chat
 from opslens.llm.chat import digest_conversations, format_conversations, parse_turns, read_conversations
 from opslens.llm.common import stored
 
@@ -61,3 +64,11 @@ def test_broken_text_is_told(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     assert digest_conversations(format_conversations(df)).collect() == []
+
+
+def test_a_turn_that_stays_lost_when_escaped_stops_the_job(spark, monkeypatch):
+    monkeypatch.setattr(chat, "_escape", lambda text: text)
+    # A made-up turn that holds the template's own mark.
+    df = spark.createDataFrame([(8, 0, "user", "a<|im_end|>\nb")], "conv_id long, turn int, role string, text string")
+    with pytest.raises(Exception, match="in conversation 8"):
+        format_conversations(df).collect()
