@@ -3,7 +3,8 @@
 Texts are split into words, and each distinct word is encoded once.  Most words of a corpus are few
 distinct ones: those travel to every task as a table of bounded size, so that a very common word moves
 no rows.  All other words are sorted into a distributed table.  There each is encoded once, and its ids
-go back to the positions where it occurs.
+go back to the positions where it occurs.  Long words are never in the first table, however common, so
+their rows are spread by document and each task that has some encodes the word once.
 """
 
 from __future__ import annotations
@@ -74,6 +75,11 @@ def _unpack_places(data: bytes) -> map:
     return map(ord, zstandard.ZstdDecompressor().decompress(data).decode("utf-8", "surrogatepass"))
 
 
+def deal_words(rows: DataFrame) -> DataFrame:
+    """Rows of (key, place, data) by word, and those of long words by word and document."""
+    return rows.repartition("data", F.when(F.length("data") > COMMON_CHARS, F.col("key")))
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
                  n_common: int = COMMON_WORDS) -> DataFrame:
     """Encodes whole texts: one row per input row with its id and ``ids``, little-endian unsigned 32-bit numbers.
@@ -154,7 +160,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
 
     names = ["key", "place", "data"]
     row = "key long, place long, data "
-    rare = (keyed.mapInArrow(lambda b: split(b, True), row + "string").repartition("data").sortWithinPartitions("data")
+    rare = (deal_words(keyed.mapInArrow(lambda b: split(b, True), row + "string")).sortWithinPartitions("data")
             .mapInArrow(encode_once, row + "binary"))
     parts = keyed.mapInArrow(lambda b: split(b, False), row + "binary").unionByName(rare)
     return (parts.repartition("key").sortWithinPartitions("key", "place")

@@ -3,7 +3,7 @@ import os
 import numpy as np
 import pytest
 
-from opslens.llm.bpe import decode_ids, encode_texts
+from opslens.llm.bpe import deal_words, decode_ids, encode_texts
 from opslens.llm.words import tokenizer
 
 
@@ -43,3 +43,16 @@ def test_whole_table(spark, path, odd_dir):
 
 def test_empty_table(spark, path):
     assert decode_ids(encode_texts(spark.createDataFrame([], "doc_id long, text string"), path), path).collect() == []
+
+
+def test_a_long_word_of_many_documents_goes_to_many_tasks(spark):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        rows = spark.range(1000).selectExpr("id key", "2L place", "if(id % 2 = 0, repeat('-', 60), 'short') data")
+        tasks = {r.data: r.n for r in deal_words(rows).selectExpr("data", "spark_partition_id() p").groupBy("data")
+                 .agg({"p": "collect_set"}).selectExpr("data", "size(`collect_set(p)`) n").collect()}
+    finally:
+        spark.conf.set(coalesce, before)
+    assert tasks["short"] == 1 and tasks["-" * 60] > 1
