@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +45,18 @@ def clean_column(taken, name: str) -> str:
     while name.lower() in lower:
         name = "_" + name
     return name
+
+
+def by_bytes(batches, limit: int = 4 << 20):
+    """Cuts Arrow batches so that the texts of each part have at most ``limit`` bytes; a longer row comes alone."""
+    for batch in batches:
+        sizes = sum(pc.binary_length(c).fill_null(0).to_numpy(zero_copy_only=False).astype("int64")
+                    for c in batch.columns if pa.types.is_string(c.type) or pa.types.is_binary(c.type))
+        start = held = 0
+        for i, size in enumerate(sizes.tolist()):
+            if i > start and held + size > limit:
+                yield batch.slice(start, i - start)
+                start, held = i, 0
+            held += size
+        if start < len(batch):
+            yield batch.slice(start)

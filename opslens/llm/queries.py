@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from opslens.llm import bpe, chat, exact_dedup, licenses, mixing, near_vectors, quality, simhash, token_files, warc
+from opslens.llm import bpe, chat, exact_dedup, licenses, mixing, near_vectors, quality, simhash, token_files, token_pairs, turn_repair, urls, warc
 from opslens.llm.common import stored
 
 
@@ -69,3 +71,25 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality scores of all documents by a rule model that is fitted to the labelled ones, a quarter held out."""
     docs = _table(spark, tables_dir, "documents")
     return quality.score_documents(docs, quality.fit_on_labels(docs, _table(spark, tables_dir, "labels")))
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a byte-level and a SentencePiece tokenizer agree on each document, measured against all documents."""
+    return token_pairs.measure_alignment(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+#: Where the words of a URL do not decide: whole top-level domains and languages, and exceptions to them.
+SITE_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to leave out by their URL alone: by site rules, or else by the words in it."""
+    return urls.judge_urls(_table(spark, tables_dir, "pages"), SITE_RULES)
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What it takes to repair each conversation; those of ``conversations`` (one column of ids) without turns need nothing."""
+    id_col = conversations.columns[0]
+    found = turn_repair.summarise_repairs(turn_repair.repair_turns(turns)).withColumnRenamed("conv_id", "found_id")
+    every = conversations.distinct().join(found, F.col(id_col).eqNullSafe(F.col("found_id")), "left").drop("found_id")
+    return every.na.fill(0).na.fill("", ["audit"]).na.fill(hashlib.sha256().hexdigest(), ["repaired_sha256"])
