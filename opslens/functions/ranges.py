@@ -62,3 +62,20 @@ def subtract_ranges(a: DataFrame, b: DataFrame, keys: list[str], bucket: int = B
     swept = points.select(*keys, "p", F.sum("da").over(run).alias("in_a"), F.sum("db").over(run).alias("in_b"), F.lead("p").over(order).alias("next"))
     pieces = swept.where("in_a > 0 AND in_b = 0 AND next IS NOT NULL").select(*keys, F.col("p").alias("lo"), (F.col("next") - 1).alias("hi"))
     return merge_ranges(pieces, keys, bucket=bucket)
+
+
+def covered_points(points: DataFrame, ranges: DataFrame, keys: list[str], n: str, bucket: int = BUCKET) -> DataFrame:
+    """Adds ``covered`` to ``points``: whether number ``n`` lies in one of the closed ``ranges`` (keys, lo, hi) of its keys.
+
+    Ranges are cut at bucket edges and both sides sorted together within each
+    bucket, so a set of many short ranges costs no more than one long one.
+    """
+    merged = merge_ranges(ranges, keys, bucket=bucket)
+    at = F.explode(F.sequence(F.floor(F.col("lo") / bucket), F.floor(F.col("hi") / bucket)))
+    starts = merged.select(*keys, "lo", "hi", at.alias("_bucket")).select(
+        *keys, "_bucket", F.greatest("lo", F.col("_bucket") * bucket).alias("_n"), F.col("hi").alias("_hi"))
+    rows = points.select(*keys, F.floor(F.col(n) / bucket).alias("_bucket"), F.col(n).alias("_n"), F.struct(*points.columns).alias("_row"))
+    # a range that starts at the number itself comes first
+    order = Window.partitionBy(*keys, "_bucket").orderBy("_n", F.col("_hi").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    both = starts.unionByName(rows, allowMissingColumns=True).withColumn("_until", F.last("_hi", ignorenulls=True).over(order))
+    return both.where("_row IS NOT NULL").select("_row.*", F.coalesce(F.col("_n") <= F.col("_until"), F.lit(False)).alias("covered"))
