@@ -15,13 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from opslens.llm.common import clean_column, numbered, stored
+from opslens.llm.common import by_bytes, clean_column, numbered, stored
 
 BLANKS = b" \t\n\v\f\r"
 #: Bytes of distinct contents that one table may hold.
 TABLE_BYTES = 64 << 20
 #: Bytes of distinct contents that a task holds while it looks for copies in its own input.
 LOCAL_BYTES = 16 << 20
+#: Bytes of contents that are handed on at once.
+BATCH_BYTES = 4 << 20
+#: Bytes of contents for a task, which fills the tables of its buckets one after the other.
+TASK_BYTES = 32 << 20
 
 _RECORDS = T.StructType([
     T.StructField("row", T.LongType()), T.StructField("first_row", T.LongType()),
@@ -48,14 +52,17 @@ def _local_tables(batches):
     held = 0
 
     def contents():
-        for start in range(0, len(table), 2000):
-            part = list(table.items())[start:start + 2000]
-            yield pa.RecordBatch.from_pylist([
-                {"row": best[3], "first_row": first, "id": None if best[1] else best[2], "chars": -best[0],
-                 "copies": copies, "digest": hashlib.sha256(body).digest(), "size": len(body), "content": body}
-                for body, (first, best, copies) in part], schema)
-
-    for batch in batches:
+        part, size = [], 0
+        while table:  # emptied on the way, so that no content is held twice for long
+            body, (first, best, copies) = table.popitem()
+            part.append({"row": best[3], "first_row": first, "id": None if best[1] else best[2], "chars": -best[0],
+                         "copies": copies, "digest": hashlib.sha256(body).digest(), "size": len(body), "content": body})
+            size += len(body) + 200
+            if size > BATCH_BYTES or not table:
+                yield pa.RecordBatch.from_pylist(part, schema)
+                part, size = [], 0
+
+    for batch in by_bytes(batches):
         rows = []
         for row, id_, text in zip(*(c.to_pylist() for c in batch.columns)):
             text = text or ""
@@ -71,7 +78,7 @@ def _local_tables(batches):
         yield pa.RecordBatch.from_pylist(rows, schema)
         if held > LOCAL_BYTES:
             yield from contents()
-            table, held = {}, 0
+            held = 0
     yield from contents()
 
 
@@ -88,7 +95,7 @@ def _bucket_tables(batches):
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out[start:start + 50_000]), schema.types)],
                                              schema=schema)
 
-    for batch in batches:
+    for batch in by_bytes(batches):
         for b, row, first, id_, chars, copies, digest, body in zip(*(c.to_pylist() for c in batch.columns)):
             if b != bucket:
                 yield from classes()
@@ -110,9 +117,11 @@ def _prefix(bits: int) -> Column:
     return F.struct(F.lit(bits).alias("bits"), F.shiftright(head, 60 - bits).alias("head"))
 
 
-def _with_buckets(records: DataFrame, table_bytes: int) -> DataFrame:
+def _with_buckets(records: DataFrame, table_bytes: int) -> tuple[DataFrame, int]:
     """Adds the bucket of each record: as many digest bits as it takes for the bucket's contents to fit a table.
 
+    Also returns the bytes of all distinct contents.
+
     Only digests and sizes are read to plan this.  A bucket that holds one
     content is never split, whatever its size.
     """
@@ -131,7 +140,7 @@ def _with_buckets(records: DataFrame, table_bytes: int) -> DataFrame:
         finer = F.when(F.col("split"), _prefix(bits)).otherwise(F.col("bucket"))
         out = out.join(too_large, "bucket", "left").withColumn("bucket", finer).drop("split")
         placed = placed.join(too_large, "bucket", "left").withColumn("bucket", finer).drop("split")
-    return out
+    return out, total
 
 
 def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None,
@@ -150,9 +159,9 @@ def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     row = F.col(row_col) if row_col else F.monotonically_increasing_id()
     rows = docs.select(row.alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     records = stored(rows.mapInArrow(_local_tables, _RECORDS), "dedup_records")
-    contents = _with_buckets(records.where("digest IS NOT NULL"), table_bytes)
+    contents, total = _with_buckets(records.where("digest IS NOT NULL"), table_bytes)
     classes = (contents.select("bucket", "row", "first_row", "id", "chars", "copies", "digest", "content")
-               .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_bucket_tables, _CLASSES))
+               .repartition(1 + total // TASK_BYTES, "bucket").sortWithinPartitions("bucket").mapInArrow(_bucket_tables, _CLASSES))
     out = records.where("digest IS NULL").select("row", "first_row", "id").join(classes, "first_row")
     return out.select(F.col("id").alias(id_col), "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
                       "text_sha256", *([F.col("row").alias(row_col)] if row_col else []))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,9 +54,11 @@ def statistics(text: str | None) -> tuple[float, ...]:
 
 def with_statistics(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Adds a struct column with the statistics of a text column."""
-    @F.pandas_udf(", ".join(f"{s} double" for s in STATISTICS))
-    def measure(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([statistics(t) for t in texts], columns=STATISTICS)
+    @F.arrow_udf(", ".join(f"{s} double" for s in STATISTICS))
+    def measure(texts: pa.Array) -> pa.Array:
+        columns = zip(*(statistics(t.as_py()) for t in texts))  # one text at a time, however long they are
+        return pa.StructArray.from_arrays([pa.array(c, pa.float64()) for c in columns] or [pa.array([], pa.float64())] * len(STATISTICS),
+                                          names=list(STATISTICS))
 
     return docs.withColumn(name, measure(F.col(text).cast("string")))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from opslens.llm.common import clean_column, numbered, stored, with_lookup
+from opslens.llm.common import by_bytes, clean_column, numbered, stored, with_lookup
 from opslens.llm.components import connected_components
 
 SEED = 42
@@ -178,7 +178,7 @@ def simhash_groups(docs: DataFrame, shingle: int, max_distance: int, id_col: str
     other.  Null ids come after all others.  An empty table gives none.
     """
     def run(batches):
-        for batch in batches:
+        for batch in by_bytes(batches):
             prints = [fingerprint(t, shingle) for t in batch.column(2).to_pylist()]
             values = pa.array(np.array(prints, dtype=np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), values], names=["row", "id", "value"])

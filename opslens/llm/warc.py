@@ -26,6 +26,8 @@ from opslens.session import new_work_dir
 
 #: Bytes of records in a frame, before compression; a longer record has a frame of its own.
 FRAME_BYTES = 1 << 20
+#: Frames that a task reads.
+FRAMES_PER_TASK = 16
 #: A task starts a new file when one has this many bytes.
 FILE_BYTES = 1 << 30
 
@@ -214,5 +216,6 @@ def read_archives(index: DataFrame, payloads: bool = True) -> DataFrame:
                 columns = zip(*_parse(_frame(*place)))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=schema.names)
 
-    found = index.select("path").distinct().mapInArrow(frames, _FRAMES)
-    return found.repartition("path", "start").mapInArrow(records, schema)
+    found = stored(index.select("path").distinct().mapInArrow(frames, _FRAMES), "archive_frames")
+    # A row stands for a whole frame, so the number of tasks follows the frames and not the size of these rows.
+    return found.repartition(1 + found.count() // FRAMES_PER_TASK).mapInArrow(records, schema)
