@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -219,18 +219,29 @@ def archive_new_segments(events: DataFrame, archive: DataFrame, run_id: str) ->
     return events.join(todo, SEG, "left_semi").withColumn("run_id", F.lit(run_id))
 
 
+def _age_days(as_of: dt.datetime) -> Column:
+    age = (F.lit(int(as_of.timestamp() * 1_000_000)) - F.unix_micros("last_ts")) / F.lit(86_400_000_000)
+    return F.floor(age).cast("int")
+
+
 def expire_segments(events: DataFrame, days: int, as_of: dt.datetime) -> DataFrame:
     """Segments kept by age: age is ``as_of`` minus the segment's last event, in days;
     a segment expires when the whole days of its age exceed ``days``."""
     last = events.groupBy(*SEG).agg(F.max("ts").alias("last_ts"))
-    age = (F.lit(int(as_of.timestamp() * 1_000_000)) - F.unix_micros("last_ts")) / F.lit(86_400_000_000)
-    return last.select(*SEG, F.floor(age).cast("int").alias("age_days")).where(F.col("age_days") <= days)
+    return last.select(*SEG, _age_days(as_of).alias("age_days")).where(F.col("age_days") <= days)
+
 
+def purge_actions(index: DataFrame, archive: DataFrame, days: int, as_of: dt.datetime) -> DataFrame:
+    """What a purge does with each entry ``(instance, segment)`` of the archive's index: ``action`` and ``age_days``.
 
-def retained_archive(archive: DataFrame, present: DataFrame, days: int, as_of: dt.datetime) -> DataFrame:
-    """Archive rows whose segment still exists at its source and is young enough."""
-    keep = expire_segments(archive, days, as_of).select(*SEG).join(present.select(*SEG).distinct(), SEG, "left_semi")
-    return archive.join(keep, SEG, "left_semi")
+    ``lost``: the archive has no such segment; ``expired``: its whole days of age exceed ``days``; else ``keep``.  Repeated
+    entries are one.
+    """
+    last = archive.groupBy(*SEG).agg(F.max("ts").alias("last_ts"))
+    age = _age_days(as_of)
+    entries = index.select(*SEG).distinct().join(last, SEG, "left")
+    action = F.when(F.col("last_ts").isNull(), "lost").when(age > days, "expired").otherwise("keep")
+    return entries.select(*SEG, action.alias("action"), age.alias("age_days"))
 
 
 POLL = ["replica", "source", "ts"]

@@ -9,16 +9,17 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 
-def duck(sql: str, tables_dir: str) -> pd.DataFrame:
+def duck(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows; null and NaN stay apart."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for f in glob.glob(os.path.join(tables_dir, "*.parquet")):
         name = os.path.basename(f)[: -len(".parquet")]
         con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{f}')")
-    return con.execute(sql.replace("{tables_dir}", tables_dir)).df()
+    con.execute(sql.replace("{tables_dir}", tables_dir))
+    return [c[0] for c in con.description], con.fetchall()
 
 
 def _norm(v):
@@ -30,11 +31,6 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
-    if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
-        v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
-        return v.to_pydatetime()
     if isinstance(v, dt.datetime):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
     if isinstance(v, dt.date):
@@ -46,26 +42,8 @@ def _norm(v):
     return v
 
 
-def rows_of(records, cols):
-    out = []
-    for r in records:
-        out.append(tuple(_norm(r[c]) if not (isinstance(r[c], float) and pd.isna(r[c]) and False) else None
-                         for c in cols))
-    return out
-
-
 def spark_rows(df):
-    cols = df.columns
-    return cols, rows_of([r.asDict() for r in df.collect()], cols)
-
-
-def duck_rows(pdf, cols):
-    recs = []
-    for rec in pdf.to_dict("records"):
-        recs.append({c: (None if (not isinstance(rec[c], (str, list, dict)) and rec[c] is not None
-                                   and not isinstance(rec[c], float) and pd.isna(rec[c])) else rec[c])
-                     for c in cols})
-    return rows_of(recs, cols)
+    return df.columns, [tuple(map(_norm, r)) for r in df.collect()]
 
 
 def _key(t):
@@ -74,9 +52,9 @@ def _key(t):
 
 def assert_same(df, sql, tables_dir, ordered=False):
     cols, got = spark_rows(df)
-    exp_pdf = duck(sql, tables_dir)
-    assert list(exp_pdf.columns) == cols, (list(exp_pdf.columns), cols)
-    exp = duck_rows(exp_pdf, cols)
+    names, rows = duck(sql, tables_dir)
+    assert names == cols, (names, cols)
+    exp = [tuple(map(_norm, r)) for r in rows]
     if not ordered:
         got, exp = sorted(got, key=_key), sorted(exp, key=_key)
     assert len(got) == len(exp), (len(got), len(exp))

@@ -12,6 +12,9 @@ from opslens.functions.ranges import merge_ranges
 from opslens.operators import changelog as L
 from opslens.plans import changelog as P
 from opslens.sources.binlog_files import read_binlog_events, binlog_file_errors
+from opslens.plans.segment_index import purge_index, read_index, write_index
+from opslens.session import new_work_dir
+from opslens.sources.snapshot_metadata import metadata_file_name, read_snapshot_metadata
 from opslens.sources.tables import SCHEMAS
 from tests.oracle import assert_same
 
@@ -183,3 +186,26 @@ def test_missing_transactions_match_duckdb(spark, data_root, scale):
     tables = os.path.join(data_root, scale)
     assert_same(P.replica_missing_transactions(spark, tables), P.REPLICA_MISSING_TRANSACTIONS_SQL, tables)
     assert {r.reason for r in P.malformed_gtid_polls(spark, tables).collect()} <= {"bad_uuid", "bad_range"}
+
+
+def test_index_purge_is_done_once(spark):
+    as_of = dt.datetime(2027, 1, 10, tzinfo=UTC)
+    ages = {"b.1": 8.0, "b.2": 7.9, "b.4": 1.0}
+    archive = spark.createDataFrame([("db", s, as_of - dt.timedelta(days=a)) for s, a in ages.items()], "instance string, segment string, ts timestamp")
+    path = new_work_dir(spark, "t_index")
+    assert read_index(spark, path).count() == 0
+    write_index(spark.createDataFrame([("db", s) for s in ("b.1", "b.2", "b.3", "b.4", "b.4")], "instance string, segment string"), path)
+    done = {r.segment: (r.action, r.age_days) for r in purge_index(spark, path, archive, 7, as_of).collect()}
+    assert done == {"b.1": ("expired", 8), "b.2": ("keep", 7), "b.3": ("lost", None), "b.4": ("keep", 1)}
+    assert sorted(r.segment for r in read_index(spark, path).collect()) == ["b.2", "b.4"]
+    assert {r.action for r in purge_index(spark, path, archive, 7, as_of).collect()} == {"keep"}
+
+
+def test_snapshot_metadata_files(spark, tmp_path):
+    # Made-up files: repeated keys, values with an equals sign, escaped line breaks, missing keys.
+    texts = {"db-1": " hostname = old\nno pair\n\nhostname=db-1\nmysql_version=8.4.3-lts\nclone_dir = /b/day=1/c \r\ngtid_executed= a:1-2, \\n b:3\\r\n",
+             "db__2": "mysql_version=next\ngtid_executed=\n=no key\n", "db-3": ""}
+    for i, (host, text) in enumerate(texts.items()):
+        (tmp_path / metadata_file_name(host, i * 1_000_000 + 5)).write_text(text)
+    got = {r.ts.microsecond + r.ts.second * 1_000_000: tuple(r)[:1] + tuple(r)[2:] for r in read_snapshot_metadata(spark, str(tmp_path)).collect()}
+    assert got == {5: ("db-1", "8.4.3", "/b/day=1/c", "a:1-2,b:3"), 1_000_005: (None, "", None, "")}

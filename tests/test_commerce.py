@@ -34,9 +34,7 @@ def test_matches_duckdb(spark, data_root, name, sql, scale):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_daily_stock_matches_duckdb(spark, data_root, scale):
     tables = os.path.join(data_root, scale)
-    # -1 for days without sales, as the comparison cannot tell a null double from NaN
-    sql = f"SELECT * REPLACE (coalesce(days_of_cover, -1) AS days_of_cover) FROM ({P.DAILY_STOCK_SQL})"
-    assert_same(P.daily_stock(spark, tables).na.fill(-1.0, ["days_of_cover"]), sql, tables)
+    assert_same(P.daily_stock(spark, tables), P.DAILY_STOCK_SQL, tables)
 
 
 def _lines(spark, rows):
@@ -107,14 +105,13 @@ def test_redaction_is_idempotent_and_case_sensitive(spark):
 
 def test_daily_funnel_estimate_accuracy(spark, sf_dir):
     approx = P.funnel_counts_daily_approx(spark, sf_dir)
-    exact = duck("""SELECT event_date, shop_id, event_type, count(DISTINCT user_id) AS uv FROM user_actions
+    _, exact = duck("""SELECT event_date, shop_id, event_type, count(DISTINCT user_id) AS uv FROM user_actions
                     WHERE event_type IN ('view','add_cart','checkout','pay_success') GROUP BY ALL""", sf_dir)
     got = {(r["event_date"], r["shop_id"], r["event_type"]): r["uv_approx"] for r in approx.collect()}
     assert len(got) == len(exact)
     within, n = 0, 0
-    for rec in exact.to_dict("records"):
-        key = (rec["event_date"].date(), rec["shop_id"], rec["event_type"])
-        true, est = rec["uv"], got[key]
+    for *key, true in exact:
+        est = got[tuple(key)]
         if true <= 20:
             assert est == true, (key, true, est)
         n += 1

@@ -1,14 +1,17 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from opslens.operators import storage as ST
+from opslens.operators.backup import compare_rows
 from opslens.plans import commerce as PC
 from opslens.plans import metrics as PM
 from opslens.plans import snapshots as SN
 from opslens.session import new_work_dir
 from opslens.sources.tables import read_table
+from tests.oracle import assert_same
 
 UTC = dt.timezone.utc
 
@@ -100,7 +103,6 @@ def test_full_then_incremental_restore_equals_source(spark, sf_dir):
 
 
 def test_restore_refuses_missing_manifest_and_non_empty_target(spark, sf_dir, tmp_path):
-    import pytest
     lines = read_table(spark, sf_dir, "order_lines")
     dest = new_work_dir(spark, "t_snap2")
     SN.snapshot_tables(spark, {"order_lines": (lines, "order_date", "user_id", "ingest_time")}, dest, "s_1")
@@ -111,3 +113,78 @@ def test_restore_refuses_missing_manifest_and_non_empty_target(spark, sf_dir, tm
     (busy / "x").write_text("not empty")
     with pytest.raises(SN.SnapshotError):
         SN.restore_tables(spark, dest, ["s_1"], str(busy))
+
+
+def _snapshot(spark, rows, dest, batch, **options):
+    df = spark.createDataFrame(rows, "id long, day date, at timestamp, note string")
+    SN.snapshot_tables(spark, {"notes": (df, "day", "id", "at")}, dest, batch, **options)
+    return df
+
+
+# Made-up rows: a repeated one, nulls that stand in different columns, and two months.
+DAY, LATER_DAY = dt.date(2026, 11, 30), dt.date(2026, 12, 1)
+NOON = dt.datetime(2026, 12, 1, 12, tzinfo=UTC)
+NOTES = [(1, DAY, NOON, "a"), (1, DAY, NOON, "a"), (2, LATER_DAY, NOON, None), (None, LATER_DAY, NOON + dt.timedelta(hours=1), "b")]
+
+
+def test_restore_into_existing_tables(spark):
+    dest = new_work_dir(spark, "t_snap")
+    df = _snapshot(spark, NOTES, dest, "s_1")
+    targets = {"absent": None, "empty": df.limit(0).select(*reversed(df.columns)), "filled": df, "different": df.limit(0).drop("note"),
+               "retyped": df.limit(0).withColumn("id", F.col("id").cast("int"))}
+    want = {"absent": (None, 4, None, 0), "empty": (None, 4, None, 0), "filled": ("not_empty", 4, None, 4),
+            "different": ("different_schema", 0, "different_schema", 0), "retyped": ("different_schema", 0, "different_schema", 0)}
+    for kind, table in targets.items():
+        got = []
+        for schema_only in (False, True):
+            path = new_work_dir(spark, "t_target")
+            if table is not None:
+                table.write.parquet(path)
+            files = set(spark.read.parquet(path).inputFiles()) if table is not None else set()
+            reason = SN.restore_into(spark, dest, ["s_1"], "notes", path, schema_only)
+            after = spark.read.parquet(path)
+            got += [reason, after.count()]
+            assert reason is None or set(after.inputFiles()) == files
+            if reason is None:
+                assert dict(after.dtypes) == dict(df.dtypes)
+                if not schema_only:
+                    assert after.select(*df.columns).exceptAll(df).isEmpty()
+        assert tuple(got) == want[kind], kind
+
+
+def test_table_without_rows_is_restored(spark):
+    dest = new_work_dir(spark, "t_snap")
+    _snapshot(spark, [], dest, "s_1")
+    df = _snapshot(spark, [], dest, "s_2", base_id="s_1")
+    out = SN.restore_tables(spark, dest, ["s_1", "s_2"], new_work_dir(spark, "t_restored"))["notes"]
+    assert out.count() == 0 and out.columns == [*df.columns, "yyyymm", "shard"]
+
+
+def test_snapshot_is_cut_at_a_common_time(spark):
+    dest = new_work_dir(spark, "t_snap")
+    _snapshot(spark, NOTES, dest, "s_1", safe_ts=NOON)
+    got = SN.snapshot_contents(spark, dest, ["s_1"])["notes"]
+    assert sorted(r.note or "" for r in got.collect()) == ["", "a", "a"]
+
+
+def test_moved_null_is_a_change(spark):
+    dest = new_work_dir(spark, "t_snap")
+    spark.createDataFrame([("x", None, DAY, NOON)], "a string, b string, day date, at timestamp").createOrReplaceTempView("t_moved")
+    for batch, base, columns in (("s_1", None, "a, b"), ("s_2", "s_1", "b AS a, a AS b"), ("s_3", "s_2", "b AS a, a AS b")):
+        df = spark.sql(f"SELECT {columns}, day, at FROM t_moved")
+        SN.snapshot_tables(spark, {"moved": (df, "day", "at", "at")}, dest, batch, base_id=base)
+    actions = [spark.read.parquet(f"{dest}/{b}/_partitions/*").first()["action"] for b in ("s_1", "s_2", "s_3")]
+    assert actions == ["copied", "copied", "unchanged"]
+
+
+def test_compared_rows_count_each_time(spark):
+    schema = "id long, day date, at timestamp, note string"
+    source, copy = spark.createDataFrame(NOTES, schema), spark.createDataFrame([*NOTES[1:], (9, None, None, None)], schema)
+    assert tuple(compare_rows(source, copy).first()) == (4, 4, 1, 1)
+    assert tuple(compare_rows(source.limit(0), copy.limit(0)).first()) == (0, 0, 0, 0)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_snapshot_at_safe_time_matches_duckdb(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    assert_same(SN.snapshot_at_safe_time(spark, tables), SN.SNAPSHOT_AT_SAFE_TIME_SQL, tables)
