@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opslens.llm.common import by_bytes
 from opslens.llm.words import byte_letters, encode_words, tokenizer, words_with_blanks
 
 #: Words in the table that every task holds, and the longest of them in characters.
@@ -41,7 +42,7 @@ def common_words(texts: DataFrame, tokenizer_path: str, limit: int = COMMON_WORD
     """The most frequent words of a sample of ``texts`` (one string column), most frequent first, and their ids."""
     def count(batches):
         words = Counter()
-        for batch in batches:
+        for batch in by_bytes(batches):
             for text in batch.column(0).to_pylist():
                 words.update(w for w in words_with_blanks(text or "") if len(w) <= COMMON_CHARS)
         items = list(words.items())
@@ -187,7 +188,7 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids", te
     piece = _pieces(tokenizer_path)
 
     def decode(batches):
-        for batch in batches:
+        for batch in by_bytes(batches):
             column = batch.column(batch.schema.get_field_index(ids_col)).to_pylist()
             texts = [None if ids is None else b"".join([piece[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
                      for ids in column]
