@@ -16,6 +16,8 @@ from opslens.functions.labels import host_of_target
 from opslens.functions.numeric import eq, float_div, gt
 from opslens.operators import alerts as A
 from opslens.operators import series as S
+from opslens.operators.notifications import alert_runs, throttled_notifications
+from opslens.operators.threshold_rules import ThresholdRule, evaluate_threshold_rules
 from opslens.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -308,3 +310,43 @@ def evaluate_alert_rules(spark, tables_dir, start: dt.datetime = EVAL_START, end
     """All alert rules at every tick from ``start`` to ``end``."""
     from opslens.plans.alert_rules import evaluate_alert_rules as evaluate
     return evaluate(samples(spark, tables_dir), grid(start, end))
+
+
+#: Rules that come with the library beside the shipped ones, as an example of rules that are data.
+THRESHOLD_RULES = (
+    ThresholdRule("user_cpu", "node_cpu_seconds_total", 0.3, 5 * MINUTE, {"mode": "user"}, rate_over=10 * MINUTE),
+    ThresholdRule("lock_burst", "mysql_global_status_table_locks_waited", 10, MINUTE, rate_over=MINUTE),
+    ThresholdRule("many_files", "mysql_global_status_open_files", 20_000, 2 * MINUTE),
+)
+
+
+def evaluate_threshold_rules_job(spark: SparkSession, tables_dir: str, rules=THRESHOLD_RULES, ticks: S.TickGrid | None = None) -> DataFrame:
+    """Every tick at which a series is above the limit of one of ``rules``, with its pending or firing state."""
+    return evaluate_threshold_rules(samples(spark, tables_dir), rules, ticks or grid())
+
+
+def _rate_sql(metric: str, minutes: int) -> str:
+    us = 60_000_000 * minutes
+    ctes = _INCREASE_CTE.replace("300000000", str(us)).replace("CAST(value AS VARCHAR) <> 'nan'", f"CAST(value AS VARCHAR) <> 'nan' AND metric = '{metric}'")
+    return f"(WITH {ctes} SELECT target, labels, tick, delta * (span + head + tail) / span / {60 * minutes} AS value FROM f)"
+
+
+THRESHOLD_RULES_SQL = f"""
+WITH v AS (
+  SELECT 'user_cpu' AS rule, 300 AS hold, * FROM {_rate_sql("node_cpu_seconds_total", 10)}
+  WHERE value > 0.3 AND list_contains(string_split(labels, ','), 'mode=user')
+  UNION ALL SELECT 'lock_burst', 60, * FROM {_rate_sql("mysql_global_status_table_locks_waited", 1)} WHERE value > 10
+  UNION ALL SELECT 'many_files', 120, target, labels, tick, value FROM ({SAMPLE_AT_TICKS_SQL})
+  WHERE metric = 'mysql_global_status_open_files' AND value > 20000 AND NOT isnan(value)),
+k AS (SELECT *, epoch_us(tick) // 15000000 AS k FROM v),
+g AS (SELECT *, k - row_number() OVER (PARTITION BY rule, target, labels ORDER BY k) AS run FROM k),
+h AS (SELECT *, k - min(k) OVER (PARTITION BY rule, target, labels, run) AS since FROM g)
+SELECT rule, target, labels, tick, value, CASE WHEN since * 15 >= hold THEN 'firing' ELSE 'pending' END AS state FROM h
+"""
+
+
+def alert_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The notifications that people get for the reported alerts, grouped by rule and throttled."""
+    reports = read_table(spark, tables_dir, "alert_reports")
+    last = reports.agg(F.max("ts")).first()[0]
+    return throttled_notifications(alert_runs(reports), last)

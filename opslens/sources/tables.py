@@ -105,6 +105,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("replica", T.StringType()), T.StructField("source", T.StringType()),
         T.StructField("ts", T.TimestampType()), T.StructField("gtid_executed", T.StringType()),
     ]),
+    "alert_reports": T.StructType([
+        T.StructField("ts", T.TimestampType()), T.StructField("rule", T.StringType()),
+        T.StructField("labels", T.StringType()), T.StructField("status", T.StringType()),
+    ]),
     "replica_status": T.StructType([
         T.StructField("host", T.StringType()), T.StructField("ts", T.TimestampType()),
         T.StructField("source_host", T.StringType()), T.StructField("expected_source", T.StringType()),
