@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,6 +132,25 @@ def test_throttle_first_wait_then_interval(spark):
     assert at["h"] == [(minutes(1.5 + 60 * i), 1, 0) for i in range(4)]
 
 
+def test_throttling_takes_up_groups_where_they_stood(spark):
+    rng, rows = random.Random(3), []  # made-up transitions over nine hours
+    for group in ("g", "h"):
+        rows += [(group, f"t{rng.randint(1, 3)}", T0 + dt.timedelta(seconds=rng.randint(0, 32_000)), rng.choice(("firing", "resolved"))) for _ in range(60)]
+    until, results = T0 + dt.timedelta(hours=10), []
+    late = rows[::15]
+    in_order = sorted((r for r in rows if r not in late), key=lambda r: r[2])
+    for batches in ([rows], [in_order[:40], in_order[40:80], late, in_order[80:]]):
+        landing, store, out, ck = (new_work_dir(spark, n) for n in ("tu_in", "tu_st", "tu_out", "tu_ck"))
+        for batch in batches:
+            spark.createDataFrame(batch, SA.TRANSITIONS).coalesce(1).write.mode("append").parquet(landing)
+            SA.throttle_alerts(spark, landing, store, out, ck, until)
+        results.append(sorted(map(tuple, SA.current_notifications(spark, out).collect())))
+    assert len(results[0]) > 40 and results[0] == results[1]
+    # The last batch held transitions of the end only and followed its groups from there.
+    last = spark.read.parquet(out).where("batch_id = 3").agg(F.min("hour")).first()[0]
+    assert last >= min(r[2] for r in in_order[80:]).timestamp() // 3600 > T0.timestamp() // 3600
+
+
 def _lines(spark, sf_dir, rows):
     """Order lines made up from a real one: (line id, minutes after T0)."""
     one = read_table(spark, sf_dir, "order_lines").limit(1).drop("line_id", "order_ts").withColumn("shop_id", F.lit(1).cast("long"))
