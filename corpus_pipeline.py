@@ -11,19 +11,33 @@ from opslens.llm import bpe, exact_dedup, mixing, quality, simhash
 from opslens.llm.common import stored
 
 
+#: Documents that a Python task is handed at once. Spark's default of 10,000 takes much memory where texts are long.
+DOCUMENTS_AT_ONCE = 1000
+
+
+def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
+
+
+def _hand_on_few(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_AT_ONCE)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that a classifier fitted to the labelled ones takes for poor text."""
-    labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
-    return quality.keep_good(docs, quality.fit_on_labels(docs, labels))
+    _hand_on_few(spark)
+    return quality.keep_good(docs, quality.fit_on_labels(docs, _table(spark, sf_dir, "labels")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group with the same text but for blanks."""
+    _hand_on_few(spark)
     return exact_dedup.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group whose fingerprints over four-word shingles are linked by at most four bits."""
+    _hand_on_few(spark)
     return simhash.drop_near_copies(docs, shingle=4, max_distance=4)
 
 
@@ -34,6 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per document of the mix: its id, token ids (``ids``), their number and the text they stand for."""
+    _hand_on_few(spark)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return bpe.decode_ids(bpe.encode_texts(docs, tokenizer), tokenizer, text_col="text").withColumn(
         "n_tokens", (F.octet_length("ids") / 4).cast("long"))
@@ -50,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to the documents table; each starts from the files that the one before wrote."""
-    docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
+    docs = _table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), "pipeline_" + name.lower().replace(" ", "_"))
     return docs
