@@ -127,7 +127,8 @@ def _with_buckets(records: DataFrame, table_bytes: int) -> tuple[DataFrame, int]
     """
     sizes = records.groupBy("digest").agg(F.max("size").alias("size"))
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    bits = min(60, max(0, (2 * total // table_bytes)).bit_length())
+    # several buckets for each task, so that tasks come out about equally large
+    bits = min(60, max(0, (2 * total // min(table_bytes, TASK_BYTES // 8))).bit_length())
     out = records.withColumn("bucket", _prefix(bits))
     placed = sizes.withColumn("bucket", _prefix(bits))
     while bits < 60:
