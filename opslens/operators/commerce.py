@@ -95,7 +95,11 @@ def top_slow_digests(slowlog: DataFrame, as_of: dt.datetime | None = None,
         "rank", "digest", "cnt", "avg_ms", "pmax_ms", "rows_examined_sum")
 
 
-def recent_shop_rollup(rollup: DataFrame, as_of: dt.datetime, span: dt.timedelta = dt.timedelta(minutes=10),
+#: How far the newest rows of the shop-minute rollup reach back.
+RECENT = dt.timedelta(minutes=10)
+
+
+def recent_shop_rollup(rollup: DataFrame, as_of: dt.datetime, span: dt.timedelta = RECENT,
                        k: int = 50) -> DataFrame:
     """Newest merged shop-minute rows: bucket desc, paid_gmv desc, shop asc."""
     merged = merge_rollup(rollup.where(since("bucket_1m", as_of, span)), ["bucket_1m", "shop_id"],
@@ -199,15 +203,14 @@ def daily_stock(stock: DataFrame, lines: DataFrame, days: int = 7) -> DataFrame:
 def latest_skus(skus: DataFrame) -> DataFrame:
     """Newest version of each SKU; on equal ``updated_at`` the later stored row wins.
 
-    Stored order is (file modification time, file path, row index in file),
-    read from Parquet's hidden ``_metadata``.  ``max`` over a struct keeps this a
+    Stored order is (file path, row index in file), read from Parquet's hidden
+    ``_metadata``; files of one write are numbered in the order of its rows, whichever was finished first.  ``max`` over a struct keeps this a
     partial aggregation rather than a full sort per key.
     """
     cols = ["sku_id", "shop_id", "category_id", "brand", "sku_name", "list_price", "status", "updated_at"]
-    order = skus.select(*cols, F.col("_metadata.file_modification_time").alias("_mt"),
-                        F.col("_metadata.file_path").alias("_fp"), F.col("_metadata.row_index").alias("_ri"))
+    order = skus.select(*cols, F.col("_metadata.file_path").alias("_fp"), F.col("_metadata.row_index").alias("_ri"))
     rest = [c for c in cols if c not in ("sku_id", "updated_at")]
-    best = order.groupBy("sku_id").agg(F.max(F.struct("updated_at", "_mt", "_fp", "_ri", *rest)).alias("w"))
+    best = order.groupBy("sku_id").agg(F.max(F.struct("updated_at", "_fp", "_ri", *rest)).alias("w"))
     return best.select("sku_id", *[F.col("w")[c].alias(c) for c in cols if c != "sku_id"])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.operators import commerce as C
-from opslens.functions.frames import max_value
+from opslens.functions.frames import max_value, trailing_window
 from opslens.sources.tables import read_table
 
 FACTS = ("order_lines", "user_actions", "slow_queries")
@@ -148,7 +148,8 @@ FROM q GROUP BY 1, 2, 3, 4
 def recent_shop_rollup(spark, tables_dir):
     lines = read_table(spark, tables_dir, "order_lines")
     as_of = max_value(lines, "order_ts")
-    return C.recent_shop_rollup(C.shop_minute_rollup(lines), as_of)
+    # Minutes that start within the window hold no earlier line, so only the window is read.
+    return C.recent_shop_rollup(C.shop_minute_rollup(trailing_window(lines, "order_ts", C.RECENT, as_of)), as_of)
 
 
 RECENT_SHOP_ROLLUP_SQL = """

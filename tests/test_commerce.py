@@ -128,3 +128,14 @@ def test_latest_sku_tie_goes_to_later_row(spark, tmp_path):
     spark.createDataFrame(rows, SCHEMAS["skus"]).coalesce(1).write.parquet(path)
     out = {r["sku_id"]: r["sku_name"] for r in C.latest_skus(spark.read.schema(SCHEMAS["skus"]).parquet(path)).collect()}
     assert out == {1: "second", 2: "new"}
+
+
+def test_latest_sku_tie_between_files_written_in_parallel(spark, tmp_path):
+    t = dt.datetime(2026, 12, 1, tzinfo=UTC)
+    path = tmp_path / "skus"
+    rows = [(1, 1, 1, "b", name, D("1.00"), "on_sale", t) for name in ("first", "second")]
+    spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), SCHEMAS["skus"]).write.parquet(str(path))
+    files = sorted(path.glob("part-*"))
+    assert len(files) == 2
+    os.utime(files[1], (1, 1))  # the second file was finished first
+    assert C.latest_skus(spark.read.schema(SCHEMAS["skus"]).parquet(str(path))).first()["sku_name"] == "second"

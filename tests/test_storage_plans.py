@@ -72,6 +72,7 @@ def test_trailing_report_pushes_time_filter_to_scan(spark, sf_dir):
     plan = plan_of(PC.top_shops(spark, sf_dir))
     assert "PushedFilters: [IsNotNull(order_ts), GreaterThanOrEqual(order_ts" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "PushedFilters: [IsNotNull(order_ts), GreaterThanOrEqual(order_ts" in plan_of(PC.recent_shop_rollup(spark, sf_dir))
 
 
 def test_metric_scans_read_only_needed_metrics_and_columns(spark, sf_dir):
