@@ -287,3 +287,21 @@ def replica_missing_transactions(polls: DataFrame, parsed: DataFrame, events: Da
     had = sound.join(source, ["source", "ts"])
     missing = subtract_ranges(had, parsed.where("reason IS NULL"), [*POLL, "source_uuid"])
     return missing.select("replica", "ts", "source", "source_uuid", "lo", "hi")
+
+
+def failover_loss(polls: DataFrame, parsed: DataFrame, events: DataFrame) -> DataFrame:
+    """Per source and minute, the replica that would lose fewest transactions if the source failed, and how many.
+
+    Each replica stands for a minute with its latest poll whose set text is
+    valid; without one it is no candidate.  ``parsed`` is as for
+    :func:`replica_missing_transactions`.  Equal losses go to the smaller
+    name.  Returns ``source, minute, replica, lost_transactions, candidates``.
+    """
+    bad = parsed.where("reason <> 'empty'").select(*POLL)
+    minute = F.date_trunc("minute", "ts").alias("minute")
+    latest = polls.select(*POLL).distinct().join(bad, POLL, "left_anti").groupBy("source", "replica", minute).agg(F.max("ts").alias("ts"))
+    missing = replica_missing_transactions(latest, parsed.join(latest.select(*POLL), POLL, "left_semi"), events)
+    loss = missing.groupBy(*POLL).agg(F.sum(F.col("hi") - F.col("lo") + 1).alias("loss"))
+    candidates = latest.join(loss, POLL, "left").withColumn("loss", F.coalesce("loss", F.lit(0)).cast("long"))
+    best = candidates.groupBy("source", "minute").agg(F.min(F.struct("loss", "replica")).alias("best"), F.count("*").alias("candidates"))
+    return best.select("source", "minute", "best.replica", F.col("best.loss").alias("lost_transactions"), "candidates")

@@ -87,3 +87,34 @@ def restore_to_transaction(spark: SparkSession, path: str, changes: DataFrame, e
     missing = covered_points(wanted, contained, ["instance", "source_uuid"], "gno").where("NOT covered").select("instance", "number")
     owned = with_transaction(changes, log).withColumn("number", F.col("tx.number"))
     return apply_changes(owned.join(missing, ["instance", "number"], "left_semi").drop("number"), keys, table)
+
+
+def recovery_readiness(snapshots: DataFrame, index: DataFrame, archive: DataFrame) -> DataFrame:
+    """Whether the log archive can bring each snapshot up to date, and if not, how far it reaches.
+
+    ``snapshots`` has ``(instance, start_segment)``, ``index`` the segments
+    ``(instance, segment)`` that the archive should hold, and ``archive`` the
+    events of those that it does hold.  A snapshot needs the indexed segments
+    named at or after its start.  Its verdict is ``start_not_indexed`` if its
+    own start is not among them (what lies between is then unknown),
+    ``segments_missing`` if one of them is not in the archive, else ``ready``.
+
+    Returns also ``needed``, ``missing``, ``first_missing`` and
+    ``recoverable_to``, the time of the last event before the first missing
+    segment.  Segments that the archive holds but the index does not list are
+    never used.  Work goes by one row per segment.
+    """
+    held = archive.groupBy(*SEG).agg(F.max("ts").alias("last_ts"))
+    listed = index.select(*SEG).distinct().join(held.withColumn("held", F.lit(True)), SEG, "left").withColumn("listed", F.lit(True))
+    starts = snapshots.select("instance", F.col("start_segment").alias("segment")).distinct().withColumn("start", F.lit(True))
+    onwards = Window.partitionBy("instance").orderBy(F.desc("segment")).rowsBetween(Window.unboundedPreceding, 0)
+    gone = F.col("listed") & F.col("held").isNull()
+    segments = starts.join(listed, SEG, "full").select(
+        *SEG, "start", "listed", "last_ts", F.count("listed").over(onwards).alias("needed"), F.count_if(gone).over(onwards).alias("missing"),
+        F.min(F.when(gone, F.col("segment"))).over(onwards).alias("first_missing"))
+    # Between two missing segments, those from a start up to the next gap have the same one ahead.
+    unbroken = Window.partitionBy("instance", "first_missing").orderBy(F.desc("segment")).rowsBetween(Window.unboundedPreceding, 0)
+    reached = segments.withColumn("reached", F.max("last_ts").over(unbroken)).where("start")
+    verdict = F.when(F.col("listed").isNull(), "start_not_indexed").when(F.col("missing") > 0, "segments_missing").otherwise("ready")
+    return reached.select("instance", F.col("segment").alias("start_segment"), verdict.alias("verdict"), "needed", "missing", "first_missing",
+                          F.when(F.col("listed"), F.col("reached")).alias("recoverable_to"))

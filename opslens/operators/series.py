@@ -352,3 +352,18 @@ def series_or(left: DataFrame, right: DataFrame) -> DataFrame:
     """All left samples, plus right samples whose target and labels have no left sample at that tick."""
     extra = right.join(left.select(*MATCH), MATCH, "left_anti")
     return left.unionByName(extra.select(*left.columns))
+
+
+def condensed_history(samples: DataFrame, width: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """One row per series and bucket of ``width``: the number of samples, their least, greatest and mean value, the first and the last.
+
+    Buckets start at multiples of ``width`` since the epoch.  Repeated samples
+    count once, and those without a value (NaN, null) do not.  Counters are
+    taken as they are: a reset shows as a drop.
+    """
+    seconds = int(width.total_seconds())
+    bucket = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / seconds) * seconds)
+    known = samples.select("target", "metric", "labels", "ts", "value").where(F.col("value").isNotNull() & ~F.isnan("value")).distinct()
+    return known.groupBy("target", "metric", "labels", bucket.alias("bucket")).agg(
+        F.count("*").alias("samples"), F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.avg("value").alias("avg_value"),
+        F.min_by("value", "ts").alias("first_value"), F.max_by("value", "ts").alias("last_value"))

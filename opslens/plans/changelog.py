@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opslens.functions.gtid import parse_gtid_sets
 from opslens.operators import changelog as L
+from opslens.operators.versions import key_history
 from opslens.sources.tables import read_table
 
 ACCOUNT_KEYS = ["account_id"]
@@ -148,3 +149,34 @@ m AS (SELECT ok.replica, ok.ts, ok.source, e.u, e.gno FROM ok JOIN e ON e.instan
 g AS (SELECT *, gno - row_number() OVER (PARTITION BY replica, ts, source, u ORDER BY gno) AS grp FROM m)
 SELECT replica, ts, source, u AS source_uuid, min(gno) AS lo, max(gno) AS hi FROM g GROUP BY replica, ts, source, u, grp
 """
+
+
+def failover_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which replica to promote had a source failed, minute by minute, and how many transactions that would have lost."""
+    return L.failover_loss(*_parsed_polls(spark, tables_dir), _events(spark, tables_dir))
+
+
+FAILOVER_LOSS_SQL = rf"""
+WITH m AS (SELECT replica, source, ts, CAST(sum(hi - lo + 1) AS BIGINT) AS loss FROM ({REPLICA_MISSING_TRANSACTIONS_SQL}) GROUP BY ALL),
+p AS (SELECT DISTINCT replica, source, ts, lower(regexp_replace(gtid_executed, '\s+', '', 'g')) AS t FROM replica_gtid_sets),
+l AS (SELECT replica, source, date_trunc('minute', ts) AS minute, max(ts) AS ts FROM p
+      WHERE t = '' OR regexp_full_match(t, '[0-9a-f-]{{36}}(:[0-9]+(-[0-9]+)?)+(,[0-9a-f-]{{36}}(:[0-9]+(-[0-9]+)?)+)*') GROUP BY ALL),
+c AS (SELECT l.source, minute, l.replica, coalesce(loss, 0) AS loss FROM l LEFT JOIN m USING (replica, source, ts)),
+r AS (SELECT *, row_number() OVER (PARTITION BY source, minute ORDER BY loss, replica) AS r, count(*) OVER (PARTITION BY source, minute) AS n FROM c)
+SELECT source, minute, replica, loss AS lost_transactions, n AS candidates FROM r WHERE r = 1
+"""
+
+
+def account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every account: when it held, and which transaction wrote it."""
+    return key_history(_changes(spark, tables_dir), ACCOUNT_KEYS)
+
+
+ACCOUNT_HISTORY_SQL = """
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY instance, source_uuid, gno, account_id ORDER BY segment DESC, pos DESC, row_no DESC) AS r
+           FROM (SELECT DISTINCT * FROM row_changes)),
+v AS (SELECT *, lead(ts) OVER w AS valid_to, lead(op) OVER w AS next_op, count(*) FILTER (WHERE op <> 'delete') OVER w AS version
+      FROM c WHERE r = 1 WINDOW w AS (PARTITION BY instance, account_id ORDER BY segment, pos, row_no))
+SELECT instance, account_id, version, source_uuid, gno, balance, status, email, updated_at, ts AS valid_from, valid_to,
+       coalesce(next_op = 'delete', false) AS deleted FROM v WHERE op <> 'delete'
+"""

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.operators import commerce as C
+from opslens.operators import versions as V
+from opslens.operators import visits
 from opslens.functions.frames import max_value, trailing_window
-from opslens.sources.tables import read_table
+from opslens.operators.storage import append_rows
+from opslens.sources.tables import SCHEMAS, read_table
 
 FACTS = ("order_lines", "user_actions", "slow_queries")
 
@@ -293,3 +296,47 @@ SELECT s.snapshot_date, s.sku_id, shop_id, onhand, reserved, in_transit, safety_
        coalesce(recent, 0) AS sold_units_7d, CASE WHEN recent > 0 THEN onhand * 7.0::DOUBLE / recent END AS days_of_cover
 FROM s LEFT JOIN r USING (snapshot_date, sku_id)
 """
+
+
+def append_raw_orders(raw: DataFrame, path: str) -> int:
+    """Derives date and amounts of raw order lines and appends them to the stored fact table; returns the rows written."""
+    return append_rows(C.order_amounts(raw), SCHEMAS["order_lines"], path)
+
+
+def sku_version_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every price and status of a SKU sold while it held."""
+    return V.sku_version_sales(read_table(spark, tables_dir, "order_lines"), read_table(spark, tables_dir, "skus"))
+
+
+SKU_VERSION_SALES_SQL = """
+WITH v AS (SELECT sku_id, updated_at, arg_max(list_price, file_row_number) AS list_price, arg_max(status, file_row_number) AS status
+           FROM read_parquet('{tables_dir}/skus.parquet', file_row_number = true) GROUP BY ALL),
+l AS (SELECT DISTINCT line_id, sku_id, order_ts, qty, gross_amount, pay_amount, order_status FROM order_lines),
+j AS (SELECT l.*, v.updated_at AS valid_from FROM l ASOF LEFT JOIN v ON l.sku_id = v.sku_id AND l.order_ts >= v.updated_at),
+s AS (SELECT sku_id, valid_from, count(*) AS order_lines, CAST(sum(qty) AS BIGINT) AS units, sum(gross_amount) AS gmv,
+             sum(CASE WHEN order_status IN ('paid','shipped','completed') THEN pay_amount ELSE 0 END) AS paid_gmv FROM j GROUP BY ALL)
+SELECT v.sku_id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY v.sku_id ORDER BY updated_at) AS valid_to, list_price, status,
+       coalesce(order_lines, 0) AS order_lines, coalesce(units, 0) AS units, coalesce(gmv, 0) AS gmv, coalesce(paid_gmv, 0) AS paid_gmv
+FROM v LEFT JOIN s ON v.sku_id = s.sku_id AND v.updated_at = s.valid_from
+UNION ALL
+SELECT sku_id, NULL, (SELECT min(updated_at) FROM v WHERE v.sku_id = s.sku_id), NULL, NULL, order_lines, units, gmv, paid_gmv
+FROM s WHERE valid_from IS NULL
+"""
+
+
+def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per day and shop that went from view to cart to checkout to payment, in that order."""
+    return visits.session_funnel(read_table(spark, tables_dir, "user_actions"))
+
+
+SESSION_FUNNEL_SQL = """
+WITH v AS (SELECT session_id, shop_id, min(event_date) AS dt, min(event_ts) AS t FROM user_actions WHERE event_type = 'view' GROUP BY ALL),
+c AS (SELECT session_id, shop_id, min(event_ts) AS t FROM user_actions JOIN v USING (session_id, shop_id)
+      WHERE event_type = 'add_cart' AND event_ts >= v.t GROUP BY ALL),
+k AS (SELECT session_id, shop_id, min(event_ts) AS t FROM user_actions JOIN c USING (session_id, shop_id)
+      WHERE event_type = 'checkout' AND event_ts >= c.t GROUP BY ALL),
+p AS (SELECT session_id, shop_id, min(event_ts) AS t FROM user_actions JOIN k USING (session_id, shop_id)
+      WHERE event_type = 'pay_success' AND event_ts >= k.t GROUP BY ALL)
+SELECT dt, shop_id, count(*) AS viewed, count(c.t) AS carted, count(k.t) AS checked_out, count(p.t) AS paid
+FROM v LEFT JOIN c USING (session_id, shop_id) LEFT JOIN k USING (session_id, shop_id) LEFT JOIN p USING (session_id, shop_id) GROUP BY ALL
+"""

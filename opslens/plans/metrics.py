@@ -1,8 +1,9 @@
 """Metric and alert jobs over the sample history in a tables folder.
 
-The evaluation grid runs every 15 s over the sample window (by default the
-two hours ending 2026-12-31 00:00 UTC).  Jobs read only the metrics they use:
-the metric predicate reaches the Parquet scan.
+Jobs that evaluate series take the times to do so as ``ticks``, for example
+``grid(start, end)`` for every 15 s between two times.  Without it they take
+``TICKS``, the last two hours of 2026-12-30 UTC.  Jobs read only the metrics
+they use: the metric predicate reaches the Parquet scan.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from opslens.functions.labels import host_of_target
 from opslens.functions.numeric import eq, float_div, gt
 from opslens.operators import alerts as A
 from opslens.operators import series as S
+from opslens.operators.storage import write_partitioned_by_month
 from opslens.operators.notifications import alert_runs, throttled_notifications
 from opslens.operators.threshold_rules import ThresholdRule, evaluate_threshold_rules
+from opslens.session import new_work_dir
 from opslens.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -30,20 +33,23 @@ def grid(start: dt.datetime = EVAL_START, end: dt.datetime = EVAL_END) -> S.Tick
     return S.TickGrid(start, end)
 
 
+TICKS = grid()
+
+
 def samples(spark: SparkSession, tables_dir: str, metrics: list[str] | None = None) -> DataFrame:
     df = read_table(spark, tables_dir, "metric_samples")
     return df.where(F.col("metric").isin(metrics)) if metrics else df
 
 
-def at_ticks(spark, tables_dir, metrics=None, ticks: S.TickGrid | None = None) -> DataFrame:
-    return S.sample_at_ticks(samples(spark, tables_dir, metrics), ticks or grid())
+def at_ticks(spark, tables_dir, metrics=None, ticks: S.TickGrid = TICKS) -> DataFrame:
+    return S.sample_at_ticks(samples(spark, tables_dir, metrics), ticks)
 
 
 # ---------------------------------------------------------------- series
 
 
-def sample_at_ticks(spark, tables_dir):
-    return at_ticks(spark, tables_dir)
+def sample_at_ticks(spark, tables_dir, ticks: S.TickGrid = TICKS):
+    return at_ticks(spark, tables_dir, ticks=ticks)
 
 
 _TICKS_CTE = """t AS (SELECT TIMESTAMPTZ '2026-12-30 22:00:00+00' + to_seconds(15 * i) AS tick FROM range(0, 481) r(i))"""
@@ -55,8 +61,8 @@ FROM t JOIN s ON s.ts > t.tick - INTERVAL 5 MINUTE AND s.ts <= t.tick GROUP BY A
 """
 
 
-def counter_increase(spark, tables_dir):
-    return S.counter_increase(samples(spark, tables_dir), grid())
+def counter_increase(spark, tables_dir, ticks: S.TickGrid = TICKS):
+    return S.counter_increase(samples(spark, tables_dir), ticks)
 
 
 _INCREASE_CTE = f"""
@@ -85,8 +91,8 @@ SELECT target, metric, labels, tick, delta * (span + head + tail) / span AS incr
 """
 
 
-def counter_rate(spark, tables_dir):
-    return S.counter_rate(samples(spark, tables_dir), grid())
+def counter_rate(spark, tables_dir, ticks: S.TickGrid = TICKS):
+    return S.counter_rate(samples(spark, tables_dir), ticks)
 
 
 COUNTER_RATE_SQL = f"""
@@ -109,14 +115,14 @@ def attach_target_labels(spark, tables_dir):
     return S.attach_target_labels(samples(spark, tables_dir), read_table(spark, tables_dir, "scrape_targets"))
 
 
-def memory_used_ratio(spark, tables_dir):
+def memory_used_ratio(spark, tables_dir, ticks: S.TickGrid = TICKS):
     avail, total = "node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes"
-    r = S.ratio_at_ticks(at_ticks(spark, tables_dir, [avail, total]), avail, total)
+    r = S.ratio_at_ticks(at_ticks(spark, tables_dir, [avail, total], ticks), avail, total)
     return r.select("target", "tick", (F.lit(1.0) - F.col("ratio")).alias("used_ratio"))
 
 
-def host_cpu_cores(spark, tables_dir):
-    return S.host_cpu_cores(at_ticks(spark, tables_dir, ["node_cpu_seconds_total"]))
+def host_cpu_cores(spark, tables_dir, ticks: S.TickGrid = TICKS):
+    return S.host_cpu_cores(at_ticks(spark, tables_dir, ["node_cpu_seconds_total"], ticks))
 
 
 HOST_CPU_CORES_SQL = f"""
@@ -127,38 +133,38 @@ SELECT regexp_extract(target, '^(.*):[^:]*$', 1) AS host, tick, count(*) AS core
 """
 
 
-def threads_per_core_breach(spark, tables_dir):
+def threads_per_core_breach(spark, tables_dir, ticks: S.TickGrid = TICKS):
     return S.threads_per_core_breach(
-        at_ticks(spark, tables_dir, ["mysql_global_status_threads_running", "node_cpu_seconds_total"]))
+        at_ticks(spark, tables_dir, ["mysql_global_status_threads_running", "node_cpu_seconds_total"], ticks))
 
 
-def record_replication_series(spark, tables_dir):
+def record_replication_series(spark, tables_dir, ticks: S.TickGrid = TICKS):
     srcs = [m for pair in S.REPLICATION_RECORDS.values() for m in pair]
-    return S.record_replication_series(at_ticks(spark, tables_dir, srcs))
+    return S.record_replication_series(at_ticks(spark, tables_dir, srcs, ticks))
 
 
 # ---------------------------------------------------------------- alert rules
 
 
-def _states(breaches: DataFrame, keys: list[str], hold: dt.timedelta) -> DataFrame:
-    return A.alert_states(breaches, keys, hold, grid())
+def _states(breaches: DataFrame, keys: list[str], hold: dt.timedelta, ticks: S.TickGrid) -> DataFrame:
+    return A.alert_states(breaches, keys, hold, ticks)
 
 
 CONNECTED, MAX_CONN = "mysql_global_status_threads_connected", "mysql_global_variables_max_connections"
 
 
-def connection_ratio(spark, tables_dir) -> DataFrame:
-    return S.ratio_at_ticks(at_ticks(spark, tables_dir, [CONNECTED, MAX_CONN]), CONNECTED, MAX_CONN) \
+def connection_ratio(spark, tables_dir, ticks: S.TickGrid = TICKS) -> DataFrame:
+    return S.ratio_at_ticks(at_ticks(spark, tables_dir, [CONNECTED, MAX_CONN], ticks), CONNECTED, MAX_CONN) \
         .select("target", "labels", "tick", F.col("ratio").alias("value"))
 
 
-def connection_states(spark, tables_dir, limit: float = 0.75, hold=dt.timedelta(minutes=5)) -> DataFrame:
-    r = connection_ratio(spark, tables_dir)
-    return _states(r.where(gt(F.col("value"), limit)), ["target", "labels"], hold)
+def connection_states(spark, tables_dir, limit: float = 0.75, hold=dt.timedelta(minutes=5), ticks: S.TickGrid = TICKS) -> DataFrame:
+    r = connection_ratio(spark, tables_dir, ticks=ticks)
+    return _states(r.where(gt(F.col("value"), limit)), ["target", "labels"], hold, ticks)
 
 
-def alert_states_connections(spark, tables_dir):
-    return connection_states(spark, tables_dir).select("target", "tick", "value", "state")
+def alert_states_connections(spark, tables_dir, ticks: S.TickGrid = TICKS):
+    return connection_states(spark, tables_dir, ticks=ticks).select("target", "tick", "value", "state")
 
 
 _CONNECTION_RUNS_CTE = f"""
@@ -192,38 +198,38 @@ SELECT target, TIMESTAMPTZ '2026-12-30 22:00:00+00' + to_seconds(15 * k) AS tick
 """
 
 
-def alert_episodes(spark, tables_dir):
-    st = connection_states(spark, tables_dir)
-    ep = A.alert_episodes(st, ["target", "labels"], grid())
+def alert_episodes(spark, tables_dir, ticks: S.TickGrid = TICKS):
+    st = connection_states(spark, tables_dir, ticks=ticks)
+    ep = A.alert_episodes(st, ["target", "labels"], ticks)
     return ep.select("target", "starts_at", "ends_at", "status", "value",
                      F.concat(F.lit("connections used "), F.format_string("%.2f", F.col("value")), F.lit(" on "),
                               F.col("target")).alias("summary"))
 
 
-def cpu_usage(spark, tables_dir) -> DataFrame:
+def cpu_usage(spark, tables_dir, ticks: S.TickGrid = TICKS) -> DataFrame:
     """100 minus 100 times the mean idle-CPU rate per target and tick."""
     cpu = S.select_series(samples(spark, tables_dir, ["node_cpu_seconds_total"]), "node_cpu_seconds_total",
                           eq={"mode": "idle"})
-    rate = S.counter_rate(cpu, grid())
+    rate = S.counter_rate(cpu, ticks)
     return rate.groupBy("target", "tick").agg((F.lit(100.0) - F.lit(100.0) * F.avg("rate")).alias("value"))
 
 
-def alert_cpu_high(spark, tables_dir):
-    st = _states(cpu_usage(spark, tables_dir).where(gt(F.col("value"), 80.0)), ["target"], 5 * MINUTE)
+def alert_cpu_high(spark, tables_dir, ticks: S.TickGrid = TICKS):
+    st = _states(cpu_usage(spark, tables_dir, ticks=ticks).where(gt(F.col("value"), 80.0)), ["target"], 5 * MINUTE, ticks)
     return st.select("target", "tick", "value", "state", F.lit("warning").alias("severity"))
 
 
-def disk_usage(spark, tables_dir, exclude_run: bool = False) -> DataFrame:
+def disk_usage(spark, tables_dir, exclude_run: bool = False, ticks: S.TickGrid = TICKS) -> DataFrame:
     free, size = "node_filesystem_free_bytes", "node_filesystem_size_bytes"
     neq = {"mountpoint": "/run"} if exclude_run else None
     sel = [S.select_series(samples(spark, tables_dir, [m]), m, regex={"fstype": "xfs|ext4"}, neq=neq)
            for m in (free, size)]
-    r = S.ratio_at_ticks(S.sample_at_ticks(sel[0].unionByName(sel[1]), grid()), free, size)
+    r = S.ratio_at_ticks(S.sample_at_ticks(sel[0].unionByName(sel[1]), ticks), free, size)
     return r.select("target", "labels", "tick", (F.lit(100.0) - F.lit(100.0) * F.col("ratio")).alias("value"))
 
 
-def alert_disk_high(spark, tables_dir):
-    st = _states(disk_usage(spark, tables_dir).where(gt(F.col("value"), 85.0)), ["target", "labels"], 10 * MINUTE)
+def alert_disk_high(spark, tables_dir, ticks: S.TickGrid = TICKS):
+    st = _states(disk_usage(spark, tables_dir, ticks=ticks).where(gt(F.col("value"), 85.0)), ["target", "labels"], 10 * MINUTE, ticks)
     return st.select("target", "labels", "tick", "value", "state")
 
 
@@ -240,12 +246,12 @@ def _compare(op: str, col, limit):
     return {">": gt, "==": eq}[op](col, limit) if op != "<" else (~F.isnan(col) & (col < limit))
 
 
-def replication_states(spark, tables_dir) -> DataFrame:
-    rec = record_replication_series(spark, tables_dir)
+def replication_states(spark, tables_dir, ticks: S.TickGrid = TICKS) -> DataFrame:
+    rec = record_replication_series(spark, tables_dir, ticks=ticks)
     parts = []
     for rule, metric, op, limit, hold, sev in REPLICATION_RULES:
         b = rec.where((F.col("metric") == metric) & _compare(op, F.col("value"), limit))
-        st = _states(b.select("target", "labels", "tick", "value"), ["target", "labels"], hold)
+        st = _states(b.select("target", "labels", "tick", "value"), ["target", "labels"], hold, ticks)
         parts.append(st.select(F.lit(rule).alias("rule"), "target", "labels", "tick", "value", "state",
                                F.lit(sev).alias("severity"), "run_start"))
     out = parts[0]
@@ -254,36 +260,36 @@ def replication_states(spark, tables_dir) -> DataFrame:
     return out
 
 
-def alert_replication(spark, tables_dir):
-    return replication_states(spark, tables_dir).select("rule", "target", "tick", "value", "state", "severity")
+def alert_replication(spark, tables_dir, ticks: S.TickGrid = TICKS):
+    return replication_states(spark, tables_dir, ticks=ticks).select("rule", "target", "tick", "value", "state", "severity")
 
 
-def target_down_states(spark, tables_dir) -> DataFrame:
-    at = at_ticks(spark, tables_dir, ["up", "mysql_up"])
+def target_down_states(spark, tables_dir, ticks: S.TickGrid = TICKS) -> DataFrame:
+    at = at_ticks(spark, tables_dir, ["up", "mysql_up"], ticks)
     parts = []
     for rule, metric, sev in (("target_down", "up", "warning"), ("database_down", "mysql_up", "critical")):
         b = at.where((F.col("metric") == metric) & eq(F.col("value"), 0.0)).select("target", "labels", "tick", "value")
-        st = _states(b, ["target", "labels"], MINUTE)
+        st = _states(b, ["target", "labels"], MINUTE, ticks)
         parts.append(st.select(F.lit(rule).alias("rule"), "target", "labels", "tick", "value", "state",
                                F.lit(sev).alias("severity")))
     return parts[0].unionByName(parts[1])
 
 
-def alert_target_down(spark, tables_dir):
-    return target_down_states(spark, tables_dir).select("rule", "target", "tick", "state", "severity")
+def alert_target_down(spark, tables_dir, ticks: S.TickGrid = TICKS):
+    return target_down_states(spark, tables_dir, ticks=ticks).select("rule", "target", "tick", "state", "severity")
 
 
-def alert_aborted_connects(spark, tables_dir):
+def alert_aborted_connects(spark, tables_dir, ticks: S.TickGrid = TICKS):
     m = "mysql_global_status_aborted_connects"
-    inc = S.counter_increase(samples(spark, tables_dir, [m]), grid())
+    inc = S.counter_increase(samples(spark, tables_dir, [m]), ticks)
     b = inc.where(gt(F.col("increase"), 20.0)).select("target", "labels", "tick", F.col("increase").alias("value"))
-    return _states(b, ["target", "labels"], 5 * MINUTE).select("target", "tick", "value", "state")
+    return _states(b, ["target", "labels"], 5 * MINUTE, ticks).select("target", "tick", "value", "state")
 
 
-def inhibit_alerts(spark, tables_dir):
+def inhibit_alerts(spark, tables_dir, ticks: S.TickGrid = TICKS):
     """Firing target-down and replication alerts, minus warnings muted by an equal critical alert."""
-    td = target_down_states(spark, tables_dir).select("rule", "target", "tick", "state", "severity")
-    rp = replication_states(spark, tables_dir).select("rule", "target", "tick", "state", "severity")
+    td = target_down_states(spark, tables_dir, ticks=ticks).select("rule", "target", "tick", "state", "severity")
+    rp = replication_states(spark, tables_dir, ticks=ticks).select("rule", "target", "tick", "state", "severity")
     firing = td.unionByName(rp).where(F.col("state") == "firing") \
         .withColumn("alertname", F.col("rule")).withColumn("instance", F.col("target")) \
         .withColumn("dev", F.lit(None).cast("string"))
@@ -291,13 +297,13 @@ def inhibit_alerts(spark, tables_dir):
     return kept.select("rule", "target", "tick", "severity")
 
 
-def alert_digest(spark, tables_dir):
+def alert_digest(spark, tables_dir, ticks: S.TickGrid = TICKS):
     """Per rule and tick: firing and resolved replication alerts and their shared labels."""
-    st = replication_states(spark, tables_dir)
+    st = replication_states(spark, tables_dir, ticks=ticks)
     keys = ["rule", "target", "labels"]
     firing = st.where(F.col("state") == "firing").select(*keys, "tick", "severity", F.lit("firing").alias("status"))
     severity = F.create_map(*[F.lit(x) for rule, *_, sev in REPLICATION_RULES for x in (rule, sev)])
-    resolved = A.resolved_rows(st, keys, grid()).select(
+    resolved = A.resolved_rows(st, keys, ticks).select(
         *keys, "tick", severity[F.col("rule")].alias("severity"), F.lit("resolved").alias("status"))
     members = firing.unionByName(resolved).withColumn("instance", F.col("target"))
     counts = members.groupBy("rule", "tick").agg(F.count_if(F.col("status") == "firing").alias("firing"),
@@ -320,9 +326,9 @@ THRESHOLD_RULES = (
 )
 
 
-def evaluate_threshold_rules_job(spark: SparkSession, tables_dir: str, rules=THRESHOLD_RULES, ticks: S.TickGrid | None = None) -> DataFrame:
+def evaluate_threshold_rules_job(spark: SparkSession, tables_dir: str, rules=THRESHOLD_RULES, ticks: S.TickGrid = TICKS) -> DataFrame:
     """Every tick at which a series is above the limit of one of ``rules``, with its pending or firing state."""
-    return evaluate_threshold_rules(samples(spark, tables_dir), rules, ticks or grid())
+    return evaluate_threshold_rules(samples(spark, tables_dir), rules, ticks)
 
 
 def _rate_sql(metric: str, minutes: int) -> str:
@@ -350,3 +356,17 @@ def alert_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = read_table(spark, tables_dir, "alert_reports")
     last = reports.agg(F.max("ts")).first()[0]
     return throttled_notifications(alert_runs(reports), last)
+
+
+def compact_metric_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes a five-minute history of every series, by month, for trends after the raw samples are gone."""
+    history = S.condensed_history(samples(spark, tables_dir)).withColumnRenamed("bucket", "bucket_5m")
+    out = write_partitioned_by_month(history, new_work_dir(spark, "metric_history"), "bucket_5m", ["target", "metric", "labels", "bucket_5m"])
+    return out.select(*history.columns)
+
+
+METRIC_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT * FROM metric_samples WHERE CAST(value AS VARCHAR) <> 'nan')
+SELECT target, metric, labels, to_timestamp(floor(epoch(ts) / 300) * 300) AS bucket_5m, count(*) AS samples, min(value) AS min_value,
+       max(value) AS max_value, avg(value) AS avg_value, arg_min(value, ts) AS first_value, arg_max(value, ts) AS last_value FROM s GROUP BY ALL
+"""

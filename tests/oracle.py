@@ -28,7 +28,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        # Sums in another order differ in the last of a double's digits.
+        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.12g}")
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, dt.datetime):

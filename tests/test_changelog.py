@@ -209,3 +209,7 @@ def test_snapshot_metadata_files(spark, tmp_path):
         (tmp_path / metadata_file_name(host, i * 1_000_000 + 5)).write_text(text)
     got = {r.ts.microsecond + r.ts.second * 1_000_000: tuple(r)[:1] + tuple(r)[2:] for r in read_snapshot_metadata(spark, str(tmp_path)).collect()}
     assert got == {5: ("db-1", "8.4.3", "/b/day=1/c", "a:1-2,b:3"), 1_000_005: (None, "", None, "")}
+
+
+def test_best_replica_per_minute_matches_sql(spark, sf_dir):
+    assert_same(P.failover_loss(spark, sf_dir), P.FAILOVER_LOSS_SQL, sf_dir)

@@ -83,3 +83,23 @@ def test_covered_points_across_bucket_edges(spark):
     assert len(got) == 60
     inside = {("a", i) for i in [*range(1, 10), 15]} | {("b", 8)}
     assert {(r.k, r.n) for r in got if r.covered} == inside
+
+
+def test_readiness_against_a_scan_of_the_segments(spark):
+    rng = random.Random(3)
+    names = [f"log.{i:06d}" for i in range(12)]
+    for _ in range(3):
+        starts, index, held = (sorted(rng.sample(names, 8)) for _ in range(3))
+        ts = {s: dt.datetime(2026, 12, 1) + dt.timedelta(minutes=rng.randint(0, 99)) for s in names}
+        got = R.recovery_readiness(spark.createDataFrame([("db", s) for s in starts], "instance string, start_segment string"),
+                                   spark.createDataFrame([("db", s) for s in index * 2], "instance string, segment string"),
+                                   spark.createDataFrame([("db", s, ts[s]) for s in held], "instance string, segment string, ts timestamp"))
+        expected = set()
+        for start in starts:
+            needed = [s for s in index if s >= start]
+            missing = [s for s in needed if s not in held]
+            verdict = "start_not_indexed" if start not in index else "segments_missing" if missing else "ready"
+            usable = [ts[s] for s in needed if not missing or s < missing[0]]
+            expected.add(("db", start, verdict, len(needed), len(missing), missing[0] if missing else None,
+                          max(usable) if usable and start in index else None))
+        assert {tuple(r) for r in got.collect()} == expected
