@@ -5,12 +5,24 @@ from __future__ import annotations
 import uuid
 
 
+#: What Spark's names of stores are to Arrow. A ``dbfs`` store is mounted as a folder on every machine.
+_SCHEMES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "file:///dbfs/"}
+
+
+def arrow_uri(uri: str) -> str:
+    """The same place as Arrow names it."""
+    for name, arrow in _SCHEMES.items():
+        if uri.startswith(name):
+            return arrow + uri[len(name):].lstrip("/")
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        return "file://" + uri[len("file:"):]
+    return uri
+
+
 def _located(uri: str):
     from pyarrow import fs
 
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(arrow_uri(uri))
 
 
 def make_folder(uri: str) -> None:

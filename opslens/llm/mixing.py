@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opslens.llm.common import clean_column, stored, with_lookup
 
@@ -15,21 +19,25 @@ def _uniform(*parts: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11).cast("double") / F.lit(float(2**53))
 
 
-def _poisson_cdf(rate: Column) -> Column:
-    """P(X <= k) for k = 0, 1, ... up to where the rest is below what a double can tell from 1.
+_TABLE = T.StructType([T.StructField("least", T.LongType()), T.StructField("cdf", T.ArrayType(T.DoubleType()))])
 
-    Terms are summed from their logarithms, so that large rates do not underflow.
-    """
-    last = F.ceil(rate + F.sqrt(rate) * 10 + 20).cast("int")
-    start = F.struct((-rate).alias("log_p"), F.exp(-rate).alias("total"), F.array(F.exp(-rate)).alias("cdf"))
 
-    def step(acc, k):
-        log_p = acc["log_p"] + F.log(rate) - F.log(k)
-        total = acc["total"] + F.exp(log_p)
-        return F.struct(log_p.alias("log_p"), total.alias("total"), F.concat(acc["cdf"], F.array(total)).alias("cdf"))
+@F.pandas_udf(_TABLE)
+def _poisson(rates: pd.Series) -> pd.DataFrame:
+    """P(X <= k) for k = least, least + 1, ..., for each rate.
+
+    Counts further than ten standard deviations from the rate are left out:
+    what they add is less than a double can tell from 0 or 1.
+    """
+    def table(rate: float) -> tuple[int, np.ndarray]:
+        if not rate > 0:
+            return 0, np.ones(1)
+        spread = 10 * math.sqrt(rate) + 20
+        k = np.arange(max(0, math.floor(rate - spread)), math.ceil(rate + spread) + 1)
+        p = np.exp(k * math.log(rate) - rate - np.array([math.lgamma(i + 1) for i in k.tolist()]))
+        return int(k[0]), np.cumsum(p) / p.sum()
 
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, step, lambda acc: acc["cdf"])) \
-        .otherwise(F.array(F.lit(1.0)))
+    return pd.DataFrame([table(r) for r in rates], columns=["least", "cdf"])
 
 
 def repetition_rates(docs: DataFrame, weights: Mapping[str | None, float] | None = None, size: float = 1.0,
@@ -74,11 +82,11 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     # null and '' stay apart as keys of an ordinary join
     named = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
     rates = repetition_rates(docs, weights, size, exponent, source_col)
-    lookup = stored(rates.select(named.alias(key), _poisson_cdf(F.col("rate")).alias(cdf)), "source_rates")
+    lookup = stored(rates.select(named.alias(key), _poisson("rate").alias(cdf)), "source_rates")
     identity = [F.lit(seed), F.col(id_col), F.col(text_col)]
     draw = _uniform(*identity, F.lit("times"))
-    times = F.size(F.filter(F.col(cdf), lambda p: p <= draw))
+    times = F.col(cdf)["least"] + F.size(F.filter(F.col(cdf)["cdf"], lambda p: p <= draw))
     copies = with_lookup(docs.withColumn(key, named), lookup, key).withColumn(cdf, times).where(F.col(cdf) > 0)
-    copies = copies.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(cdf))).alias(copy))
+    copies = copies.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(cdf).cast("int"))).alias(copy))
     return (copies.withColumn(order, F.xxhash64(*identity, F.col(copy), F.lit("order")))
             .repartition(order).sortWithinPartitions(order).drop(order))

@@ -28,8 +28,10 @@ from opslens.session import new_work_dir
 
 MARK = b"TOKENS01"
 _FOOTER = struct.Struct("<QQqQB8s")
-#: A task starts a new file when one has this many token ids.
+#: A task starts a new file when one has this many token ids,
 FILE_TOKENS = 1 << 28
+#: ... or this many documents, whose ids and lengths a task holds until the file is done.
+FILE_DOCS = 1 << 18
 
 _FILES = T.StructType([T.StructField("part", T.LongType()), T.StructField("path", T.StringType()),
                        T.StructField("n_docs", T.LongType()), T.StructField("n_tokens", T.LongType())])
@@ -100,7 +102,7 @@ class TokenFile:
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str | None = None, id_col: str = "doc_id",
-                      text_col: str = "text", file_tokens: int = FILE_TOKENS) -> DataFrame:
+                      text_col: str = "text", file_tokens: int = FILE_TOKENS, file_docs: int = FILE_DOCS) -> DataFrame:
     """Encodes every text, appends ``end_id`` and writes the ids in ascending order of the document id.
 
     For tokenizers that drop blanks between words.  Each distinct word is
@@ -121,7 +123,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 writer = writer or _Writer(folder, table.width)
                 writer.add(doc_id, table.encode(words_between_blanks(text or "")) + end)
-                if writer.tokens >= file_tokens:
+                if writer.tokens >= file_tokens or len(writer.doc_ids) >= file_docs:
                     yield pa.RecordBatch.from_pylist([{"part": part} | writer.close()])
                     writer, part = None, part + 1
         if writer:

@@ -30,6 +30,8 @@ FRAME_BYTES = 1 << 20
 FRAMES_PER_TASK = 16
 #: A task starts a new file when one has this many bytes.
 FILE_BYTES = 1 << 30
+#: Rows of the index that a task holds before it hands them on.
+INDEX_ROWS = 10_000
 
 # The seek table's skippable-frame mark, its footer's mark, and the revisit profile of the WARC standard.
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -117,14 +119,18 @@ class _Archive:
         self.written += len(data)
         self.frame = bytearray()
 
-    def close(self) -> pa.RecordBatch:
+    def take_index(self) -> pa.RecordBatch:
+        """The places of the records since the last call, so that a task holds few of them."""
+        types, index = [pa.int64(), pa.string(), pa.int64(), pa.int64()], self.index
+        self.index = []
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*index), types)], names=_INDEX.names)
+
+    def close(self) -> None:
         if self.frame:
             self.close_frame()
         entries = b"".join(struct.pack("<II", *s) for s in self.sizes)
         self.out.write(struct.pack("<II", _SKIPPABLE, len(entries) + _FOOTER.size) + entries + _FOOTER.pack(len(self.sizes), 0, _SEEKABLE))
         self.out.close()
-        types = [pa.int64(), pa.string(), pa.int64(), pa.int64()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*self.index), types)], names=_INDEX.names)
 
 
 def seek_table(path: str) -> list[tuple[int, int, int]]:
@@ -183,11 +189,16 @@ def write_archives(pages: DataFrame, folder: str | None = None, id_col: str = "p
             for page_id, url, text, first, again in zip(*(c.to_pylist() for c in batch.columns)):
                 archive = archive or _Archive(folder)
                 archive.add(page_id, _record(page_id, url, text.encode(), first, again, date))
-                if archive.written >= FILE_BYTES:
-                    yield archive.close()
+                full = archive.written >= FILE_BYTES
+                if full or len(archive.index) >= INDEX_ROWS:
+                    yield archive.take_index()
+                if full:
+                    archive.close()
                     archive = None
         if archive:
-            yield archive.close()
+            if archive.index:
+                yield archive.take_index()
+            archive.close()
 
     return stored(roles.mapInArrow(write, _INDEX), "archive_index")
 

@@ -1,7 +1,7 @@
 import math
 from collections import Counter
 
-from opslens.llm.mixing import _poisson_cdf, mix_sources
+from opslens.llm.mixing import _poisson, mix_sources
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, source string, copy string"
@@ -27,10 +27,30 @@ def test_order_is_random(spark):
 
 
 def test_inverse_is_poisson(spark):
-    for rate in (0.0, 0.3, 4.0, 900.0):
-        cdf = spark.range(1).select(_poisson_cdf(F.lit(rate)).alias("c")).first().c
-        mean = sum(1 - c for c in cdf)
+    for rate in (0.0, 0.3, 4.0, 900.0, 1_000_000.0):
+        least, cdf = spark.range(1).select(_poisson(F.lit(rate)).alias("c")).first().c
+        mean = least + sum(1 - c for c in cdf)
         assert math.isclose(mean, rate, rel_tol=1e-9, abs_tol=1e-9)
+        p, total = math.exp(-rate), 0.0
+        for k in range(least, min(30, len(cdf)) if p else 0):  # term by term where the first one is no zero
+            total += p
+            assert math.isclose(cdf[k], total, rel_tol=1e-12)
+            p *= rate / (k + 1)
+
+
+def test_a_tiny_source_with_a_large_weight(spark):
+    df = spark.createDataFrame([(i, "t", "small" if i < 2 else "big", None) for i in range(40_000)], SCHEMA)
+    n = Counter(r.doc_id for r in mix_sources(df, {"small": 1, "big": 0}, size=2.0).select("doc_id").collect())
+    assert set(n) == {0, 1} and all(abs(times - 40_000) < 6 * 200 for times in n.values())
+
+
+def test_copies_follow_the_distribution(spark):
+    df = spark.createDataFrame([(i, f"t{i}", "s", None) for i in range(20_000)], SCHEMA)
+    times = Counter(Counter(r.doc_id for r in mix_sources(df, size=2.0, seed=8).collect()).values())
+    times[0] = 20_000 - sum(times.values())
+    for k in range(6):
+        p = math.exp(-2.0) * 2.0 ** k / math.factorial(k)
+        assert abs(times[k] - 20_000 * p) < 5 * math.sqrt(20_000 * p)
 
 
 def test_nulls_and_empty_table(spark):

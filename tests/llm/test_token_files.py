@@ -43,11 +43,12 @@ def test_words_have_the_ids_of_the_whole_text(tokenizers, name, split):
 ROWS = [(5, "Hello there"), (-3, None), (None, "no id"), (9, ""), (9, "same id"), (7, "word " * 60_000), (2**40, "far")]
 
 
-@pytest.mark.parametrize("file_tokens", [1, 1 << 28])
-def test_files_hold_the_ids_in_order(spark, tokenizers, file_tokens):
+@pytest.mark.parametrize("file_tokens, file_docs", [(1, 99), (1 << 28, 99), (1 << 28, 2)])
+def test_files_hold_the_ids_in_order(spark, tokenizers, file_tokens, file_docs):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     df = spark.createDataFrame([(i, t, "x") for i, t in ROWS], "doc_id long, text string, path string")
-    listed = write_token_files(df, path, end_id=1, file_tokens=file_tokens)
+    listed = write_token_files(df, path, end_id=1, file_tokens=file_tokens, file_docs=file_docs)
+    assert all(r.n_docs <= file_docs for r in listed.collect())
     got = sorted(read_token_files(listed).collect(), key=lambda r: r.start)
     order = [(r.doc_id is not None, r.doc_id or 0) for r in got]
     assert order == sorted(order) and len(got) == len(ROWS)
