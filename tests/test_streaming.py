@@ -219,3 +219,18 @@ def test_apply_changes_is_order_independent(spark, sf_dir):
     got = {tuple(r) for r in SC.current_copy(spark, copy, ["account_id"]).collect()}
     exp = {tuple(r) for r in table_as_of(ch, ["account_id"]).collect()}
     assert got == exp
+
+
+def test_applied_changes_of_many_segments_stay_in_few_files(spark, sf_dir):
+    one = read_table(spark, sf_dir, "row_changes").limit(1)
+    # made up: 300 segments of one hour, all delivered twice
+    many = spark.range(300).select(F.format_string("binlog.%06d", "id").alias("segment"), F.lit(T0).alias("ts"), F.col("id").alias("account_id"))
+    changes = many.crossJoin(one.drop("segment", "ts", "account_id")).select(*SCHEMAS["row_changes"].fieldNames())
+    applied, copy = new_work_dir(spark, "cf_a"), new_work_dir(spark, "cf_copy")
+    handle = SC.apply_batch(applied, copy, ["account_id"])
+    for batch_id in (0, 1):
+        handle(changes, batch_id)
+    record = spark.read.parquet(applied)
+    assert record.count() == record.select("segment").distinct().count() == 300
+    assert len(record.inputFiles()) <= 10
+    assert SC.current_copy(spark, copy, ["account_id"]).count() == 300
