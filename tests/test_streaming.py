@@ -174,6 +174,19 @@ def test_late_lines_count_while_their_minute_is_open(spark, sf_dir):
     assert R.closed_minutes(spark, out).count() == 4
 
 
+def test_the_watermark_moves_with_every_file_of_a_batch(spark, sf_dir):
+    files = [[(1, 0.1), (2, 12.0)],            # watermark becomes 2
+             [(3, 0.5), (4, 2.5), (1, 0.1)],   # too late; still open; too late
+             [(5, 25.0)]]
+    landing, store, out, ck = (new_work_dir(spark, n) for n in ("wf_land", "wf_store", "wf_out", "wf_ck"))
+    for rows in files:
+        _lines(spark, sf_dir, rows).write.mode("append").parquet(landing)
+    R.watermarked_shop_minute(spark, landing, store, out, ck, files_per_batch=3)
+    got = {(r["bucket_1m"].replace(tzinfo=UTC) - T0).total_seconds() / 60: r["order_lines"] for r in R.closed_minutes(spark, out).collect()}
+    assert got == {0: 1, 2: 1, 12: 1}
+    assert [r["line_id"] for r in spark.read.parquet(store).collect()] == [5]  # only lines of open minutes are kept
+
+
 def test_streams_survive_a_first_batch_that_stores_nothing(spark, sf_dir):
     src = read_table(spark, sf_dir, "order_lines").limit(30)
     landing, table, quarantine, ck = (new_work_dir(spark, n) for n in ("f_land", "f_t", "f_q", "f_c"))
