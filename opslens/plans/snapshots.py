@@ -176,7 +176,8 @@ def restore_tables(spark: SparkSession, dest: str, chain: list[str], target: str
     out = {}
     for name, df in snapshot_contents(spark, dest, chain, tables, n_shards).items():
         path = f"{target.rstrip('/')}/{name}"
-        cluster_for_folders(df, ["yyyymm", "shard"]).write.partitionBy("yyyymm", "shard").parquet(path)
+        # A snapshot's files are split by month and shard already, so the rows need no shuffle to be written that way.
+        df.write.partitionBy("yyyymm", "shard").parquet(path)
         out[name] = spark.read.schema(df.schema).parquet(path)
     return out
 

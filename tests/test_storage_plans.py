@@ -189,3 +189,15 @@ def test_compared_rows_count_each_time(spark):
 def test_snapshot_at_safe_time_matches_duckdb(spark, data_root, scale):
     tables = os.path.join(data_root, scale)
     assert_same(SN.snapshot_at_safe_time(spark, tables), SN.SNAPSHOT_AT_SAFE_TIME_SQL, tables)
+
+
+def test_a_restore_writes_its_rows_without_shuffling_them(spark, tmp_path):
+    rows = spark.range(200).selectExpr("id", "date_add(DATE '2026-11-01', CAST(id % 60 AS int)) AS day", "timestamp_seconds(id) AS at")
+    SN.snapshot_tables(spark, {"t": (rows, "day", "id", "at")}, f"{tmp_path}/s", "full")
+    spark.sparkContext.setJobGroup("restore", "")
+    restored = SN.restore_tables(spark, f"{tmp_path}/s", ["full"], f"{tmp_path}/r")["t"]
+    tracker = spark.sparkContext.statusTracker()
+    last = max(tracker.getJobIdsForGroup("restore"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(tracker.getJobInfo(last).stageIds) == 1  # the write reads the snapshot's files itself
+    assert restored.drop("yyyymm", "shard").exceptAll(rows).isEmpty() and restored.count() == 200
