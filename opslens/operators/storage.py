@@ -12,11 +12,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from opslens.functions.frames import yyyymm
 
 
-def cluster_for_folders(df: DataFrame, folder_cols: list[str], num_partitions: int | None = None) -> DataFrame:
+def cluster_for_folders(df: DataFrame, folder_cols: list[str], num_partitions: int | None = None,
+                        folder_rows: DataFrame | None = None) -> DataFrame:
     """Arranges rows so that each write task covers a contiguous run of output folders.
 
     Range partitioning on the folder columns plus a hash of the whole row
@@ -24,11 +26,24 @@ def cluster_for_folders(df: DataFrame, folder_cols: list[str], num_partitions: i
     the rows) over as many tasks as its size needs, while each task still
     writes to one or two folders only.  The task count defaults to
     ``spark.sql.shuffle.partitions``.
+
+    To find the ranges, Spark reads ``df`` an additional time.  A caller that
+    knows the ``rows`` of every folder passes them as ``folder_rows`` (one row
+    per folder) and saves that: tasks then get equal stretches of the folders laid end to end.
     """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.withColumn("_spread", spread).repartitionByRange(n, *folder_cols, "_spread") \
-        .sortWithinPartitions(*folder_cols).drop("_spread")
+    if folder_rows is None:
+        return df.withColumn("_spread", spread).repartitionByRange(n, *folder_cols, "_spread") \
+            .sortWithinPartitions(*folder_cols).drop("_spread")
+    folders = folder_rows.select(
+        *[F.col(c).alias(f"_{c}") for c in folder_cols], F.col("rows").alias("_rows"),
+        (F.sum("rows").over(Window.orderBy(*folder_cols)) - F.col("rows")).alias("_before"),
+        F.ceil(F.sum("rows").over(Window.partitionBy()) / n).alias("_per_task"))
+    same_folder = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in folder_cols]
+    task = F.floor((F.col("_before") + F.pmod("_spread", "_rows")) / F.col("_per_task")).cast("int")
+    return df.withColumn("_spread", spread).join(F.broadcast(folders), same_folder, "left") \
+        .repartitionById(n, task).sortWithinPartitions(*folder_cols).select(*df.columns)
 
 
 def write_partitioned_by_month(df: DataFrame, path: str, time_col: str, sort_by: list[str] | None = None,

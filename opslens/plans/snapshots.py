@@ -40,9 +40,10 @@ def _row_hash(df: DataFrame) -> F.Column:
     return F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(38,0)")
 
 
-def partition_stats(df: DataFrame, date_col: str) -> DataFrame:
-    return df.groupBy(yyyymm(F.col(date_col)).alias("yyyymm")).agg(
-        F.count("*").alias("rows"), F.sum(_row_hash(df)).alias("content_hash"))
+def partition_stats(df: DataFrame, date_col: str, shard_key: str, time_col: str, n_shards: int) -> DataFrame:
+    """All that a snapshot needs to know of the rows before it copies them, per month and shard."""
+    return df.groupBy(yyyymm(F.col(date_col)).alias("yyyymm"), shard_of(shard_key, n_shards).alias("shard")).agg(
+        F.count("*").alias("rows"), F.sum(_row_hash(df)).alias("content_hash"), F.max(time_col).alias("newest"))
 
 
 def _files_of(spark: SparkSession, path: str) -> DataFrame:
@@ -52,9 +53,9 @@ def _files_of(spark: SparkSession, path: str) -> DataFrame:
         .groupBy("shard").agg(F.count("*").alias("num_files"), F.sum("sz").alias("bytes"), F.sum("rows").alias("rows"))
 
 
-def _copy(df: DataFrame, path: str, date_col: str, shard_key: str, n_shards: int) -> None:
+def _copy(df: DataFrame, path: str, date_col: str, shard_key: str, n_shards: int, folder_rows: DataFrame) -> None:
     out = df.withColumn("yyyymm", yyyymm(F.col(date_col))).withColumn("shard", shard_of(shard_key, n_shards))
-    cluster_for_folders(out, ["yyyymm", "shard"]).write.partitionBy("yyyymm", "shard").parquet(path)
+    cluster_for_folders(out, ["yyyymm", "shard"], folder_rows=folder_rows).write.partitionBy("yyyymm", "shard").parquet(path)
 
 
 def snapshot_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str, str, str]], dest: str,
@@ -76,7 +77,10 @@ def snapshot_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str,
         df.limit(0).write.parquet(f"{root}/_schema/{name}")
         if safe_ts is not None:
             df = df.where(F.col(time_col) <= F.lit(safe_ts))
-        stats = partition_stats(df, date_col).withColumn("table_name", F.lit(name))
+        # One row per month and shard, used several times below.
+        folders = partition_stats(df, date_col, shard_key, time_col, n_shards).persist()
+        stats = folders.groupBy("yyyymm").agg(F.sum("rows").alias("rows"), F.sum("content_hash").alias("content_hash")) \
+            .withColumn("table_name", F.lit(name))
         if base_id is None:
             changed = stats.withColumn("action", F.lit("copied"))
         else:
@@ -92,14 +96,15 @@ def snapshot_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str,
         # Written before the copy: the partition table cuts the lineage of the hashing scan.
         changed.select("table_name", "yyyymm", "rows", "content_hash", "action").coalesce(1) \
             .write.parquet(f"{root}/_partitions/_{name}")
-        changed = spark.read.parquet(f"{root}/_partitions/_{name}")
-        to_copy = df.join(changed.where(F.col("action") == "copied").select("yyyymm"),
-                          yyyymm(F.col(date_col)) == F.col("yyyymm"), "left_semi")
+        months = spark.read.parquet(f"{root}/_partitions/_{name}").where(F.col("action") == "copied").select("yyyymm")
+        to_copy = df.join(months, yyyymm(F.col(date_col)) == F.col("yyyymm"), "left_semi")
+        copied_folders = folders.join(months, "yyyymm", "left_semi")
         path = f"{root}/{name}"
-        _copy(to_copy, path, date_col, shard_key, n_shards)
-        files = _files_of(spark, path) if to_copy.limit(1).count() else \
-            spark.createDataFrame([], "shard int, num_files long, bytes long, rows long")
-        table_safe_ts = safe_ts or df.agg(F.max(time_col).alias("m")).first()["m"]
+        _copy(to_copy, path, date_col, shard_key, n_shards, copied_folders)
+        files = spark.createDataFrame([], "shard int, num_files long, bytes long, rows long") if copied_folders.isEmpty() else \
+            _files_of(spark, path)
+        table_safe_ts = safe_ts or folders.agg(F.max("newest").alias("m")).first()["m"]
+        folders.unpersist()
         # a shard without rows has an entry too, so that a restore can tell it from a lost one
         files = shards.join(files, "shard", "left").na.fill(0, ["num_files", "bytes", "rows"])
         manifest_parts.append(files.select(
