restore_drill: copy changed months without scanning the others

Symptom: An incremental snapshot scanned the whole table to copy a few changed months, and looked those months up again in three joins per table.
Evidence: The months were matched by joining on a value computed from the date, which a Parquet scan cannot filter by. At sf0.1 the query ran 69 Parquet scans and 30 broadcast joins.
Fix: The list of changed months, one row each, is read once and turned into ranges of dates that the scan filters by, so files and row groups of other months are skipped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1682 -> 1358 s, shuffle 8.87 -> 9.01 GB, spill 0.00 -> 0.00 GB, read 8.57 -> 6.75 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5722 -> 4103 s, shuffle 53.47 -> 54.34 GB, spill 0.00 -> 0.00 GB, read 49.82 -> 39.29 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1448 -> 1374 s, shuffle 8.80 -> 8.95 GB, spill 0.00 -> 0.00 GB, read 8.56 -> 6.74 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,18 @@ def partition_stats(df: DataFrame, date_col: str, shard_key: str, time_col: str,
         F.count("*").alias("rows"), F.sum(_row_hash(df)).alias("content_hash"), F.max(time_col).alias("newest"))
 
 
+def _in_months(date_col: str, months: list[int]) -> F.Column:
+    """Whether a date lies in one of the months, as a range of dates for each run of months: a scan skips files by these."""
+    runs: list[list[int]] = []
+    for month in sorted(m // 100 * 12 + m % 100 - 1 for m in months):
+        if runs and runs[-1][1] == month:
+            runs[-1][1] += 1
+        else:
+            runs.append([month, month + 1])
+    start = lambda month: F.make_date(F.lit(month // 12), F.lit(month % 12 + 1), F.lit(1))
+    return reduce(or_, [(F.col(date_col) >= start(a)) & (F.col(date_col) < start(b)) for a, b in runs], F.lit(False))
+
+
 def _files_of(spark: SparkSession, path: str) -> DataFrame:
     t = spark.read.parquet(path)
     return t.select("shard", F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("sz")) \
@@ -96,13 +109,13 @@ def snapshot_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str,
         # Written before the copy: the partition table cuts the lineage of the hashing scan.
         changed.select("table_name", "yyyymm", "rows", "content_hash", "action").coalesce(1) \
             .write.parquet(f"{root}/_partitions/_{name}")
-        months = spark.read.parquet(f"{root}/_partitions/_{name}").where(F.col("action") == "copied").select("yyyymm")
-        to_copy = df.join(months, yyyymm(F.col(date_col)) == F.col("yyyymm"), "left_semi")
-        copied_folders = folders.join(months, "yyyymm", "left_semi")
+        # One row per month, brought to the driver to read only the months that are copied.
+        months = [r["yyyymm"] for r in spark.read.schema("yyyymm int, action string").parquet(f"{root}/_partitions/_{name}")
+                  .where("action = 'copied' AND yyyymm IS NOT NULL").collect()]
+        copied_folders = folders.where(F.col("yyyymm").isin(months))
         path = f"{root}/{name}"
-        _copy(to_copy, path, date_col, shard_key, n_shards, copied_folders)
-        files = spark.createDataFrame([], "shard int, num_files long, bytes long, rows long") if copied_folders.isEmpty() else \
-            _files_of(spark, path)
+        _copy(df.where(_in_months(date_col, months)), path, date_col, shard_key, n_shards, copied_folders)
+        files = _files_of(spark, path) if months else spark.createDataFrame([], "shard int, num_files long, bytes long, rows long")
         table_safe_ts = safe_ts or folders.agg(F.max("newest").alias("m")).first()["m"]
         folders.unpersist()
         # a shard without rows has an entry too, so that a restore can tell it from a lost one

@@ -201,3 +201,29 @@ def test_a_restore_writes_its_rows_without_shuffling_them(spark, tmp_path):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(tracker.getJobInfo(last).stageIds) == 1  # the write reads the snapshot's files itself
     assert restored.drop("yyyymm", "shard").exceptAll(rows).isEmpty() and restored.count() == 200
+
+
+def test_incremental_snapshot_reads_only_months_that_changed(spark, tmp_path, monkeypatch):
+    columns = "id", "date_add(DATE '2025-11-15', CAST(id AS int)) AS day", "timestamp_seconds(id) AS at"
+    spark.range(0, 200, numPartitions=1).selectExpr(*columns).write.parquet(f"{tmp_path}/t")
+    old = spark.read.parquet(f"{tmp_path}/t")
+    SN.snapshot_tables(spark, {"t": (old, "day", "id", "at")}, f"{tmp_path}/s", "s_1")
+    for first in (30, 200):  # a late row of December 2025, and one of June 2026
+        spark.range(first, first + 1, numPartitions=1).selectExpr(*columns).write.mode("append").parquet(f"{tmp_path}/t")
+    copied, copy = [], SN._copy
+    monkeypatch.setattr(SN, "_copy", lambda df, *a: copied.append(df) or copy(df, *a))
+    new = spark.read.parquet(f"{tmp_path}/t")
+    SN.snapshot_tables(spark, {"t": (new, "day", "id", "at")}, f"{tmp_path}/s", "s_2", base_id="s_1")
+    plan = plan_of(copied[0])
+    assert "GreaterThanOrEqual(day,2025-12-01)" in plan.split("PushedFilters: ")[1] and "Join" not in plan
+    assert {(r.day.year, r.day.month) for r in copied[0].collect()} == {(2025, 12), (2026, 6)}
+    restored = SN.restore_tables(spark, f"{tmp_path}/s", ["s_1", "s_2"], f"{tmp_path}/r")["t"].drop("yyyymm", "shard")
+    assert restored.count() == 202 and restored.exceptAll(new).isEmpty()
+
+
+def test_months_are_matched_as_ranges_of_dates(spark):
+    days = spark.sql("SELECT explode(sequence(DATE '2025-10-01', DATE '2026-04-30')) AS day UNION ALL SELECT NULL")
+    for months in ([], [202512], [202601, 202512, 202603]):
+        for column in ("day", "CAST(day AS timestamp) + INTERVAL 23 HOURS AS day"):
+            found = days.selectExpr(column).where(SN._in_months("day", months)).selectExpr("year(day) * 100 + month(day) AS m")
+            assert {r.m: r["count"] for r in found.groupBy("m").count().collect()} == {m: 31 for m in months}
