@@ -59,11 +59,17 @@ def _in_months(date_col: str, months: list[int]) -> F.Column:
     return reduce(or_, [(F.col(date_col) >= start(a)) & (F.col(date_col) < start(b)) for a, b in runs], F.lit(False))
 
 
-def _files_of(spark: SparkSession, path: str) -> DataFrame:
-    t = spark.read.parquet(path)
-    return t.select("shard", F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("sz")) \
-        .groupBy("shard", "f").agg(F.count("*").alias("rows"), F.max("sz").alias("sz")) \
-        .groupBy("shard").agg(F.count("*").alias("num_files"), F.sum("sz").alias("bytes"), F.sum("rows").alias("rows"))
+def _files_of(spark: SparkSession, path: str, folder_rows: DataFrame, n_shards: int) -> DataFrame:
+    """Files, bytes and rows of a copy, to be summed by shard.  Files are only listed: their rows were counted before the copy.
+
+    A shard without rows has an entry too, so that a restore can tell it from a lost one.
+    """
+    listed = spark.read.format("binaryFile").load(path)
+    entries = [spark.range(1, n_shards + 1).selectExpr("CAST(id AS int) AS shard", "0L AS num_files", "0L AS bytes", "0L AS rows"),
+               folder_rows.selectExpr("shard", "0L AS num_files", "0L AS bytes", "rows")]
+    if "shard" in listed.columns:  # there are no folders if nothing was copied
+        entries.append(listed.selectExpr("shard", "1L AS num_files", "length AS bytes", "0L AS rows"))
+    return reduce(DataFrame.unionByName, entries)
 
 
 def _copy(df: DataFrame, path: str, date_col: str, shard_key: str, n_shards: int, folder_rows: DataFrame) -> None:
@@ -84,14 +90,14 @@ def snapshot_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str,
     are copied, and months that disappeared are noted as removed.
     """
     root = f"{dest.rstrip('/')}/{batch_id}"
-    shards = spark.range(1, n_shards + 1).select(F.col("id").cast("int").alias("shard"))
-    manifest_parts = []
+    manifest_parts, counted = [], []
     for name, (df, date_col, shard_key, time_col) in tables.items():
         df.limit(0).write.parquet(f"{root}/_schema/{name}")
         if safe_ts is not None:
             df = df.where(F.col(time_col) <= F.lit(safe_ts))
-        # One row per month and shard, used several times below.
+        # One row per month and shard, used several times up to the manifest.
         folders = partition_stats(df, date_col, shard_key, time_col, n_shards).persist()
+        counted.append(folders)
         stats = folders.groupBy("yyyymm").agg(F.sum("rows").alias("rows"), F.sum("content_hash").alias("content_hash")) \
             .withColumn("table_name", F.lit(name))
         if base_id is None:
@@ -115,20 +121,17 @@ def snapshot_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str,
         copied_folders = folders.where(F.col("yyyymm").isin(months))
         path = f"{root}/{name}"
         _copy(df.where(_in_months(date_col, months)), path, date_col, shard_key, n_shards, copied_folders)
-        files = _files_of(spark, path) if months else spark.createDataFrame([], "shard int, num_files long, bytes long, rows long")
         table_safe_ts = safe_ts or folders.agg(F.max("newest").alias("m")).first()["m"]
-        folders.unpersist()
-        # a shard without rows has an entry too, so that a restore can tell it from a lost one
-        files = shards.join(files, "shard", "left").na.fill(0, ["num_files", "bytes", "rows"])
-        manifest_parts.append(files.select(
-            F.lit(batch_id).alias("batch_id"), F.lit(base_id).cast("string").alias("base_id"),
-            F.lit("incremental" if base_id else "full").alias("backup_mode"), F.lit(name).alias("table_name"),
-            "shard", F.lit("BACKUP_CREATED").alias("status"), "num_files", "bytes", "rows",
-            F.lit(table_safe_ts).cast("timestamp").alias("safe_ts")))
-    manifest = manifest_parts[0]
-    for p in manifest_parts[1:]:
-        manifest = manifest.unionByName(p)
+        manifest_parts.append(_files_of(spark, path, copied_folders, n_shards).select(
+            F.lit(name).alias("table_name"), F.lit(table_safe_ts).cast("timestamp").alias("safe_ts"), "*"))
+    manifest = reduce(DataFrame.unionByName, manifest_parts).groupBy("table_name", "safe_ts", "shard").agg(
+        *(F.sum(c).alias(c) for c in ("num_files", "bytes", "rows"))).select(
+        F.lit(batch_id).alias("batch_id"), F.lit(base_id).cast("string").alias("base_id"),
+        F.lit("incremental" if base_id else "full").alias("backup_mode"), "table_name",
+        "shard", F.lit("BACKUP_CREATED").alias("status"), "num_files", "bytes", "rows", "safe_ts")
     manifest.coalesce(1).write.json(f"{root}/_manifest")
+    for folders in counted:
+        folders.unpersist()
     return spark.read.json(f"{root}/_manifest", schema=MANIFEST_SCHEMA)
 
 

@@ -227,3 +227,17 @@ def test_months_are_matched_as_ranges_of_dates(spark):
         for column in ("day", "CAST(day AS timestamp) + INTERVAL 23 HOURS AS day"):
             found = days.selectExpr(column).where(SN._in_months("day", months)).selectExpr("year(day) * 100 + month(day) AS m")
             assert {r.m: r["count"] for r in found.groupBy("m").count().collect()} == {m: 31 for m in months}
+
+
+def test_manifest_counts_files_without_reading_the_copy(spark, tmp_path):
+    _snapshot(spark, NOTES, f"{tmp_path}/s", "s_1")
+    _snapshot(spark, NOTES[1:], f"{tmp_path}/s", "s_2", base_id="s_1")
+    for batch, rows in (("s_1", 4), ("s_2", 1)):  # a repeated row counts twice, and one without an id has a shard too
+        stored = spark.read.parquet(f"{tmp_path}/s/{batch}/notes").select("shard", "_metadata.file_path", "_metadata.file_size")
+        want = stored.groupBy("shard", "file_path", "file_size").count().groupBy("shard").agg(
+            F.count("*").alias("num_files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("rows"))
+        found = spark.read.json(f"{tmp_path}/s/{batch}/_manifest", schema=SN.MANIFEST_SCHEMA).select(*want.columns)
+        assert found.count() == 3 and found.agg(F.sum("rows")).first()[0] == rows
+        assert sorted(found.where("rows > 0").collect()) == sorted(want.collect())
+    plan = plan_of(SN._files_of(spark, f"{tmp_path}/s/s_1/notes", spark.range(1, 4).selectExpr("CAST(id AS int) AS shard", "id AS rows"), 3))
+    assert plan.count("FileScan") == 1 and "ReadSchema: struct<length:bigint>" in plan
